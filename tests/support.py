@@ -1,7 +1,12 @@
 """Helpers for building small data folders and for comparing results."""
 
+import csv
+import io
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -15,6 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillscope.definitions import definition_sql
+from tillscope.sources.database import Database
+from tillscope.sources.monthly import MonthlyTable
 from tillscope.sources.parquet import table_path
 from tillscope.sources.tables import BATCH_SOURCES, OIL_QUOTES, SALES_FEED, SALES_FILES, Table
 
@@ -44,6 +51,51 @@ def write_data_folder(folder: Path, tables: Mapping[Table, Iterable[Sequence]])
     return str(folder)
 
 
+def write_raw_folder(folder: Path, tables: Mapping[Table, Iterable[Sequence]]) -> str:
+    """Write the batch job's five CSV files with Python's own writer, as a sender outside Spark would."""
+    for table in BATCH_SOURCES:
+        with open(folder / table.csv_file, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([table.columns, *tables[table]])
+    return str(folder)
+
+
+def embedded_database() -> Database:
+    """A new in-memory database inside Spark's JVM. The credentials are made up for the tests."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "app", "made-up-password")
+
+
+class Interruption(Exception):
+    """Stands for the loss of the process."""
+
+
+@contextmanager
+def interrupt_write(failing: int) -> Iterator[None]:
+    """Let the n-th write to any monthly table within the block store a single row and then fail."""
+    write, calls = MonthlyTable._write, count(1)
+
+    def interrupted(rows: DataFrame, *args, **options) -> None:
+        if next(calls) == failing:
+            write(rows.limit(1), *args, **options)
+            raise Interruption
+        write(rows, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(MonthlyTable, "_write", staticmethod(interrupted))
+        yield
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder with their times of change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

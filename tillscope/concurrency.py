@@ -13,7 +13,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
     """Run ``action`` on every item and return the results by item.
 
     The actions inherit the caller's job group. A failure is raised only after all actions have ended, so nothing

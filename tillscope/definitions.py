@@ -16,17 +16,23 @@ def _definitions() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8").strip() for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _with_dependencies(name: str) -> list[str]:
-    used = [other for other in _SELECTED_NAME.findall(_definitions()[name]) if has_definition(other)]
-    return list(dict.fromkeys([earlier for other in used for earlier in _with_dependencies(other)] + [name]))
+def _needed_by(statement: str) -> list[str]:
+    """The definitions that a statement depends on, each after those that it depends on itself."""
+    used = filter(has_definition, _SELECTED_NAME.findall(statement))
+    return list(dict.fromkeys(needed for name in used for needed in [*_needed_by(_definitions()[name]), name]))
 
 
 def has_definition(name: str) -> bool:
-    """Tell whether the result can be, and is, stated in SQL."""
+    """Tell whether the named result is stated in SQL."""
     return name in _definitions()
 
 
+def with_definitions(statement: str) -> str:
+    """Make a statement that selects from definitions self-contained, so that it needs only the source tables."""
+    steps = ",\n".join(f"{name} AS (\n{_definitions()[name]}\n)" for name in _needed_by(statement))
+    return f"WITH {steps}\n{statement}" if steps else statement
+
+
 def definition_sql(name: str) -> str:
-    """One self-contained statement that computes the named result from views of the source tables."""
-    steps = ",\n".join(f"{step} AS (\n{_definitions()[step]}\n)" for step in _with_dependencies(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """A self-contained statement that computes the named result."""
+    return with_definitions(f"SELECT * FROM {name}")

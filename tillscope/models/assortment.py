@@ -24,11 +24,8 @@ def store_profiles(records: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"_slot": F.row_number().over(catalogue), "_slots": F.count("*").over(whole_catalogue)})
     )
-    stores = (
-        totals.join(slots, "family")
-        .groupBy("store_nbr", "_slots")
-        .agg(F.map_from_entries(F.collect_list(F.struct("_slot", "sales"))).alias("_sold"), F.sum("sales").alias("_all"))
-    )
+    by_slot = F.map_from_entries(F.collect_list(F.struct("_slot", "sales"))).alias("_sold")
+    stores = totals.join(slots, "family").groupBy("store_nbr", "_slots").agg(by_slot, F.sum("sales").alias("_all"))
     shares = F.transform(
         F.sequence(F.lit(1), "_slots"), lambda slot: F.coalesce(F.col("_sold")[slot], F.lit(0.0)) / F.col("_all")
     )

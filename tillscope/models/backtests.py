@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillscope.functions.arithmetic import percent_change
 from tillscope.functions.calendar import day_number, iso_weekday, year_and_month
 from tillscope.models.demand import ORIGIN, DemandModel
-from tillscope.models.forecasts import HORIZON_DAYS, holdout_start, sales_spec, sales_with_inputs
+from tillscope.models.forecasts import HORIZON_DAYS, holdout_start, sales_spec, with_model_inputs
 from tillscope.operators.joins import join_null_safe
-from tillscope.plans.inputs import SERIES_KEYS, grouped_records
+from tillscope.plans.inputs import SERIES_KEYS, grouped_records, sales_records
 from tillscope.sources.scratch import new_work_folder
 
 N_CUTOFFS = 3
@@ -49,7 +49,8 @@ def _with_mean_forecasts(tested: DataFrame, history: DataFrame) -> DataFrame:
         f"weekday_mean_{days}": F.array(*(mean((age <= days) & (iso_weekday() == day)) for day in range(1, 8)))
         for days in CANDIDATES["weekday_mean"]
     }
-    means = history.groupBy(keys).agg(F.avg("sales").alias("baseline"), *(m.alias(n) for n, m in (recent | weekly).items()))
+    columns = {"baseline": F.avg("sales")} | recent | weekly
+    means = history.groupBy(keys).agg(*(column.alias(name) for name, column in columns.items()))
     return join_null_safe(tested, means, keys).withColumns({name: F.element_at(name, iso_weekday()) for name in weekly})
 
 
@@ -93,10 +94,12 @@ def family_winners(forecasts: DataFrame) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong it would have been to expect last week's sales again: the error that a learned model has to beat."""
-    return monthly_errors(grouped_records(spark, data_dir, SERIES_KEYS, "date", "sales").map(last_week_forecasts).union())
+    series = grouped_records(spark, data_dir, SERIES_KEYS, "date", "sales")
+    return monthly_errors(series.map(last_week_forecasts).union())
 
 
 def forecast_model_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model and setting that forecast each family best over the last three periods of four weeks."""
     path = f"{out_dir or new_work_folder(spark)}/backtest_models"
-    return family_winners(backtest_forecasts(sales_with_inputs(spark, data_dir), path))
+    rows = with_model_inputs(spark, data_dir, sales_records(spark, data_dir))
+    return family_winners(backtest_forecasts(rows, path))

@@ -31,7 +31,7 @@ _MAX_EXPONENT = 600.0
 class DemandSpec:
     """What a model predicts, and from what.
 
-    ``features`` are never null and are computed from the date, the origin and the columns in ``inputs``.
+    ``features`` are never null and are computed from the date and the columns in ``inputs``.
     ``half_lives`` maps each forecast column to the age in days at which a row counts half towards the level.
     """
 
@@ -43,9 +43,8 @@ class DemandSpec:
     half_lives: Mapping[str, float]
 
     def effect(self) -> Column:
-        """The features' joint effect, on rows joined with their pool's coefficients; 0 for an unknown pool."""
-        terms = (feature * F.col("coefficients")[i] for i, feature in enumerate(self.features.values()))
-        return F.coalesce(sum(terms), F.lit(0.0))
+        """The features' joint effect, on rows joined with their pool's coefficients."""
+        return sum(feature * F.col("coefficients")[i] for i, feature in enumerate(self.features.values()))
 
 
 def _fit_effects(history: DataFrame, spec: DemandSpec) -> DataFrame:
@@ -54,10 +53,10 @@ def _fit_effects(history: DataFrame, spec: DemandSpec) -> DataFrame:
     Giving each series' mean row a negative weight removes the differences between series from the normal equations,
     exactly as subtracting the mean from every row would, but without a join.
     """
-    features, y = spec.features.items(), F.avg("y").alias("y")
-    alike = history.groupBy(*dict.fromkeys([*spec.pool, ORIGIN, "date", *spec.inputs]))
-    cells = alike.agg(F.count("*").alias("weight"), y).withColumns(dict(features))
-    means = history.groupBy(*spec.series).agg((-F.count("*")).alias("weight"), y, *(F.avg(f).alias(n) for n, f in features))
+    y, mean_features = F.avg("y").alias("y"), [F.avg(value).alias(name) for name, value in spec.features.items()]
+    alike = history.groupBy(*spec.pool, "date", *spec.inputs)
+    cells = alike.agg(F.count("*").alias("weight"), y).withColumns(dict(spec.features))
+    means = history.groupBy(*spec.series).agg((-F.count("*")).alias("weight"), y, *mean_features)
     rows = cells.unionByName(means, allowMissingColumns=True)
     return ridge_by_group(rows, spec.pool, list(spec.features), RIDGE_PENALTY)
 
@@ -68,7 +67,8 @@ def _fit_levels(history: DataFrame, effects: DataFrame, spec: DemandSpec) -> Dat
         return F.sum(weight * F.col("_residual")) / F.sum(weight)
 
     residuals = join_null_safe(history, effects, spec.pool).withColumn("_residual", F.col("y") - spec.effect())
-    return residuals.groupBy(*spec.series).agg(F.array(*map(level, spec.half_lives.values())).alias("levels"))
+    levels = F.array(*map(level, spec.half_lives.values()))
+    return residuals.groupBy(*spec.series).agg(levels.alias("levels"), F.avg("y").alias("mean_log_demand"))
 
 
 @dataclass(frozen=True)
@@ -100,18 +100,18 @@ class DemandModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the forecast columns, which are finite and not negative.
 
-        An unseen series takes the mean level of its pool and, if that is unseen too, of all series.
+        An unseen series takes the mean level of its pool. If that is unseen too, it gets an average series' demand.
         """
         spec = self.spec
         mean_levels = F.array(*(F.avg(F.col("levels")[i]) for i in range(len(spec.half_lives))))
         pool_levels = self.levels.groupBy(*spec.pool).agg(mean_levels.alias("_pool_levels"))
         joined = join_null_safe(rows, self.levels, spec.series, "left")
         joined = join_null_safe(joined, join_null_safe(self.effects, pool_levels, spec.pool), spec.pool, "left")
-        levels = F.coalesce("levels", "_pool_levels", self.levels.select(mean_levels).scalar())
-        joined = joined.withColumns({"levels": levels, "_effect": spec.effect()})
+        average = self.levels.select(F.avg("mean_log_demand")).scalar()
+        joined = joined.withColumns({"levels": F.coalesce("levels", "_pool_levels"), "_effect": spec.effect()})
 
         def forecast(i: int) -> Column:
-            exponent = F.coalesce(F.col("levels")[i], F.lit(0.0)) + F.col("_effect")
+            exponent = F.coalesce(F.col("levels")[i] + F.col("_effect"), average)
             return F.expm1(F.least(F.greatest(exponent, F.lit(0.0)), F.lit(_MAX_EXPONENT)))
 
         return joined.select(*rows.columns, *(forecast(i).alias(name) for i, name in enumerate(spec.half_lives)))

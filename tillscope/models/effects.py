@@ -33,7 +33,11 @@ def family_effects(wide: DataFrame) -> DataFrame:
     Rows lacking one of them are skipped, and the effects are null where they cannot be told apart. One aggregation
     gathers means and covariances, and Cramer's rule then solves each family's three equations.
     """
-    predictors = {"promo_effect": has_promotion(), "holiday_effect": F.col(HOLIDAY_FLAG), "oil_effect": F.col("dcoilwtico")}
+    predictors = {
+        "promo_effect": has_promotion(),
+        "holiday_effect": F.col(HOLIDAY_FLAG),
+        "oil_effect": F.col("dcoilwtico"),
+    }
     xs, y = [predictor.cast("double") for predictor in predictors.values()], F.col("sales")
     moments = (
         facts_of_wide(wide.dropna(subset=["sales", "onpromotion", "dcoilwtico"]))
@@ -42,12 +46,10 @@ def family_effects(wide: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.array_min(F.array(*map(varies, xs))).alias("_all_vary"),
             F.array(*map(F.avg, [*xs, y])).alias("_means"),
-            *(F.array(*(F.covar_pop(x, other) for other in [*xs[i:], y])).alias(f"_covar_{i}") for i, x in enumerate(xs)),
+            F.array(*(F.array(*(F.covar_pop(x, other) for x in xs)) for other in [*xs, y])).alias("_covariances"),
         )
     )
-    size = range(len(xs))
-    covariances = [[F.col(f"_covar_{min(i, j)}")[abs(i - j)] for j in size] for i in size]
-    with_sales = [F.element_at(f"_covar_{i}", -1) for i in size]
+    *covariances, with_sales = [[F.col("_covariances")[i][j] for j in range(3)] for i in range(4)]
     determinant = _determinant(covariances)
     variances = covariances[0][0] * covariances[1][1] * covariances[2][2]
     solvable = moments.withColumn(

@@ -31,12 +31,12 @@ def _indicator(condition: Column) -> Column:
 
 
 def _calendar_features() -> dict[str, Column]:
-    angle, scope = day_number() * (2 * math.pi / _DAYS_PER_YEAR), F.col("holiday_scope")
+    years, scope = day_number() / _DAYS_PER_YEAR, F.col("holiday_scope")
     return {
         **{f"weekday_{day}": _indicator(iso_weekday() == day) for day in range(1, 8)},
-        "season_sine": F.sin(angle),
-        "season_cosine": F.cos(angle),
-        "trend": F.datediff("date", ORIGIN) / _DAYS_PER_YEAR,
+        "season_sine": F.sin(years * math.tau),
+        "season_cosine": F.cos(years * math.tau),
+        "trend": years,
         "national_holiday": _indicator(scope == NATIONAL),
         "local_holiday": _indicator(scope != NATIONAL),
     }
@@ -80,9 +80,8 @@ def _with_store_calendar(spark: SparkSession, data_dir: str, rows: DataFrame) ->
     return with_applicable_events(placed, clean_table(spark, data_dir, HOLIDAY_EVENTS))
 
 
-def sales_with_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct sales records with their holidays and the latest oil price, computed once for many passes."""
-    records = sales_records(spark, data_dir)
+def with_model_inputs(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
+    """Past or planned sales records with their holidays and the latest oil price, computed once for many passes."""
     dated = _with_store_calendar(spark, data_dir, records).select(*records.columns, "holiday_scope")
     oil = read_table(spark, data_dir, OIL_PRICES)
     return join_as_of(materialize(dated, "model-inputs"), oil, "dcoilwtico", read_on="oil_date")
@@ -96,8 +95,8 @@ def _forecast_holdout(rows: DataFrame, spec: DemandSpec, path: str) -> DataFrame
 def forecast_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sales model trained on all but the last four weeks, and set its forecast beside those weeks' records."""
     path = f"{out_dir or new_work_folder(spark)}/sales_model"
-    forecasts = _forecast_holdout(sales_with_inputs(spark, data_dir), sales_spec(), path)
-    return forecasts.select(*RECORD_COLUMNS, "forecast")
+    rows = with_model_inputs(spark, data_dir, sales_records(spark, data_dir))
+    return _forecast_holdout(rows, sales_spec(), path).select(*RECORD_COLUMNS, "forecast")
 
 
 def forecast_store_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

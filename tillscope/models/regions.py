@@ -7,8 +7,8 @@ from tillscope.functions.arithmetic import total
 from tillscope.functions.flags import has_promotion
 from tillscope.functions.statistics import line_slope, line_value, pearson
 from tillscope.operators.ranking import ranking_order
-from tillscope.plans.inputs import SERIES_KEYS, clean_table, grouped_records
-from tillscope.plans.oil import city_days, oil_correlation
+from tillscope.plans.inputs import SERIES_KEYS, city_days, clean_table, sales_records
+from tillscope.plans.oil import oil_correlation
 from tillscope.sources.tables import STORES
 
 
@@ -76,6 +76,6 @@ def explain_city_oil_sensitivity(spark: SparkSession, data_dir: str, indicators:
     Pass census figures as ``indicators``, with one row per ``city``. Without them, proxies from sales are used.
     """
     if indicators is None:
-        traits = grouped_records(spark, data_dir, ["store_nbr"]).map(store_traits).union()
+        traits = store_traits(sales_records(spark, data_dir))
         indicators = proxy_indicators(traits, clean_table(spark, data_dir, STORES))
     return indicator_fits(oil_correlation(city_days(spark, data_dir), ["city"]), indicators)

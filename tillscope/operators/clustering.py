@@ -46,6 +46,7 @@ def k_means_segments(vectors: DataFrame, key: str, vector: str, k: int) -> DataF
         clustered = model.transform(rows.withColumn("features", features))
 
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col(vector))))
+    # At most k rows, so they may be numbered in one task and broadcast.
     segments = (
         clustered.groupBy("_cluster")
         .agg(mean.alias("_mean"), F.min(key).alias("_lowest"))
@@ -53,4 +54,4 @@ def k_means_segments(vectors: DataFrame, key: str, vector: str, k: int) -> DataF
     )
     squares = F.zip_with(vector, "_mean", lambda value, centre: (value - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return clustered.join(segments, "_cluster").select(key, "segment", distance.alias("distance"))
+    return clustered.join(F.broadcast(segments), "_cluster").select(key, "segment", distance.alias("distance"))

@@ -5,10 +5,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.statistics import differ
+from tillscope.operators.joins import join_null_safe
+from tillscope.sources.scratch import materialize
 
 # A task turns its baskets into dense blocks of at most this many cells.
 _BLOCK_CELLS = 1_000_000
@@ -59,21 +61,20 @@ def pairwise_correlation(baskets: DataFrame, entries: str) -> DataFrame:
     Baskets are not expanded into pairs. Each task reduces thousands of them at a time to centred moments, which are
     then pooled, so what is shuffled grows with the item catalogue and hardly with the baskets.
     """
-    n, pair = F.col("n"), Window.partitionBy("a", "b")
-    offsets = {
-        f"offset_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
-        for side in "ab"
-    }
+    blocks, n = materialize(_block_moments(baskets.select(entries)), "block-moments"), F.col("n")
+    centres = blocks.groupBy("a", "b").agg(
+        *((F.sum(n * F.col(f"mean_{side}")) / F.sum(n)).alias(f"centre_{side}") for side in "ab")
+    )
+    offset_a, offset_b = (F.col(f"mean_{side}") - F.col(f"centre_{side}") for side in "ab")
 
-    def pooled(moment: str, first: str, second: str) -> Column:
-        return F.sum(F.col(moment) + n * F.col(f"offset_{first}") * F.col(f"offset_{second}"))
+    def pooled(moment: str, offsets: Column) -> Column:
+        return F.sum(F.col(moment) + n * offsets)
 
-    spread = F.sqrt(pooled("squares_a", "a", "a")) * F.sqrt(pooled("squares_b", "b", "b"))
+    spread = F.sqrt(pooled("squares_a", offset_a * offset_a)) * F.sqrt(pooled("squares_b", offset_b * offset_b))
     defined = differ(F.min("min_a"), F.max("max_a")) & differ(F.min("min_b"), F.max("max_b"))
-    correlation = F.when(defined, F.try_divide(pooled("products", "a", "b"), spread))
+    correlation = F.when(defined, F.try_divide(pooled("products", offset_a * offset_b), spread))
     return (
-        _block_moments(baskets.select(entries))
-        .withColumns(offsets)
+        join_null_safe(blocks, centres, ["a", "b"])
         .groupBy("a", "b")
         .agg(F.sum(n).cast("bigint").alias("n"), correlation.alias("correlation"))
     )

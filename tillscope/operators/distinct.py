@@ -1,0 +1,58 @@
+"""Dropping copies from a large table in which they are rare, without shuffling the rows that have none."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.operators.groups import MAX_GROUP_ROWS
+from tillscope.sources.scratch import materialize
+
+# The most suspect blocks that are broadcast. Each is two 64-bit numbers, so they take 16 MB.
+MAX_BROADCAST_BLOCKS = 1_000_000
+
+# A block is 64 consecutive keys, one bit each, and a run is 64 consecutive blocks.
+_BLOCK_BITS = 6
+_BLOCK_SIZE = 2**_BLOCK_BITS
+
+
+def _block(key: Column | str) -> Column:
+    return F.shiftright(key, _BLOCK_BITS)
+
+
+def _bit(key: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, _BLOCK_SIZE).cast("int"))
+
+
+def _suspect_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """The blocks with more rows than keys, each with a mask that covers every key of it that may be repeated."""
+    blocks = rows.groupBy(_block(key).alias("_block")).agg(
+        F.count("*").alias("_rows"), F.bit_or(_bit(key)).alias("_present"), F.bit_xor(_bit(key)).alias("_odd")
+    )
+    surplus = F.col("_rows") - F.coalesce(F.bit_count("_present"), F.lit(1))
+    even = F.col("_present").bitwiseXOR(F.col("_odd"))
+    # Unless the keys with an even number of rows explain the whole surplus, any key of the block may have three.
+    mask = F.when(surplus == F.bit_count(even), even).otherwise(F.col("_present"))
+    return blocks.where(surplus > 0).select("_block", "_rows", mask.alias("_mask"))
+
+
+def distinct_rows(rows: DataFrame, key: str, max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
+    """The same rows as ``rows.distinct()``, for a table with a mostly unique bigint ``key`` such as a record number.
+
+    A first pass reads only the key and folds it into bitmaps. What they show decides the plan:
+
+    - No key is repeated: nothing is shuffled.
+    - Few are: their bitmaps are broadcast, and only the suspect rows are shuffled.
+    - Too many to broadcast: all rows are shuffled once, in runs of consecutive keys. That keeps neighbouring
+      records together, so later aggregations still combine well before their own shuffle.
+    - Too many, and a record has very many copies: Spark's own plan, which thins them out before the shuffle.
+    """
+    suspects = materialize(_suspect_blocks(rows, key), "repeated-keys")
+    n_blocks, fullest = suspects.agg(F.count("*"), F.max("_rows")).first()
+    if n_blocks == 0:
+        return rows
+    if n_blocks <= max_broadcast_blocks:
+        marked = rows.join(F.broadcast(suspects), _block(key) == F.col("_block"), "left")
+        suspect = F.coalesce(F.col("_mask").bitwiseAND(_bit(key)) != 0, F.isnull(key))
+        return marked.where(~suspect).select(rows.columns).union(marked.where(suspect).select(rows.columns).distinct())
+    if fullest * _BLOCK_SIZE <= MAX_GROUP_ROWS:
+        return rows.withColumn("_run", _block(_block(key))).repartition("_run").distinct().drop("_run")
+    return rows.distinct()

@@ -16,9 +16,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def per_day(rows: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate fixed-size ``measures`` to one row per date, marked for broadcast.
 
-    This is the library's only broadcast hint. It is safe whatever the size of ``rows``, because the result has at
-    most 366 narrow rows a year. Every other join is left to Spark, which broadcasts a side only after checking its
-    size and otherwise shuffles and splits hot keys.
+    That is safe whatever the size of ``rows``, because the result has at most 366 narrow rows a year.
     """
     return F.broadcast(rows.groupBy("date").agg(*measures))
 
@@ -36,12 +34,16 @@ def join_as_of(rows: DataFrame, readings: DataFrame, value: str, read_on: str) -
     return rows.join(latest, "date", "left").select(*rows.columns, "_reading.*")
 
 
+def offset_days(anchors: DataFrame, offsets: Sequence[int]) -> DataFrame:
+    """For each date in ``anchors`` and each ``day_offset`` in ``offsets``, the ``date`` that many days later."""
+    around = anchors.select("date", F.explode(F.lit(list(offsets)).cast("array<int>")).alias("day_offset"))
+    return around.withColumn("date", F.date_add("date", F.col("day_offset")))
+
+
 def join_day_offsets(rows: DataFrame, anchors: DataFrame, offsets: Sequence[int]) -> DataFrame:
     """Repeat each row once per ``day_offset`` in ``offsets`` at which it lies from a date in ``anchors``.
 
     Negative offsets are before the anchor. A row near no anchor is left out.
     """
-    around = anchors.select("date", F.explode(F.lit(list(offsets)).cast("array<int>")).alias("day_offset"))
-    days = around.withColumn("date", F.date_add("date", F.col("day_offset")))
-    lookup = per_day(days, F.collect_set("day_offset").alias("_offsets"))
+    lookup = per_day(offset_days(anchors, offsets), F.collect_set("day_offset").alias("_offsets"))
     return rows.join(lookup, "date").select(*rows.columns, F.explode("_offsets").alias("day_offset"))

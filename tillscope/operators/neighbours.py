@@ -89,7 +89,7 @@ def _visits(members: DataFrame, pivots: Broadcast, k: int) -> DataFrame:
 
 
 def _best_in_blocks(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best candidates of each visit. A crowded cell's visitors are split into as many lanes as it has blocks."""
+    """The ``k`` best candidates of each visit. A cell has as many lanes for visitors as it has blocks."""
 
     def search(visitors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"id": np.empty(0, int), "neighbour": np.empty(0, int), "similarity": np.empty(0)})]

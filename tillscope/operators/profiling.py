@@ -44,8 +44,11 @@ def tally(tables: Mapping[str, DataFrame], measure: Callable[[DataFrame], Column
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
-    """One row per column with its ``n_nulls``, in one pass without a shuffle of rows."""
-    counts = _for_each_column(rows, n_nulls=lambda name: F.count_if(F.col(name).isNull()))
+    """One row per column with its ``data_type`` and ``n_nulls``, in one pass without a shuffle of rows."""
+    types = dict(rows.dtypes)
+    counts = _for_each_column(
+        rows, data_type=lambda name: F.lit(types[name]), n_nulls=lambda name: F.count_if(F.isnull(name))
+    )
     return rows.agg(counts.alias("_columns")).select(F.inline("_columns"))
 
 

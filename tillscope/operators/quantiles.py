@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.groups import MAX_GROUP_ROWS, split_by_size
-from tillscope.operators.joins import join_null_safe
 from tillscope.operators.series import Series
 from tillscope.sources.scratch import materialize
 
@@ -23,12 +22,10 @@ def exact_quantiles(
     """
     known = rows.where(F.col(value).isNotNull())
     counts = materialize(known.groupBy(*by, value).agg(F.count("*").alias("_count")), "value-counts")
-    places = Series.ordered(split_by_size(counts, by, max_rows), value).running_total("_count", "_place")
-    sizes = counts.groupBy(*by).agg(F.sum("_count").alias("_size"))
+    places = Series.ordered(split_by_size(counts, by, max_rows), value).accumulate("_count")
 
     def quantile(share: Fraction) -> Column:
-        reached = F.col("_place") * share.denominator >= F.col("_size") * share.numerator
+        reached = F.col("running_total") * share.denominator >= F.col("series_total") * share.numerator
         return F.min(F.when(reached, F.col(value)))
 
-    quantiles = [quantile(share).alias(name) for name, share in shares.items()]
-    return join_null_safe(places, sizes, by).groupBy(*by).agg(*quantiles)
+    return places.groupBy(*by).agg(*(quantile(share).alias(name) for name, share in shares.items()))

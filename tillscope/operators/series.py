@@ -19,8 +19,8 @@ POSITION = "position"
 _CHUNK = "_chunk"
 
 
-def _earlier_rows(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _all_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _rows_so_far(window: WindowSpec) -> WindowSpec:
@@ -44,7 +44,7 @@ def _number_long_series(rows: DataFrame, by: Sequence[str], order: Sequence[Colu
     # The range boundaries are sampled, so they have to be fixed before two branches of a plan rely on them.
     placed = materialize(placed, "long-series")
     ranges = placed.groupBy(*by, "_range").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier_rows(Window.partitionBy(*by).orderBy("_range"))), F.lit(0))
+    rows_before = F.sum("_rows").over(_rows_so_far(Window.partitionBy(*by).orderBy("_range"))) - F.col("_rows")
     shifts = materialize(ranges.select(*by, "_range", (rows_before - F.col("_first")).alias("_shift")), "ranges")
     numbered = join_null_safe(placed, shifts, [*by, "_range"])
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift") + 1).alias(POSITION))
@@ -104,26 +104,31 @@ class Series:
 
         def across_chunks(rows: DataFrame) -> DataFrame:
             # The last rows of a chunk are lent to the next one, where they only serve as history.
-            last_reader = F.floor((F.col(POSITION) - 1 + reach) / chunk_rows)
-            lent = rows.withColumnRenamed(_CHUNK, "_home").withColumn(_CHUNK, F.explode(F.sequence("_home", last_reader)))
+            readers = F.sequence("_home", F.floor((F.col(POSITION) - 1 + reach) / chunk_rows))
+            lent = rows.withColumnRenamed(_CHUNK, "_home").withColumn(_CHUNK, F.explode(readers))
             return lagged(lent, self._within_chunk).where(F.col(_CHUNK) == F.col("_home")).drop(_CHUNK, "_home")
 
         return self.groups.map(lambda rows: lagged(rows, self._within_series), across_chunks).union()
 
-    def running_total(self, count: str, name: str) -> DataFrame:
-        """Add the column ``name``: the sum of the non-null column ``count`` up to and including the row."""
+    def accumulate(self, count: str) -> DataFrame:
+        """Add the sums of the non-null column ``count``: ``running_total`` up to the row, and ``series_total``."""
 
-        def summed(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            return rows.withColumn(name, F.sum(count).over(_rows_so_far(window)))
+        def within_series(rows: DataFrame) -> DataFrame:
+            window = self._within_series
+            totals = {"running_total": _rows_so_far(window), "series_total": _all_rows(window)}
+            return rows.withColumns({name: F.sum(count).over(frame) for name, frame in totals.items()})
 
         def across_chunks(rows: DataFrame) -> DataFrame:
-            totals = rows.groupBy(*self._chunk_keys).agg(F.sum(count).alias("_carry"))
-            earlier = F.coalesce(F.sum("_carry").over(_earlier_rows(self._between_chunks)), F.lit(0))
-            carries = totals.withColumn("_carry", earlier)
-            joined = join_null_safe(summed(rows, self._within_chunk), carries, self._chunk_keys)
-            return joined.withColumn(name, F.col(name) + F.col("_carry")).drop(_CHUNK, "_carry")
+            chunk_total = F.sum(count)
+            carries = rows.groupBy(*self._chunk_keys).agg(
+                (F.sum(chunk_total).over(_rows_so_far(self._between_chunks)) - chunk_total).alias("_carry"),
+                F.sum(chunk_total).over(_all_rows(self._between_chunks)).alias("series_total"),
+            )
+            summed = rows.withColumn("running_total", F.sum(count).over(_rows_so_far(self._within_chunk)))
+            joined = join_null_safe(summed, carries, self._chunk_keys)
+            return joined.withColumn("running_total", F.col("running_total") + F.col("_carry")).drop(_CHUNK, "_carry")
 
-        return self.groups.map(lambda rows: summed(rows, self._within_series), across_chunks).union()
+        return self.groups.map(within_series, across_chunks).union()
 
     def _with_nearest_known(self, known: Column) -> DataFrame:
         """Add ``_before`` and ``_after``: the nearest non-null ``known`` in each direction, the row's own first."""

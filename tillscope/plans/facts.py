@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import percent_change, total
 from tillscope.functions.flags import is_national_holiday
+from tillscope.operators.joins import per_day
 from tillscope.plans.consolidation import EVENT_TYPE
 
 HOLIDAY_FLAG = "is_national_holiday"
@@ -34,7 +35,8 @@ def facts_of_records(records: DataFrame, events: DataFrame) -> DataFrame:
     event yields one holiday fact and one normal fact.
     """
     weights = events.groupBy("date", is_national_holiday().alias(HOLIDAY_FLAG)).agg(F.count("*").alias("n_rows"))
-    joined = records.join(weights, "date", "left")
+    lookup = per_day(weights, F.collect_list(F.struct(HOLIDAY_FLAG, "n_rows")).alias("_sides"))
+    joined = records.join(lookup, "date", "left").select(*records.columns, F.inline_outer("_sides"))
     return _weighted(joined, F.coalesce("n_rows", F.lit(1)), F.coalesce(HOLIDAY_FLAG, F.lit(False)))
 
 

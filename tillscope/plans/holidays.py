@@ -1,5 +1,7 @@
 """What holidays do to sales: national ones over the wide table, and each store's own over plain records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from tillscope.plans.facts import HOLIDAY_FLAG, compare_means, mean_sales, roll_
 from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, sales_facts, sales_records
 from tillscope.sources.tables import HOLIDAY_EVENTS, STORES
 
+# The days that are compared around a holiday, as distances from it.
+DAYS_AROUND = (-3, -2, -1, 1, 2, 3)
+
 # For each scope of an event, widest first, the store columns that its locale_name must equal.
 _SCOPE_PLACES = {NATIONAL: [], REGIONAL: ["state"], LOCAL: ["city"]}
 
@@ -20,15 +25,18 @@ def holiday_and_normal_means(facts: DataFrame) -> DataFrame:
     return facts.groupBy(HOLIDAY_FLAG).agg(mean_sales().alias("avg_sales"))
 
 
-def means_around_holidays(facts: DataFrame, days: int = 3) -> DataFrame:
-    """Mean sales per family on each of the ``days`` before and after a national holiday.
+def holiday_dates(facts: DataFrame) -> DataFrame:
+    """The national holidays that have sales rows."""
+    return facts.where(HOLIDAY_FLAG).select("date").distinct()
+
+
+def means_around_holidays(facts: DataFrame, offsets: Sequence[int] = DAYS_AROUND) -> DataFrame:
+    """Mean sales per family on the days before and after a national holiday.
 
-    Only holidays with sales rows count. A day near several holidays counts for each, even if it is one itself.
+    A day near several holidays counts for each, even if it is one itself.
     """
-    holidays = facts.where(HOLIDAY_FLAG).select("date").distinct()
-    offsets = [offset for offset in range(-days, days + 1) if offset != 0]
     return (
-        join_day_offsets(roll_up(facts, "date", "family"), holidays, offsets)
+        join_day_offsets(roll_up(facts, "date", "family"), holiday_dates(facts), offsets)
         .groupBy("family", "day_offset")
         .agg(mean_sales().alias("avg_sales"))
         .orderBy(F.asc_nulls_last("family"), "day_offset")

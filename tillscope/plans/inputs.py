@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.operators.distinct import distinct_rows
 from tillscope.operators.groups import Groups, split_by_size
 from tillscope.plans.cleaning import clean
-from tillscope.plans.consolidation import LOOKUP_TABLES, consolidate
-from tillscope.plans.facts import facts_of_records
+from tillscope.plans.consolidation import LOOKUP_TABLES, consolidate, join_oil, join_stores, join_transactions
+from tillscope.plans.facts import facts_of_records, roll_up
 from tillscope.sources.parquet import read_table
-from tillscope.sources.tables import DAILY_SALES, HOLIDAY_EVENTS, Table
+from tillscope.sources.tables import DAILY_SALES, HOLIDAY_EVENTS, OIL_PRICES, STORE_TRANSACTIONS, STORES, Table
 
 # A series is one product family in one store. A null family is a family of its own.
 SERIES_KEYS = ("store_nbr", "family")
@@ -30,14 +31,14 @@ def clean_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _raw_sales(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    # The id alone tells copies from records, so unused columns need not pass through the shuffle that drops them.
+    # The id alone tells copies from records, so unused columns need not even be read.
     wanted = {"id", *columns}
     return read_table(spark, data_dir, DAILY_SALES).select([name for name in DAILY_SALES.columns if name in wanted])
 
 
 def sales_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The distinct sales records: their id and the given columns, or all columns."""
-    return _raw_sales(spark, data_dir, columns or DAILY_SALES.columns).distinct()
+    return distinct_rows(_raw_sales(spark, data_dir, columns or DAILY_SALES.columns), "id")
 
 
 def grouped_records(spark: SparkSession, data_dir: str, by: Sequence[str], *columns: str) -> Groups:
@@ -52,6 +53,29 @@ def sales_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return facts_of_records(records, clean_table(spark, data_dir, HOLIDAY_EVENTS))
 
 
+def store_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact per store with its place. Adding up first keeps the join small and free of hot keys."""
+    facts = roll_up(sales_facts(spark, data_dir, "store_nbr"), "store_nbr")
+    return join_stores(facts, clean_table(spark, data_dir, STORES))
+
+
+def store_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact per store and date, with its receipts. Adding up first makes the join one-to-one."""
+    days = roll_up(sales_facts(spark, data_dir, "store_nbr"), "store_nbr", "date")
+    return join_transactions(days, clean_table(spark, data_dir, STORE_TRANSACTIONS))
+
+
+def chain_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact per date, with the day's oil price."""
+    return join_oil(roll_up(sales_facts(spark, data_dir), "date"), clean_table(spark, data_dir, OIL_PRICES))
+
+
+def city_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact per city name and date, with the day's oil price."""
+    placed = join_stores(sales_facts(spark, data_dir, "store_nbr"), clean_table(spark, data_dir, STORES))
+    return join_oil(roll_up(placed, "city", "date"), clean_table(spark, data_dir, OIL_PRICES))
+
+
 def wide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole wide table."""
     return consolidate(sales_records(spark, data_dir), clean_lookups(spark, data_dir))
@@ -64,4 +88,4 @@ def per_store_day(records: DataFrame) -> DataFrame:
 
 def store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sales records summed per store and date. Events multiply nothing here."""
-    return grouped_records(spark, data_dir, ["store_nbr"], "date", "sales").map(per_store_day).union()
+    return per_store_day(sales_records(spark, data_dir, "store_nbr", "date", "sales"))

@@ -9,11 +9,10 @@ from tillscope.functions.calendar import YEAR_MONTH, in_years, year_and_month
 from tillscope.functions.statistics import pearson
 from tillscope.operators.joins import join_as_of
 from tillscope.operators.ranking import ranking_order, top_k_per_group
-from tillscope.plans.consolidation import join_oil, join_stores
-from tillscope.plans.facts import roll_up, total_sales
-from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, sales_facts, sales_records
+from tillscope.plans.facts import total_sales
+from tillscope.plans.inputs import RECORD_COLUMNS, chain_days, city_days, sales_records
 from tillscope.sources.parquet import read_table
-from tillscope.sources.tables import OIL_PRICES, STORES
+from tillscope.sources.tables import OIL_PRICES
 
 # The years of the oil price slump, in which a delayed effect on sales is looked for.
 SLUMP_YEARS = (2015, 2016)
@@ -84,29 +83,19 @@ def strongest_lags(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     return top_k_per_group(competing, by, "_strength", "lag_months", 1).drop("position", "_strength")
 
 
-def _chain_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return join_oil(roll_up(sales_facts(spark, data_dir), "date"), clean_table(spark, data_dir, OIL_PRICES))
-
-
-def city_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per city name and date, with the day's oil price."""
-    placed = join_stores(sales_facts(spark, data_dir, "store_nbr"), clean_table(spark, data_dir, STORES))
-    return join_oil(roll_up(placed, "city", "date"), clean_table(spark, data_dir, OIL_PRICES))
-
-
 def oil_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and the oil price side by side, month by month."""
-    return chain_sales_and_oil(_chain_days(spark, data_dir))
+    return chain_sales_and_oil(chain_days(spark, data_dir))
 
 
 def oil_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One number for how closely the chain's monthly sales follow the oil price."""
-    return oil_correlation(_chain_days(spark, data_dir))
+    return oil_correlation(chain_days(spark, data_dir))
 
 
 def oil_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the oil slump of 2015 and 2016 took to reach the tills, for delays of up to six months."""
-    return chain_lag_correlations(_chain_days(spark, data_dir))
+    return chain_lag_correlations(chain_days(spark, data_dir))
 
 
 def oil_correlation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

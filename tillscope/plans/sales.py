@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from tillscope.functions.arithmetic import percent_change
 from tillscope.functions.calendar import YEAR_MONTH, year_and_month
 from tillscope.operators.ranking import ranking_order, tail_k, top_k, top_k_per_group
-from tillscope.plans.consolidation import join_stores
-from tillscope.plans.facts import mean_sales, roll_up, total_sales
-from tillscope.plans.inputs import clean_table, sales_facts
-from tillscope.sources.tables import STORES
+from tillscope.plans.facts import mean_sales, total_sales
+from tillscope.plans.inputs import sales_facts, store_facts
 
 RANKING_LENGTH = 10
 
@@ -76,12 +74,6 @@ def calendar_month_totals(facts: DataFrame) -> DataFrame:
     return facts.groupBy(F.month("date").alias("month")).agg(total_sales()).orderBy("month")
 
 
-def _store_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per store with its place. Adding up first keeps the join small and free of hot keys."""
-    facts = roll_up(sales_facts(spark, data_dir, "store_nbr"), "store_nbr")
-    return join_stores(facts, clean_table(spark, data_dir, STORES))
-
-
 def sales_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product families in order of their total sales."""
     return family_totals(sales_facts(spark, data_dir, "family"))
@@ -109,12 +101,12 @@ def top_stores_per_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sales per record for each city name; stores without a known city form one group."""
-    return place_means(_store_facts(spark, data_dir), "city")
+    return place_means(store_facts(spark, data_dir), "city")
 
 
 def avg_sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sales per record for each state; stores without a known state form one group."""
-    return place_means(_store_facts(spark, data_dir), "state")
+    return place_means(store_facts(spark, data_dir), "state")
 
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

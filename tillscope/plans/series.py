@@ -21,7 +21,8 @@ def _by_day() -> WindowSpec:
 
 def _series_days(records: DataFrame, *measures: Column) -> DataFrame:
     """One row per series and date. The calendar bounds a series of these, however many records it has."""
-    return records.groupBy(*SERIES_KEYS, "date").agg(F.sum("sales").alias("_sum"), F.count("sales").alias("_n"), *measures)
+    known_sales = F.sum("sales").alias("_sum"), F.count("sales").alias("_n")
+    return records.groupBy(*SERIES_KEYS, "date").agg(*known_sales, *measures)
 
 
 def _mean_of_days(first: int, last: int) -> Column:

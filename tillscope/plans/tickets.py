@@ -7,10 +7,10 @@ from tillscope.functions.arithmetic import total
 from tillscope.functions.statistics import line_slope, line_value, pearson
 from tillscope.operators.ranking import top_k
 from tillscope.plans.consolidation import join_stores, join_transactions
-from tillscope.plans.facts import facts_of_records, roll_up, total_sales
-from tillscope.plans.inputs import clean_table, grouped_records, store_days
+from tillscope.plans.facts import roll_up, total_sales
+from tillscope.plans.inputs import clean_table, store_day_facts, store_days
 from tillscope.plans.sales import RANKING_LENGTH
-from tillscope.sources.tables import HOLIDAY_EVENTS, STORE_TRANSACTIONS, STORES
+from tillscope.sources.tables import STORE_TRANSACTIONS, STORES
 
 
 def _with_ticket(totals: DataFrame, transactions: str = "total_transactions") -> DataFrame:
@@ -68,27 +68,19 @@ def daily_tickets(days: DataFrame) -> DataFrame:
     return _with_ticket(days.select("store_nbr", "date", "n_records", sales, "transactions"), "transactions")
 
 
-def _store_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per store and date, with its receipts. Adding up first makes the join one-to-one."""
-    events = clean_table(spark, data_dir, HOLIDAY_EVENTS)
-    stores = grouped_records(spark, data_dir, ["store_nbr"], "date", "sales")
-    days = stores.map(lambda records: roll_up(facts_of_records(records, events), "store_nbr", "date")).union()
-    return join_transactions(days, clean_table(spark, data_dir, STORE_TRANSACTIONS))
-
-
 def store_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's sales, receipts and average ticket."""
-    return store_tickets(_store_day_facts(spark, data_dir))
+    return store_tickets(store_day_facts(spark, data_dir))
 
 
 def top_ticket_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stores whose customers buy the most per visit."""
-    return highest_tickets(_store_day_facts(spark, data_dir))
+    return highest_tickets(store_day_facts(spark, data_dir))
 
 
 def bottom_ticket_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stores whose customers buy the least per visit."""
-    return lowest_tickets(_store_day_facts(spark, data_dir))
+    return lowest_tickets(store_day_facts(spark, data_dir))
 
 
 def ticket_by_store_format(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.calendar import day_number, iso_weekday
+from tillscope.operators.distinct import distinct_rows
 from tillscope.operators.joins import join_null_safe
 from tillscope.operators.quantiles import exact_quantiles
 from tillscope.plans.inputs import RECORD_COLUMNS, store_days
 from tillscope.sources.parquet import read_table
+from tillscope.sources.scratch import materialize
 from tillscope.sources.tables import DAILY_SALES
 
 # A record is far out if it lies more than this many interquartile ranges beyond a quartile.
@@ -23,12 +25,13 @@ ALERT_FACTOR = 2
 
 def far_out_records(sales: DataFrame) -> DataFrame:
     """The distinct records that lie beyond their family's fences, with its exact quartiles ``q1`` and ``q3``."""
-    values = sales.select("id", "family", "sales").distinct()
+    values = distinct_rows(sales.select("id", "family", "sales"), "id")
     quartiles = exact_quantiles(values, ["family"], "sales", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
     q1, q3, value = F.col("q1"), F.col("q3"), F.col("sales")
     margin = FENCE_WIDTH * (q3 - q1)
-    # Copies are dropped after the filter, when few rows are left to shuffle.
-    return join_null_safe(sales, quartiles, ["family"]).where((value > q3 + margin) | (value < q1 - margin)).distinct()
+    # Stored quartiles have a size that Spark can check for a broadcast. Copies are dropped when few rows are left.
+    fenced = join_null_safe(sales, materialize(quartiles, "quartiles"), ["family"])
+    return fenced.where((value > q3 + margin) | (value < q1 - margin)).distinct()
 
 
 def weekday_anomalies(days: DataFrame) -> DataFrame:
@@ -48,8 +51,8 @@ def weekday_anomalies(days: DataFrame) -> DataFrame:
     )
     sales, baseline = F.col("total_sales"), F.col("baseline")
     direction = F.when(sales > baseline * ALERT_FACTOR, "high").when(sales < baseline / ALERT_FACTOR, "low")
-    judged = totals.where((F.col("_weeks") >= MIN_BASELINE_WEEKS) & (baseline > 0)).drop("_weeks")
-    return judged.withColumn("direction", direction).where(F.col("direction").isNotNull())
+    comparable = totals.where((F.col("_weeks") >= MIN_BASELINE_WEEKS) & (baseline > 0)).drop("_weeks")
+    return comparable.withColumn("direction", direction).where(F.col("direction").isNotNull())
 
 
 def family_sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

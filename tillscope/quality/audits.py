@@ -26,7 +26,7 @@ def join_effects(days: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame
     It works on store-days, so the wide table is never built. A matching row with null values is still a match.
     """
     for name, (table, keys) in _EXPECTED_MATCHES.items():
-        days = days.join(lookups[table.name].select(*keys, F.lit(True).alias(name)).distinct(), keys, "left")
+        days = days.join(lookups[table.name].select(*keys, F.lit(True).alias(name)), keys, "left")
     days = days.join(per_day(lookups[HOLIDAY_EVENTS.name], F.count("*").alias("_events")), "date", "left")
     copies, n_records = F.coalesce("_events", F.lit(1)), F.col("n_records")
     return days.groupBy(*year_and_month()).agg(

@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sales compress to about five bytes a row, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Jobs repeat many small plans. With one class loader and a larger cache, their code is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,7 +3,10 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_SCHEMA_NOTE = "_schema"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -39,3 +42,14 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return None
     finally:
         stream.close()
+
+
+def write_schema(rows: DataFrame, folder: str) -> None:
+    """Note the schema of ``rows`` in the folder to which they were written. Spark's readers ignore the note."""
+    write_note(rows.sparkSession, f"{folder}/{_SCHEMA_NOTE}", rows.schema.jsonValue())
+
+
+def read_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """The schema noted in a folder, if any."""
+    note = read_note(spark, f"{folder}/{_SCHEMA_NOTE}")
+    return StructType.fromJson(note) if note else None

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.plans.inputs import clean_table
 from tillscope.sources.monthly import distinct_days
-from tillscope.sources.parquet import read_table, stream_table
+from tillscope.sources.parquet import stream_table
 from tillscope.sources.scratch import new_work_folder
 from tillscope.sources.tables import SALES_FEED, STORES
 from tillscope.streaming.job import DailyView, RecordLog, StreamJob
@@ -16,11 +17,11 @@ _FINDINGS = ("incomplete", "late", "unknown_store")
 
 
 def inspect_deliveries(feed: DataFrame, stores: DataFrame) -> DataFrame:
-    """One row per delivery with its number of copies and its findings. ``date`` becomes the day of arrival."""
+    """One row per delivery with its copies and findings against clean ``stores``, dated by its day of arrival."""
     received = F.col("received_at")
     # Assembled from its parts, because date_trunc would pass the time through the session's zone.
-    hour = F.make_timestamp_ntz(F.year(received), F.month(received), F.day(received), F.hour(received), F.lit(0), F.lit(0))
-    listed = stores.select("store_nbr", F.lit(True).alias("_listed")).distinct()
+    hour = F.make_timestamp_ntz(*(part(received) for part in (F.year, F.month, F.day, F.hour)), F.lit(0), F.lit(0))
+    listed = stores.select("store_nbr", F.lit(True).alias("_listed"))
     deliveries = feed.groupBy(feed.columns).agg(F.count("*").alias("n_copies"))
     return deliveries.join(listed, "store_nbr", "left").select(
         "feed_id",
@@ -61,5 +62,5 @@ def stream_quality_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """For each hour, how many deliveries came, and how many were repeated, incomplete, late or from unknown stores."""
-    feed, stores = stream_table(spark, data_dir, SALES_FEED), read_table(spark, data_dir, STORES)
+    feed, stores = stream_table(spark, data_dir, SALES_FEED), clean_table(spark, data_dir, STORES)
     return quality_monitor_job(feed, stores, out_dir or new_work_folder(spark)).run(interval)
