@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -12,7 +13,7 @@ from tests.support import assert_rows, frame, plan_of
 from tillscope.functions.arithmetic import percent_change, settled, total
 from tillscope.functions.flags import has_promotion, is_national_holiday
 from tillscope.functions.statistics import line_slope, line_value, pearson
-from tillscope.operators.distinct import distinct_rows
+from tillscope.operators.distinct import count_copies, distinct_rows
 from tillscope.operators.joins import join_as_of, join_day_offsets, join_null_safe
 from tillscope.operators.profiling import column_profile, tally
 from tillscope.operators.quantiles import exact_quantiles
@@ -22,13 +23,13 @@ from tillscope.operators.reshape import to_cells, to_matrix
 
 @pytest.mark.parametrize("max_broadcast_blocks", [1000, 0])
 @pytest.mark.parametrize("hot_copies", [0, 5000])
-def test_distinct_rows_equals_distinct_under_every_plan(spark, max_broadcast_blocks, hot_copies):
+def test_copies_are_counted_alike_under_every_plan(spark, max_broadcast_blocks, hot_copies):
     keys = [*range(-70, 300), -(2**63), 2**63 - 1, None]
     rows = [(key, "a") for key in keys]
     rows += [(63, "a"), (-1, "a"), (-1, "other"), (None, "a"), (None, None), (2**63 - 1, "a"), (-(2**63), "a")]
     rows += [(130, "a")] * 2 + [(200, "a")] * 3 + [(201, "a")] + [(260, "a")] * hot_copies
     table = frame(spark, random.Random(1).sample(rows, len(rows)), "id bigint, text string")
-    assert_rows(distinct_rows(table, "id", max_broadcast_blocks), list(set(rows)))
+    assert_rows(count_copies(table, "id", max_broadcast_blocks), [(*row, n) for row, n in Counter(rows).items()])
 
 
 def test_distinct_rows_does_not_shuffle_a_table_without_copies(spark):

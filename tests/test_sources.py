@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,7 +15,7 @@ from tillscope.sources.database import PASSWORD_VARIABLE, Database
 from tillscope.sources.files import read_note, write_note
 from tillscope.sources.json_files import read_json, write_json
 from tillscope.sources.monthly import MonthlyTable
-from tillscope.sources.scratch import materialize, new_work_folder
+from tillscope.sources.scratch import materialize, output_folder
 from tillscope.sources.tables import HOLIDAY_EVENTS, OIL_PRICES
 
 JAN, FEB, MAR = day("2015-01-31"), day("2015-02-01"), day("2015-03-15")
@@ -81,14 +82,16 @@ def test_a_half_written_note_reads_as_none(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in name for name in materialize(spark.range(3), "t").inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    files = materialize(spark.range(3), "t").inputFiles()
+    assert files and all(urlparse(shared).path in name for name in files)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        new_work_folder(session)
+        output_folder(session)
 
 
 @pytest.fixture
@@ -98,16 +101,16 @@ def monthly(spark, tmp_path) -> MonthlyTable:
 
 def test_replacing_months_can_empty_one_and_leaves_the_others_untouched(monthly):
     march = file_stamps(Path(monthly.path, "year=2015/month=3"))
-    monthly.replace_months(monthly.read([(2015, 1)]).selectExpr("date", "n + 10 AS n"), [(2015, 1), (2015, 2)])
+    monthly.rewrite([(2015, 1), (2015, 2)], lambda rows: rows.where("n = 1").selectExpr("date", "n + 10 AS n"))
     assert_rows(monthly.spark.read.parquet(monthly.path), [(JAN, 11, 2015, 1), (MAR, 3, 2015, 3)])
     assert file_stamps(Path(monthly.path, "year=2015/month=3")) == march
 
 
 @pytest.mark.parametrize(("failing_write", "expected"), [(1, [1, 2, 3]), (2, [11, 12, 3])])
 def test_an_interrupted_replacement_changes_all_months_or_none(monthly, failing_write, expected):
-    months = [(2015, 1), (2015, 2)]
     with interrupt_write(failing_write), pytest.raises(Interruption):
-        monthly.replace_months(monthly.read(months).selectExpr("date", "n + 10 AS n"), months)
+        monthly.rewrite([(2015, 1), (2015, 2)], lambda rows: rows.selectExpr("date", "n + 10 AS n"))
+    monthly.recover()
     assert_rows(monthly.read(), list(zip([JAN, FEB, MAR], expected)))
 
 

@@ -36,6 +36,15 @@ def test_nearest_neighbours_are_the_true_ones(spark, vectors):
         assert similarity == pytest.approx(best[key, position - 1], abs=1e-9)
 
 
+def test_a_shorter_reach_misses_few_neighbours(spark):
+    points = vector_frame(spark, scattered(600))
+    exact, quick = (
+        {(row.key, row.neighbour) for row in nearest_neighbours(points, "key", "v", 5, reach).collect()}
+        for reach in (1.0, 0.6)
+    )
+    assert len(quick) == len(exact) and len(quick & exact) >= 0.97 * len(exact)
+
+
 def test_k_means_recovers_separate_clouds_and_numbers_them_by_lowest_key(spark):
     rng = np.random.default_rng(3)
     clouds = np.concatenate([[0, 0, 1, 2], rng.integers(3, size=80)])

@@ -9,7 +9,6 @@ from tillscope.catalog import reports
 from tillscope.jobs.batch import RETRY_DELAY_SECONDS, STAGES, BatchJob
 from tillscope.session import build_session
 from tillscope.sources.database import DEFAULT_MAX_CONNECTIONS, PASSWORD_VARIABLE, Database
-from tillscope.sources.parquet import store
 
 _SHOWN_ROWS = 60
 
@@ -29,7 +28,7 @@ def _run_report(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.name} takes no --{unknown.pop().replace('_', '-')}")
     result = report(build_session(), args.data_dir, **options)
     if args.save:
-        store(result, args.save)
+        result.write.parquet(args.save)
     else:
         result.show(_SHOWN_ROWS)
 
@@ -60,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("data_dir", help="folder with one <table>.parquet per source table")
     report.add_argument("--out-dir", help="where a report that stores tables keeps them between runs")
     report.add_argument("--interval", help="keep a stream running and look for new files this often, e.g. '1 minute'")
-    report.add_argument("--save", metavar="PATH", help="write the whole result as Parquet instead of showing its start")
+    report.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to a new folder")
     report.set_defaults(command=_run_report)
 
     commands.add_parser("list", help="list the reports").set_defaults(command=_list_reports)

@@ -9,11 +9,12 @@ from tillscope.operators.reshape import stack
 from tillscope.plans.cleaning import clean, fill_gaps
 from tillscope.plans.inputs import sales_records, wide_sales
 from tillscope.plans.tickets import store_day_ticket
+from tillscope.quality.profiles import for_each_source
 from tillscope.sources.json_files import read_json, write_json
 from tillscope.sources.monthly import MonthlyTable
 from tillscope.sources.parquet import read_sources, read_table
-from tillscope.sources.scratch import new_work_folder
-from tillscope.sources.tables import BATCH_SOURCES, DAILY_SALES, Table
+from tillscope.sources.scratch import output_folder
+from tillscope.sources.tables import DAILY_SALES, Table
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def preview_wide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of each source, from file metadata alone."""
-    return stack({name: table_shape(rows) for name, rows in read_sources(spark, data_dir).items()}, "table_name")
+    return for_each_source(spark, data_dir, lambda _, rows: table_shape(rows))
 
 
 def source_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,8 @@ def source_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each source have an identical twin."""
-    sources, n_duplicated = read_sources(spark, data_dir), total("n_copies").alias("n_duplicated")
-    return stack({name: repeated_rows(rows).agg(n_duplicated) for name, rows in sources.items()}, "table_name")
+    twins = total("n_copies").alias("n_duplicated")
+    return for_each_source(spark, data_dir, lambda table, rows: repeated_rows(rows, table.numbered_by).agg(twins))
 
 
 def _cleaning_effect(table: Table, raw: DataFrame) -> DataFrame:
@@ -61,8 +62,7 @@ def _cleaning_effect(table: Table, raw: DataFrame) -> DataFrame:
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to each source: its rows before and after, and the number of values filled in."""
-    effects = {table.name: _cleaning_effect(table, read_table(spark, data_dir, table)) for table in BATCH_SOURCES}
-    return stack(effects, "table_name")
+    return for_each_source(spark, data_dir, _cleaning_effect)
 
 
 def wide_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def wide_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the distinct sales records as Parquet in monthly folders, and return the stored table."""
-    path = f"{out_dir or new_work_folder(spark)}/sales_by_month"
+    path = f"{output_folder(spark, out_dir)}/sales_by_month"
     return MonthlyTable.create(sales_records(spark, data_dir), path).read()
 
 
 def export_store_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every store-day's sales, receipts and ticket as JSON Lines, and return the stored table."""
-    path = f"{out_dir or new_work_folder(spark)}/store_days"
+    path = f"{output_folder(spark, out_dir)}/store_days"
     write_json(store_day_ticket(spark, data_dir), path)
     return read_json(spark, path)

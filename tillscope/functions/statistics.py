@@ -16,6 +16,11 @@ def varies(value: Column) -> Column:
     return differ(F.min(value).cast("double"), F.max(value).cast("double"))
 
 
+def correlation_of(covariance: Column, spread_x: Column, spread_y: Column) -> Column:
+    """A covariance over two positive standard deviations, held within -1 and 1 against floating-point noise."""
+    return F.greatest(F.least(F.try_divide(covariance, spread_x * spread_y), F.lit(1.0)), F.lit(-1.0))
+
+
 def _complete_pairs(x: Column, y: Column) -> tuple[Column, Column]:
     return F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
 
@@ -23,7 +28,7 @@ def _complete_pairs(x: Column, y: Column) -> tuple[Column, Column]:
 def pearson(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's r; null with fewer than two pairs or a constant side, where ``corr`` would raise."""
     x, y = _complete_pairs(x, y)
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    return F.when(varies(x) & varies(y), correlation_of(F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y)))
 
 
 def line_slope(x: Column, y: Column) -> Column:

@@ -7,7 +7,7 @@ from tillscope.concurrency import map_concurrently
 from tillscope.functions.csv_text import field_value, parse_date, parse_decimal, parse_integer, split_fields
 from tillscope.ingest.lines import file_lines
 from tillscope.sources.parquet import read_table, store
-from tillscope.sources.scratch import cached, new_work_folder
+from tillscope.sources.scratch import cached, output_folder
 from tillscope.sources.tables import DAILY_SALES, SALES_FILES
 
 SALES_HEADER = ",".join(DAILY_SALES.columns)
@@ -95,7 +95,7 @@ def ingest_sales_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Lines and files that were sent twice stay, each with its own file and line number.
     """
-    out_dir = out_dir or new_work_folder(spark)
+    out_dir = output_folder(spark, out_dir)
     with cached(parse_sales_files(read_table(spark, data_dir, SALES_FILES))) as parsed:
         outputs = {"sales": good_records(parsed), "quarantine": rejected_lines(parsed)}
         return map_concurrently(spark, lambda name: store(outputs[name], f"{out_dir}/{name}"), outputs)["sales"]

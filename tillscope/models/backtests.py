@@ -11,7 +11,7 @@ from tillscope.models.demand import ORIGIN, DemandModel
 from tillscope.models.forecasts import HORIZON_DAYS, holdout_start, sales_spec, with_model_inputs
 from tillscope.operators.joins import join_null_safe
 from tillscope.plans.inputs import SERIES_KEYS, grouped_records, sales_records
-from tillscope.sources.scratch import new_work_folder
+from tillscope.sources.scratch import materialize, output_folder
 
 N_CUTOFFS = 3
 
@@ -67,7 +67,8 @@ def backtest_forecasts(rows: DataFrame, path: str, n_cutoffs: int = N_CUTOFFS) -
     tested = _with_mean_forecasts(folds.where(days_ahead.between(0, HORIZON_DAYS - 1)), folds.where(days_ahead < 0))
     half_lives = {f"demand_model_{days}": days for days in CANDIDATES["demand_model"]}
     spec = replace(sales_spec(), series=(ORIGIN, *SERIES_KEYS), pool=(ORIGIN, "family"), half_lives=half_lives)
-    return DemandModel.train(folds, spec, path).predict(tested)
+    # Two joins by series in a row would share one shuffle, in which Spark could not split a hot series.
+    return DemandModel.train(folds, spec, path).predict(materialize(tested, "tested-records"))
 
 
 def family_winners(forecasts: DataFrame) -> DataFrame:
@@ -100,6 +101,6 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_model_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model and setting that forecast each family best over the last three periods of four weeks."""
-    path = f"{out_dir or new_work_folder(spark)}/backtest_models"
+    path = f"{output_folder(spark, out_dir)}/backtest_models"
     rows = with_model_inputs(spark, data_dir, sales_records(spark, data_dir))
     return family_winners(backtest_forecasts(rows, path))

@@ -14,7 +14,7 @@ from tillscope.plans.consolidation import join_stores
 from tillscope.plans.holidays import with_applicable_events
 from tillscope.plans.inputs import RECORD_COLUMNS, SERIES_KEYS, clean_table, sales_records
 from tillscope.sources.parquet import read_table
-from tillscope.sources.scratch import materialize, new_work_folder
+from tillscope.sources.scratch import materialize, output_folder
 from tillscope.sources.tables import HOLIDAY_EVENTS, OIL_PRICES, STORE_TRANSACTIONS, STORES
 
 HORIZON_DAYS = 28
@@ -94,7 +94,7 @@ def _forecast_holdout(rows: DataFrame, spec: DemandSpec, path: str) -> DataFrame
 
 def forecast_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sales model trained on all but the last four weeks, and set its forecast beside those weeks' records."""
-    path = f"{out_dir or new_work_folder(spark)}/sales_model"
+    path = f"{output_folder(spark, out_dir)}/sales_model"
     rows = with_model_inputs(spark, data_dir, sales_records(spark, data_dir))
     return _forecast_holdout(rows, sales_spec(), path).select(*RECORD_COLUMNS, "forecast")
 
@@ -102,6 +102,6 @@ def forecast_sales(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def forecast_store_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a footfall model trained on all but the last four weeks, and set its forecast beside the real counts."""
     counts = _with_store_calendar(spark, data_dir, clean_table(spark, data_dir, STORE_TRANSACTIONS))
-    path = f"{out_dir or new_work_folder(spark)}/transactions_model"
+    path = f"{output_folder(spark, out_dir)}/transactions_model"
     forecasts = _forecast_holdout(materialize(counts, "model-inputs"), transactions_spec(), path)
     return forecasts.select("store_nbr", "date", "transactions", "forecast")

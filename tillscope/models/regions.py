@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.arithmetic import total
 from tillscope.functions.flags import has_promotion
 from tillscope.functions.statistics import line_slope, line_value, pearson
-from tillscope.operators.ranking import ranking_order
+from tillscope.operators.ranking import sort_rows
 from tillscope.plans.inputs import SERIES_KEYS, city_days, clean_table, sales_records
 from tillscope.plans.oil import oil_correlation
 from tillscope.sources.tables import STORES
@@ -67,7 +67,7 @@ def indicator_fits(sensitivity: DataFrame, indicators: DataFrame) -> DataFrame:
         line_slope(x, y).alias("slope"),
         line_value(x, y, at=F.lit(0)).alias("intercept"),
     )
-    return fits.orderBy(*ranking_order("explained_pct", "indicator"))
+    return sort_rows(fits, "explained_pct", "indicator")
 
 
 def explain_city_oil_sensitivity(spark: SparkSession, data_dir: str, indicators: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.statistics import differ
+from tillscope.functions.statistics import correlation_of, differ
 from tillscope.operators.joins import join_null_safe
 from tillscope.sources.scratch import materialize
 
@@ -70,9 +70,9 @@ def pairwise_correlation(baskets: DataFrame, entries: str) -> DataFrame:
     def pooled(moment: str, offsets: Column) -> Column:
         return F.sum(F.col(moment) + n * offsets)
 
-    spread = F.sqrt(pooled("squares_a", offset_a * offset_a)) * F.sqrt(pooled("squares_b", offset_b * offset_b))
+    spreads = F.sqrt(pooled("squares_a", offset_a * offset_a)), F.sqrt(pooled("squares_b", offset_b * offset_b))
     defined = differ(F.min("min_a"), F.max("max_a")) & differ(F.min("min_b"), F.max("max_b"))
-    correlation = F.when(defined, F.try_divide(pooled("products", offset_a * offset_b), spread))
+    correlation = F.when(defined, correlation_of(pooled("products", offset_a * offset_b), *spreads))
     return (
         join_null_safe(blocks, centres, ["a", "b"])
         .groupBy("a", "b")

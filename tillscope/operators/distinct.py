@@ -1,4 +1,4 @@
-"""Dropping copies from a large table in which they are rare, without shuffling the rows that have none."""
+"""Finding the copies in a large table in which they are rare, without shuffling the rows that have none."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +34,15 @@ def _suspect_blocks(rows: DataFrame, key: str) -> DataFrame:
     return blocks.where(surplus > 0).select("_block", "_rows", mask.alias("_mask"))
 
 
-def distinct_rows(rows: DataFrame, key: str, max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
-    """The same rows as ``rows.distinct()``, for a table with a mostly unique bigint ``key`` such as a record number.
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies"))
 
-    A first pass reads only the key and folds it into bitmaps. What they show decides the plan:
+
+def count_copies(rows: DataFrame, key: str | None, max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
+    """Each distinct row once, with ``n_copies`` counting all its occurrences. Nulls are equal.
+
+    ``key`` does not change the result. It names a mostly unique bigint column, such as a record number, if there is
+    one. A first pass then reads only that column and folds it into bitmaps, which decide the plan:
 
     - No key is repeated: nothing is shuffled.
     - Few are: their bitmaps are broadcast, and only the suspect rows are shuffled.
@@ -45,14 +50,23 @@ def distinct_rows(rows: DataFrame, key: str, max_broadcast_blocks: int = MAX_BRO
       records together, so later aggregations still combine well before their own shuffle.
     - Too many, and a record has very many copies: Spark's own plan, which thins them out before the shuffle.
     """
+    if key is None:
+        return _counted(rows)
     suspects = materialize(_suspect_blocks(rows, key), "repeated-keys")
     n_blocks, fullest = suspects.agg(F.count("*"), F.max("_rows")).first()
+    once = F.lit(1).cast("bigint").alias("n_copies")
     if n_blocks == 0:
-        return rows
+        return rows.select("*", once)
     if n_blocks <= max_broadcast_blocks:
         marked = rows.join(F.broadcast(suspects), _block(key) == F.col("_block"), "left")
         suspect = F.coalesce(F.col("_mask").bitwiseAND(_bit(key)) != 0, F.isnull(key))
-        return marked.where(~suspect).select(rows.columns).union(marked.where(suspect).select(rows.columns).distinct())
+        unique = marked.where(~suspect).select(*rows.columns, once)
+        return unique.union(_counted(marked.where(suspect).select(rows.columns)))
     if fullest * _BLOCK_SIZE <= MAX_GROUP_ROWS:
-        return rows.withColumn("_run", _block(_block(key))).repartition("_run").distinct().drop("_run")
-    return rows.distinct()
+        return _counted(rows.withColumn("_run", _block(_block(key))).repartition("_run")).drop("_run")
+    return _counted(rows)
+
+
+def distinct_rows(rows: DataFrame, key: str | None) -> DataFrame:
+    """The same rows as ``rows.distinct()``, by the cheapest of the plans of ``count_copies``."""
+    return count_copies(rows, key).drop("n_copies")

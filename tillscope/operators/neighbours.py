@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.arithmetic import settled
 from tillscope.operators.ranking import top_k_per_group
 from tillscope.sources.scratch import materialize
 
@@ -62,10 +63,10 @@ def _with_radius(members: DataFrame, k: int) -> DataFrame:
         kth_best = np.partition(vectors @ vectors.T, -k - 1, axis=1)[:, -k - 1] if len(block) > k else -1.0
         return block.assign(radius=np.sqrt(np.maximum(2 - 2 * kth_best, 0)))
 
-    return members.groupBy(*_BLOCK).applyInPandas(measure, members.withColumn("radius", F.rand()).schema)
+    return members.groupBy(*_BLOCK).applyInPandas(measure, f"{members.schema.toDDL()}, radius double")
 
 
-def _visits(members: DataFrame, pivots: Broadcast, k: int) -> DataFrame:
+def _visits(members: DataFrame, pivots: Broadcast, k: int, reach: float) -> DataFrame:
     """One row per point and block that it has to search: its own, and all those of cells within its radius."""
 
     def cells_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,7 +74,7 @@ def _visits(members: DataFrame, pivots: Broadcast, k: int) -> DataFrame:
             closeness = np.stack(points["vector"]) @ pivots.value.T
             pivot_gaps = np.linalg.norm(pivots.value - pivots.value[home], axis=1)
             to_border = (closeness[:, [home]] - closeness) / (pivot_gaps + _SLACK)
-            visitors, cells = np.nonzero(to_border < points[["radius"]].to_numpy() - _SLACK)
+            visitors, cells = np.nonzero(to_border < reach * points[["radius"]].to_numpy() - _SLACK)
             yield points.iloc[visitors].assign(visited=cells)[["id", "vector", *_BLOCK, "visited"]]
 
     schema = "id bigint, vector array<double>, cell bigint, shard bigint, visited bigint"
@@ -112,20 +113,23 @@ def _best_in_blocks(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
     for_lanes = members.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
     searches = in_lanes.groupBy(*_BLOCK, "lane").cogroup(for_lanes.groupBy(*_BLOCK, "lane"))
     candidates = searches.applyInPandas(search, "id bigint, neighbour bigint, similarity double")
-    return candidates.where(F.col("id") != F.col("neighbour"))
+    return candidates.where(F.col("id") != F.col("neighbour")).withColumn("similarity", settled(F.col("similarity")))
 
 
-def nearest_neighbours(vectors: DataFrame, key: str, vector: str, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, key: str, vector: str, k: int, reach: float = 1.0, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """For each row, its ``k`` most similar other rows: ``key``, ``position``, ``neighbour`` and ``similarity``.
 
-    ``key`` is a unique bigint and ``vector`` a non-zero array of doubles, of one length in all rows.
+    ``key`` is a unique bigint and ``vector`` a non-zero array of doubles, of one length in all rows. The result
+    is exact. A ``reach`` below 1 searches only that share of the radius, which is faster but may miss neighbours.
     """
     points = materialize(_unit_vectors(vectors, key, vector), "unit-vectors")
     n_points, n_dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if n_points:
         pivots = vectors.sparkSession.sparkContext.broadcast(_sample_pivots(points, n_points, n_dimensions))
         members = _in_blocks(points, pivots, block_rows)
-        candidates = _best_in_blocks(_visits(members, pivots, k), members, k)
+        candidates = _best_in_blocks(_visits(members, pivots, k, reach), members, k)
     else:
         candidates = points.select("id", F.col("id").alias("neighbour"), F.lit(1.0).alias("similarity"))
     return top_k_per_group(candidates, ["id"], "similarity", "neighbour", k).withColumnRenamed("id", key)

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from tillscope.functions.arithmetic import settled
 
 
-def ranking_order(measure: str, key: str, descending: bool = True) -> list[Column]:
-    """Sort keys that rank by ``measure`` and break ties by ``key``, with nulls last in both."""
-    value = settled(F.col(measure))
+def _order(value: Column, key: str, descending: bool) -> list[Column]:
     return [value.desc_nulls_last() if descending else value.asc_nulls_last(), F.asc_nulls_last(key)]
 
 
+def sort_rows(rows: DataFrame, measure: str, key: str, descending: bool = True) -> DataFrame:
+    """All rows in order of ``measure`` and then ``key``."""
+    return rows.orderBy(*_order(F.col(measure), key, descending))
+
+
+def ranking_order(measure: str, key: str, descending: bool = True) -> list[Column]:
+    """Sort keys for handing out places. Measures that differ only by the noise of summation count as tied."""
+    return _order(settled(F.col(measure)), key, descending)
+
+
 def _with_position(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).alias("position")
     return rows.select(*by, position, *(name for name in rows.columns if name not in by))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.operators.distinct import distinct_rows
 from tillscope.operators.groups import single_small_group
 from tillscope.operators.series import Series
-from tillscope.sources.tables import DAILY_SALES, OIL_PRICES, Table
+from tillscope.sources.tables import OIL_PRICES, Table
 
 
 def fill_oil_prices(oil: DataFrame) -> DataFrame:
@@ -26,4 +26,4 @@ def fill_gaps(table: Table, rows: DataFrame) -> DataFrame:
 
 def clean(table: Table, rows: DataFrame) -> DataFrame:
     """The clean version of a source table. In telling copies, nulls are equal and text compares exactly."""
-    return distinct_rows(rows, "id") if table == DAILY_SALES else fill_gaps(table, rows).distinct()
+    return distinct_rows(fill_gaps(table, rows), table.numbered_by)

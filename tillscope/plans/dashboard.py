@@ -13,7 +13,7 @@ from tillscope.plans.inputs import clean_table, sales_facts, wide_sales
 from tillscope.plans.oil import SLUMP_YEARS
 from tillscope.sources.monthly import MonthlyTable
 from tillscope.sources.parquet import store
-from tillscope.sources.scratch import new_work_folder
+from tillscope.sources.scratch import output_folder
 from tillscope.sources.tables import STORES
 
 # The dashboard's drill paths, each from coarse to fine. A level is named after its finest column.
@@ -63,12 +63,12 @@ def flagged_years(wide: MonthlyTable, first: int, last: int) -> DataFrame:
 def dashboard_sales_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the totals behind every drill-down of the dashboard by place, time and family."""
     facts = join_stores(sales_facts(spark, data_dir, "store_nbr", "family"), clean_table(spark, data_dir, STORES))
-    return store(sales_cube(facts), f"{out_dir or new_work_folder(spark)}/sales_cube")
+    return store(sales_cube(facts), f"{output_folder(spark, out_dir)}/sales_cube")
 
 
 def extract_wide_years(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, years: tuple[int, int] = SLUMP_YEARS
 ) -> DataFrame:
     """Store the wide table in monthly folders and extract some years, flagged for holidays and promotions."""
-    wide = MonthlyTable.create(wide_sales(spark, data_dir), f"{out_dir or new_work_folder(spark)}/wide_by_month")
+    wide = MonthlyTable.create(wide_sales(spark, data_dir), f"{output_folder(spark, out_dir)}/wide_by_month")
     return flagged_years(wide, *years)

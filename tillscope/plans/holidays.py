@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.flags import LOCAL, NATIONAL, REGIONAL, is_observed
 from tillscope.operators.joins import join_day_offsets
-from tillscope.operators.ranking import ranking_order
+from tillscope.operators.ranking import sort_rows
 from tillscope.plans.consolidation import join_stores
 from tillscope.plans.facts import HOLIDAY_FLAG, compare_means, mean_sales, roll_up
 from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, sales_facts, sales_records
@@ -46,7 +46,7 @@ def means_around_holidays(facts: DataFrame, offsets: Sequence[int] = DAYS_AROUND
 def family_holiday_effects(facts: DataFrame) -> DataFrame:
     """Per family, the change from normal to national-holiday mean sales, largest first."""
     effects = compare_means(facts, ["family"], F.col(HOLIDAY_FLAG), "avg_holiday", "avg_normal")
-    return effects.orderBy(*ranking_order("pct_change", "family"))
+    return sort_rows(effects, "pct_change", "family")
 
 
 def with_applicable_events(rows: DataFrame, events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.calendar import YEAR_MONTH, in_years, year_and_month
 from tillscope.functions.statistics import pearson
 from tillscope.operators.joins import join_as_of
-from tillscope.operators.ranking import ranking_order, top_k_per_group
+from tillscope.operators.ranking import sort_rows, top_k_per_group
 from tillscope.plans.facts import total_sales
 from tillscope.plans.inputs import RECORD_COLUMNS, chain_days, city_days, sales_records
 from tillscope.sources.parquet import read_table
@@ -45,7 +45,7 @@ def oil_correlation(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def city_oil_correlations(facts: DataFrame) -> DataFrame:
     """The correlation of each city, from the most negative upwards."""
-    return oil_correlation(facts, ["city"]).orderBy(*ranking_order("correlation", "city", descending=False))
+    return sort_rows(oil_correlation(facts, ["city"]), "correlation", "city", descending=False)
 
 
 def lagged_oil_correlations(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import percent_change
 from tillscope.functions.calendar import YEAR_MONTH, year_and_month
-from tillscope.operators.ranking import ranking_order, tail_k, top_k, top_k_per_group
+from tillscope.operators.ranking import ranking_order, sort_rows, tail_k, top_k, top_k_per_group
 from tillscope.plans.facts import mean_sales, total_sales
 from tillscope.plans.inputs import sales_facts, store_facts
 
@@ -14,7 +14,7 @@ RANKING_LENGTH = 10
 
 def family_totals(facts: DataFrame) -> DataFrame:
     """Total sales per family, highest first."""
-    return facts.groupBy("family").agg(total_sales()).orderBy(*ranking_order("total_sales", "family"))
+    return sort_rows(facts.groupBy("family").agg(total_sales()), "total_sales", "family")
 
 
 def family_shares(facts: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def yearly_family_leaders(facts: DataFrame, k: int = RANKING_LENGTH) -> DataFram
 
 def place_means(facts: DataFrame, place: str) -> DataFrame:
     """Mean sales per wide row, not per store or day, for each value of ``place``; highest first."""
-    return facts.groupBy(place).agg(mean_sales().alias("avg_sales")).orderBy(*ranking_order("avg_sales", place))
+    return sort_rows(facts.groupBy(place).agg(mean_sales().alias("avg_sales")), "avg_sales", place)
 
 
 def yearly_totals(facts: DataFrame) -> DataFrame:

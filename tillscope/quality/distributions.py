@@ -7,7 +7,7 @@ from tillscope.functions.calendar import YEAR_MONTH, year_and_month
 from tillscope.functions.sketches import distinct_sketch
 from tillscope.plans.inputs import SERIES_KEYS, sales_records
 from tillscope.sources.parquet import read_table, store
-from tillscope.sources.scratch import new_work_folder
+from tillscope.sources.scratch import output_folder
 from tillscope.sources.tables import DAILY_SALES
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -62,4 +62,4 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_assortment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """About how many stores and series were selling in each period, answered from stored monthly sketches."""
     sketches = monthly_assortment_sketches(read_table(spark, data_dir, DAILY_SALES))
-    return assortment_estimates(store(sketches, f"{out_dir or new_work_folder(spark)}/assortment_sketches"))
+    return assortment_estimates(store(sketches, f"{output_folder(spark, out_dir)}/assortment_sketches"))

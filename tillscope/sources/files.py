@@ -1,6 +1,7 @@
-"""Small bookkeeping files beside the tables, on whichever file system holds them."""
+"""Folders and small bookkeeping files beside the tables, on whichever file system holds them."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a uniquely named folder below ``parent``, which is removed again when the application exits."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
     """Store a small JSON value, replacing the previous one."""
     file_system, location = _locate(spark, path)

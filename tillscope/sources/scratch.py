@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.sources.files import make_temporary_folder
 from tillscope.sources.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,14 +22,19 @@ def _shared_folder(spark: SparkSession) -> str:
     raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
-def new_work_folder(spark: SparkSession, label: str = "output") -> str:
-    """An unused path in the cluster's shared folder. It is left for that folder's retention policy to remove."""
-    return f"{_shared_folder(spark)}/tillscope/{label}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
+    """Where a job stores its tables: ``out_dir`` or, without one, an unused path in the cluster's shared folder."""
+    return out_dir or f"{_shared_folder(spark)}/tillscope/output-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the cluster's shared folder that lasts as long as the application."""
+    return make_temporary_folder(spark, f"{_shared_folder(spark)}/tillscope", label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by way of a table in the shared folder."""
-    return store(rows, new_work_folder(rows.sparkSession, label))
+    return store(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager

@@ -17,11 +17,16 @@ from pyspark.sql.types import (
 
 @dataclass(frozen=True)
 class Table:
-    """A source table. ``csv_file`` is its file name in the batch job's raw folder, if it arrives there."""
+    """A source table.
+
+    ``csv_file`` is its file name in the batch job's raw folder, if it arrives there. ``numbered_by`` is the column
+    with its running record number, if it has one.
+    """
 
     name: str
     schema: StructType = field(compare=False, repr=False)
     csv_file: str | None = None
+    numbered_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -42,7 +47,7 @@ _SALES_RECORD = {
 }
 
 # Sales per day, store and product family. Rows with the same id are copies.
-DAILY_SALES = Table("daily_sales", _schema(**_SALES_RECORD), "train.csv")
+DAILY_SALES = Table("daily_sales", _schema(**_SALES_RECORD), "train.csv", numbered_by="id")
 
 # Place and format of each store. Rows with the same store_nbr are copies.
 STORES = Table(
@@ -74,12 +79,18 @@ HOLIDAY_EVENTS = Table(
 )
 
 # New and restated sales records. Rows with the same feed_id are copies.
-SALES_FEED = Table("sales_feed", _schema(feed_id=LongType(), received_at=TimestampNTZType(), **_SALES_RECORD))
+SALES_FEED = Table(
+    "sales_feed", _schema(feed_id=LongType(), received_at=TimestampNTZType(), **_SALES_RECORD), numbered_by="feed_id"
+)
 
 # Unparsed CSV exports of sales, one row per file.
 SALES_FILES = Table("sales_files", _schema(file_id=LongType(), file_name=StringType(), content=StringType()))
 
 # The oil price within the day. Rows with the same quote_id are copies.
-OIL_QUOTES = Table("oil_quotes", _schema(quote_id=LongType(), quoted_at=TimestampNTZType(), dcoilwtico=DoubleType()))
+OIL_QUOTES = Table(
+    "oil_quotes",
+    _schema(quote_id=LongType(), quoted_at=TimestampNTZType(), dcoilwtico=DoubleType()),
+    numbered_by="quote_id",
+)
 
 BATCH_SOURCES = (DAILY_SALES, STORES, STORE_TRANSACTIONS, OIL_PRICES, HOLIDAY_EVENTS)

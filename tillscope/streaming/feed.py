@@ -11,7 +11,7 @@ from tillscope.plans.facts import total_sales
 from tillscope.plans.inputs import clean_lookups
 from tillscope.sources.monthly import MonthlyTable, distinct_days
 from tillscope.sources.parquet import stream_table
-from tillscope.sources.scratch import new_work_folder
+from tillscope.sources.scratch import output_folder
 from tillscope.sources.tables import DAILY_SALES, SALES_FEED
 from tillscope.streaming.job import RecordLog, StreamJob
 
@@ -62,18 +62,18 @@ def stream_consolidate_sales(
 ) -> DataFrame:
     """Turn each delivery into wide rows on arrival, without waiting for the batch job."""
     feed, lookups = stream_table(spark, data_dir, SALES_FEED), clean_lookups(spark, data_dir)
-    return consolidation_job(feed, lookups, out_dir or new_work_folder(spark)).run(interval)
+    return consolidation_job(feed, lookups, output_folder(spark, out_dir)).run(interval)
 
 
 def stream_upsert_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """A live table of the delivered sales records, with every correction applied."""
-    return upsert_job(stream_table(spark, data_dir, SALES_FEED), out_dir or new_work_folder(spark)).run(interval)
+    return upsert_job(stream_table(spark, data_dir, SALES_FEED), output_folder(spark, out_dir)).run(interval)
 
 
 def stream_family_daily_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Live daily totals per family, in which a correction takes back what its earlier version added."""
-    return family_totals_job(stream_table(spark, data_dir, SALES_FEED), out_dir or new_work_folder(spark)).run(interval)
+    return family_totals_job(stream_table(spark, data_dir, SALES_FEED), output_folder(spark, out_dir)).run(interval)

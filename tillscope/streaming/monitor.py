@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.plans.inputs import clean_table
 from tillscope.sources.monthly import distinct_days
 from tillscope.sources.parquet import stream_table
-from tillscope.sources.scratch import new_work_folder
+from tillscope.sources.scratch import output_folder
 from tillscope.sources.tables import SALES_FEED, STORES
 from tillscope.streaming.job import DailyView, RecordLog, StreamJob
 
@@ -63,4 +63,4 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """For each hour, how many deliveries came, and how many were repeated, incomplete, late or from unknown stores."""
     feed, stores = stream_table(spark, data_dir, SALES_FEED), clean_table(spark, data_dir, STORES)
-    return quality_monitor_job(feed, stores, out_dir or new_work_folder(spark)).run(interval)
+    return quality_monitor_job(feed, stores, output_folder(spark, out_dir)).run(interval)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.sources.parquet import stream_table
-from tillscope.sources.scratch import new_work_folder
+from tillscope.sources.scratch import output_folder
 from tillscope.sources.tables import OIL_QUOTES
 from tillscope.streaming.job import DailyView, RecordLog, StreamJob
 
@@ -36,4 +36,4 @@ def stream_daily_oil_price(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each day's closing and mean oil price, live from the quotes."""
-    return daily_price_job(stream_table(spark, data_dir, OIL_QUOTES), out_dir or new_work_folder(spark)).run(interval)
+    return daily_price_job(stream_table(spark, data_dir, OIL_QUOTES), output_folder(spark, out_dir)).run(interval)

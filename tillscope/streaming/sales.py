@@ -16,7 +16,7 @@ from tillscope.plans.sales import RANKING_LENGTH
 from tillscope.plans.tickets import daily_tickets
 from tillscope.sources.monthly import MonthlyTable
 from tillscope.sources.parquet import store, stream_table
-from tillscope.sources.scratch import cached, new_work_folder
+from tillscope.sources.scratch import cached, output_folder
 from tillscope.sources.tables import DAILY_SALES, SALES_FILES, STORE_TRANSACTIONS
 from tillscope.streaming.job import BATCH, DailyView, RecordLog, StreamJob
 
@@ -82,7 +82,7 @@ def top_stores_job(sales: DataFrame, out_dir: str, k: int = RANKING_LENGTH) -> S
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         days = log.add_unseen(batch, batch_id)
         store_days.refresh(days)
-        ranking.replace_months(ranking_of(days), months_of(days))
+        ranking.rewrite(months_of(days), lambda _: ranking_of(days))
 
     return StreamJob(quantities, out_dir, apply_batch, ranking.read)
 
@@ -91,7 +91,7 @@ def stream_ingest_sales_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Load sales exports as they arrive, so that a record is stored once however often it is sent."""
-    return file_ingest_job(stream_table(spark, data_dir, SALES_FILES), out_dir or new_work_folder(spark)).run(interval)
+    return file_ingest_job(stream_table(spark, data_dir, SALES_FILES), output_folder(spark, out_dir)).run(interval)
 
 
 def stream_store_day_ticket(
@@ -99,11 +99,11 @@ def stream_store_day_ticket(
 ) -> DataFrame:
     """The live average ticket of each store-day, from the streams of sales and of receipt counts."""
     sales, transactions = stream_table(spark, data_dir, DAILY_SALES), stream_table(spark, data_dir, STORE_TRANSACTIONS)
-    return store_day_ticket_job(sales, transactions, out_dir or new_work_folder(spark)).run(interval)
+    return store_day_ticket_job(sales, transactions, output_folder(spark, out_dir)).run(interval)
 
 
 def stream_top_stores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """A live leaderboard of the ten strongest stores of each month."""
-    return top_stores_job(stream_table(spark, data_dir, DAILY_SALES), out_dir or new_work_folder(spark)).run(interval)
+    return top_stores_job(stream_table(spark, data_dir, DAILY_SALES), output_folder(spark, out_dir)).run(interval)
