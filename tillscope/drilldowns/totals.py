@@ -20,6 +20,7 @@ from tillscope.plans.inputs import (
     sales_records,
     store_day_facts,
     store_facts,
+    store_receipt_facts,
 )
 from tillscope.plans.oil import monthly_sales_and_oil, oil_correlation
 from tillscope.plans.sales import RANKING_LENGTH, place_means
@@ -96,7 +97,7 @@ def oil_correlation_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts that each store's ticket is divided by: those of its days with sales, each day once."""
-    return store_day_facts(spark, data_dir).groupBy("store_nbr").agg(total("transactions").alias("total_transactions"))
+    return store_receipt_facts(spark, data_dir).select("store_nbr", "total_transactions")
 
 
 def store_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:

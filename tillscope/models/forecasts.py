@@ -10,12 +10,11 @@ from tillscope.functions.calendar import day_number, iso_weekday
 from tillscope.functions.flags import NATIONAL, has_promotion
 from tillscope.models.demand import ORIGIN, DemandModel, DemandSpec
 from tillscope.operators.joins import join_as_of
-from tillscope.plans.consolidation import join_stores
-from tillscope.plans.holidays import with_applicable_events
+from tillscope.plans.holidays import with_store_holidays
 from tillscope.plans.inputs import RECORD_COLUMNS, SERIES_KEYS, clean_table, sales_records
 from tillscope.sources.parquet import read_table
 from tillscope.sources.scratch import materialize, output_folder
-from tillscope.sources.tables import HOLIDAY_EVENTS, OIL_PRICES, STORE_TRANSACTIONS, STORES
+from tillscope.sources.tables import OIL_PRICES, STORE_TRANSACTIONS
 
 HORIZON_DAYS = 28
 LEVEL_HALF_LIFE_DAYS = 28
@@ -75,16 +74,11 @@ def holdout_start(rows: DataFrame) -> Column:
     return F.lit(first_day).cast("date")
 
 
-def _with_store_calendar(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    placed = join_stores(rows, clean_table(spark, data_dir, STORES))
-    return with_applicable_events(placed, clean_table(spark, data_dir, HOLIDAY_EVENTS))
-
-
 def with_model_inputs(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
     """Past or planned sales records with their holidays and the latest oil price, computed once for many passes."""
-    dated = _with_store_calendar(spark, data_dir, records).select(*records.columns, "holiday_scope")
+    dated = with_store_holidays(spark, data_dir, records).select(*records.columns, "holiday_scope")
     oil = read_table(spark, data_dir, OIL_PRICES)
-    return join_as_of(materialize(dated, "model-inputs"), oil, "dcoilwtico", read_on="oil_date")
+    return materialize(join_as_of(dated, oil, "dcoilwtico", read_on="oil_date").drop("oil_date"), "model-inputs")
 
 
 def _forecast_holdout(rows: DataFrame, spec: DemandSpec, path: str) -> DataFrame:
@@ -101,7 +95,7 @@ def forecast_sales(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def forecast_store_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a footfall model trained on all but the last four weeks, and set its forecast beside the real counts."""
-    counts = _with_store_calendar(spark, data_dir, clean_table(spark, data_dir, STORE_TRANSACTIONS))
+    counts = with_store_holidays(spark, data_dir, clean_table(spark, data_dir, STORE_TRANSACTIONS))
     path = f"{output_folder(spark, out_dir)}/transactions_model"
     forecasts = _forecast_holdout(materialize(counts, "model-inputs"), transactions_spec(), path)
     return forecasts.select("store_nbr", "date", "transactions", "forecast")

@@ -24,14 +24,17 @@ def per_day(rows: DataFrame, *measures: Column) -> DataFrame:
 def join_as_of(rows: DataFrame, readings: DataFrame, value: str, read_on: str) -> DataFrame:
     """Give each row the latest non-null ``value`` of ``readings`` up to its date, and that date as ``read_on``.
 
-    The readings are carried forward over the distinct dates alone, so ``rows`` is neither sorted nor shuffled.
+    The readings alone are spread out to a daily calendar, so ``rows`` is read once and neither sorted nor shuffled.
     """
-    reading = F.struct(F.col("date").alias(read_on), value).alias("_reading")
-    known = readings.where(F.col(value).isNotNull()).select("date", reading)
-    calendar = known.unionByName(rows.select("date").distinct(), allowMissingColumns=True)
-    carried = calendar.withColumn("_reading", F.max("_reading").over(Window.orderBy("date")))
-    latest = per_day(carried, F.max("_reading").alias("_reading"))
-    return rows.join(latest, "date", "left").select(*rows.columns, "_reading.*")
+    known = readings.where(F.col(value).isNotNull())
+    valid_until = F.greatest("date", F.date_sub(F.lead("date").over(Window.orderBy("date")), 1))
+    calendar = known.withColumn("_until", valid_until).select(
+        F.struct(F.col("date").alias(read_on), value).alias("_reading"),
+        F.explode(F.sequence("date", "_until")).alias("date"),
+    )
+    latest = per_day(calendar, F.max("_reading").alias("_reading")).withColumnRenamed("date", "_day")
+    within_calendar = F.least("date", known.select(F.max("date")).scalar())
+    return rows.withColumn("_day", within_calendar).join(latest, "_day", "left").select(*rows.columns, "_reading.*")
 
 
 def offset_days(anchors: DataFrame, offsets: Sequence[int]) -> DataFrame:

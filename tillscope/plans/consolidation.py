@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tillscope.operators.joins import join_null_safe
 from tillscope.sources.tables import HOLIDAY_EVENTS, OIL_PRICES, STORE_TRANSACTIONS, STORES
 
 LOOKUP_TABLES = (STORES, STORE_TRANSACTIONS, OIL_PRICES, HOLIDAY_EVENTS)
@@ -50,3 +51,13 @@ def consolidate(sales: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame
     wide = join_transactions(wide, lookups[STORE_TRANSACTIONS.name])
     wide = join_oil(wide, lookups[OIL_PRICES.name])
     return join_holidays(wide, lookups[HOLIDAY_EVENTS.name])
+
+
+def consolidate_by_store_day(sales: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """The same wide rows, for a chain whose stores are too many to broadcast. ``sales`` is read twice.
+
+    All four lookups depend only on the store and the date. They are made for the distinct store-days, which have no
+    hot keys, so the sales themselves are shuffled once instead of twice.
+    """
+    keys = ["store_nbr", "date"]
+    return join_null_safe(sales, consolidate(sales.select(keys).distinct(), lookups), keys)

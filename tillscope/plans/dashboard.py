@@ -9,7 +9,7 @@ from tillscope.functions.calendar import YEAR_MONTH, year_and_month
 from tillscope.functions.flags import has_promotion, is_national_holiday
 from tillscope.plans.consolidation import EVENT_TYPE, join_stores
 from tillscope.plans.facts import HOLIDAY_FLAG, mean_sales, roll_up, total_sales
-from tillscope.plans.inputs import clean_table, sales_facts, wide_sales
+from tillscope.plans.inputs import SERIES_KEYS, clean_table, sales_facts, wide_sales
 from tillscope.plans.oil import SLUMP_YEARS
 from tillscope.sources.monthly import MonthlyTable
 from tillscope.sources.parquet import store
@@ -62,7 +62,8 @@ def flagged_years(wide: MonthlyTable, first: int, last: int) -> DataFrame:
 
 def dashboard_sales_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the totals behind every drill-down of the dashboard by place, time and family."""
-    facts = join_stores(sales_facts(spark, data_dir, "store_nbr", "family"), clean_table(spark, data_dir, STORES))
+    months = roll_up(sales_facts(spark, data_dir, *SERIES_KEYS), *SERIES_KEYS, F.trunc("date", "month").alias("date"))
+    facts = join_stores(months, clean_table(spark, data_dir, STORES))
     return store(sales_cube(facts), f"{output_folder(spark, out_dir)}/sales_cube")
 
 

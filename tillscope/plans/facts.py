@@ -16,16 +16,19 @@ HOLIDAY_FLAG = "is_national_holiday"
 _MEASURES = ("sales", "n_sales", "n_rows")
 
 
-def _weighted(rows: DataFrame, n_rows: Column, holiday: Column) -> DataFrame:
+def _weighted(rows: DataFrame, n_rows: Column) -> DataFrame:
     n_sales = F.when(F.col("sales").isNotNull(), n_rows).otherwise(0)
-    return rows.withColumns(
-        {"sales": F.col("sales") * n_rows, "n_sales": n_sales, "n_rows": n_rows, HOLIDAY_FLAG: holiday}
-    )
+    return rows.withColumns({"sales": F.col("sales") * n_rows, "n_sales": n_sales, "n_rows": n_rows})
+
+
+def one_fact_per_row(rows: DataFrame) -> DataFrame:
+    """Rows with a ``sales`` column as facts that each count once."""
+    return _weighted(rows, F.lit(1).cast("bigint"))
 
 
 def facts_of_wide(wide: DataFrame) -> DataFrame:
-    """One fact per row of the wide table."""
-    return _weighted(wide, F.lit(1).cast("bigint"), is_national_holiday(EVENT_TYPE))
+    """One fact per row of the wide table, with its holiday flag."""
+    return one_fact_per_row(wide).withColumn(HOLIDAY_FLAG, is_national_holiday(EVENT_TYPE))
 
 
 def facts_of_records(records: DataFrame, events: DataFrame) -> DataFrame:
@@ -37,12 +40,22 @@ def facts_of_records(records: DataFrame, events: DataFrame) -> DataFrame:
     weights = events.groupBy("date", is_national_holiday().alias(HOLIDAY_FLAG)).agg(F.count("*").alias("n_rows"))
     lookup = per_day(weights, F.collect_list(F.struct(HOLIDAY_FLAG, "n_rows")).alias("_sides"))
     joined = records.join(lookup, "date", "left").select(*records.columns, F.inline_outer("_sides"))
-    return _weighted(joined, F.coalesce("n_rows", F.lit(1)), F.coalesce(HOLIDAY_FLAG, F.lit(False)))
+    return _weighted(joined.fillna({HOLIDAY_FLAG: False}), F.coalesce("n_rows", F.lit(1)))
+
+
+def _summed_measures() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _MEASURES]
 
 
 def roll_up(facts: DataFrame, *keys: Column | str) -> DataFrame:
     """One fact per combination of ``keys``."""
-    return facts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    return facts.groupBy(*keys).agg(*_summed_measures())
+
+
+def roll_up_with_receipts(facts: DataFrame, *keys: str) -> DataFrame:
+    """The same with ``total_transactions``. A store-day's receipts repeat on all its facts and are counted once."""
+    days = roll_up(facts, *dict.fromkeys([*keys, "store_nbr", "date", "transactions"]))
+    return days.groupBy(*keys).agg(*_summed_measures(), total("transactions").alias("total_transactions"))
 
 
 def total_sales() -> Column:

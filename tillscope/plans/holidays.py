@@ -9,8 +9,9 @@ from tillscope.functions.flags import LOCAL, NATIONAL, REGIONAL, is_observed
 from tillscope.operators.joins import join_day_offsets
 from tillscope.operators.ranking import sort_rows
 from tillscope.plans.consolidation import join_stores
-from tillscope.plans.facts import HOLIDAY_FLAG, compare_means, mean_sales, roll_up
+from tillscope.plans.facts import HOLIDAY_FLAG, compare_means, mean_sales, one_fact_per_row, roll_up
 from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, sales_facts, sales_records
+from tillscope.sources.scratch import materialize
 from tillscope.sources.tables import HOLIDAY_EVENTS, STORES
 
 # The days that are compared around a holiday, as distances from it.
@@ -33,7 +34,7 @@ def holiday_dates(facts: DataFrame) -> DataFrame:
 def means_around_holidays(facts: DataFrame, offsets: Sequence[int] = DAYS_AROUND) -> DataFrame:
     """Mean sales per family on the days before and after a national holiday.
 
-    A day near several holidays counts for each, even if it is one itself.
+    A day near several holidays counts for each, even if it is one itself. ``facts`` is read twice.
     """
     return (
         join_day_offsets(roll_up(facts, "date", "family"), holiday_dates(facts), offsets)
@@ -68,16 +69,16 @@ def with_applicable_events(rows: DataFrame, events: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, n_events.cast("int").alias("n_events"), widest.alias("holiday_scope"))
 
 
-def city_holiday_effects(scoped_records: DataFrame) -> DataFrame:
+def city_holiday_effects(scoped_facts: DataFrame) -> DataFrame:
     """Per known city, the change from normal days to its local and regional holidays. National ones are left out."""
     scope = F.col("holiday_scope")
-    records = scoped_records.where(F.col("city").isNotNull() & ~scope.eqNullSafe(NATIONAL))
-    facts = records.withColumn("n_sales", F.col("sales").isNotNull().cast("bigint"))
+    facts = scoped_facts.where(F.col("city").isNotNull() & ~scope.eqNullSafe(NATIONAL))
     return compare_means(facts, ["city"], scope.isNotNull(), "avg_holiday", "avg_normal")
 
 
-def _scoped_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    placed = join_stores(sales_records(spark, data_dir, *columns), clean_table(spark, data_dir, STORES))
+def with_store_holidays(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """To rows with a store and a date, add that store's columns and the events that it observes then."""
+    placed = join_stores(rows, clean_table(spark, data_dir, STORES))
     return with_applicable_events(placed, clean_table(spark, data_dir, HOLIDAY_EVENTS))
 
 
@@ -88,7 +89,8 @@ def holiday_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run-up to national holidays and the days after them, per family."""
-    return means_around_holidays(sales_facts(spark, data_dir, "family"))
+    days = roll_up(sales_facts(spark, data_dir, "family"), "date", "family", HOLIDAY_FLAG)
+    return means_around_holidays(materialize(days, "family-days"))
 
 
 def holiday_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +100,11 @@ def holiday_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoped_holiday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales record once, marked with the holidays that its own store observes."""
-    return _scoped_records(spark, data_dir, *RECORD_COLUMNS).select(*RECORD_COLUMNS, "n_events", "holiday_scope")
+    records = sales_records(spark, data_dir, *RECORD_COLUMNS)
+    return with_store_holidays(spark, data_dir, records).select(*RECORD_COLUMNS, "n_events", "holiday_scope")
 
 
 def local_holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a city's own local and regional holidays add to its sales."""
-    return city_holiday_effects(_scoped_records(spark, data_dir, "date", "store_nbr", "sales"))
+    facts = one_fact_per_row(sales_records(spark, data_dir, "date", "store_nbr", "sales"))
+    return city_holiday_effects(with_store_holidays(spark, data_dir, roll_up(facts, "store_nbr", "date")))

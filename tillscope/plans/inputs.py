@@ -9,7 +9,7 @@ from tillscope.operators.distinct import distinct_rows
 from tillscope.operators.groups import Groups, split_by_size
 from tillscope.plans.cleaning import clean
 from tillscope.plans.consolidation import LOOKUP_TABLES, consolidate, join_oil, join_stores, join_transactions
-from tillscope.plans.facts import facts_of_records, roll_up
+from tillscope.plans.facts import facts_of_records, roll_up, roll_up_with_receipts
 from tillscope.sources.parquet import read_table
 from tillscope.sources.tables import DAILY_SALES, HOLIDAY_EVENTS, OIL_PRICES, STORE_TRANSACTIONS, STORES, Table
 
@@ -59,10 +59,18 @@ def store_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_stores(facts, clean_table(spark, data_dir, STORES))
 
 
+def _per_store_and_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roll_up(sales_facts(spark, data_dir, "store_nbr"), "store_nbr", "date")
+
+
 def store_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact per store and date, with its receipts. Adding up first makes the join one-to-one."""
-    days = roll_up(sales_facts(spark, data_dir, "store_nbr"), "store_nbr", "date")
-    return join_transactions(days, clean_table(spark, data_dir, STORE_TRANSACTIONS))
+    return join_transactions(_per_store_and_date(spark, data_dir), clean_table(spark, data_dir, STORE_TRANSACTIONS))
+
+
+def store_receipt_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact per store, with the receipts of its days with sales."""
+    return roll_up_with_receipts(store_day_facts(spark, data_dir), "store_nbr")
 
 
 def chain_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +80,7 @@ def chain_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact per city name and date, with the day's oil price."""
-    placed = join_stores(sales_facts(spark, data_dir, "store_nbr"), clean_table(spark, data_dir, STORES))
+    placed = join_stores(_per_store_and_date(spark, data_dir), clean_table(spark, data_dir, STORES))
     return join_oil(roll_up(placed, "city", "date"), clean_table(spark, data_dir, OIL_PRICES))
 
 

@@ -1,7 +1,7 @@
 """The 19 standing results of the batch job.
 
-They need only two passes over the wide table. Each pass adds it up to a much smaller summary, and every result is
-computed from one of the two.
+They need only three passes over a few columns of the wide table. Each pass adds it up to a far smaller summary, and
+every result is computed from one of those.
 """
 
 from collections.abc import Callable
@@ -11,14 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillscope.plans import holidays, oil, promotions, sales, tickets
-from tillscope.plans.facts import HOLIDAY_FLAG, facts_of_wide, roll_up
+from tillscope.plans.facts import HOLIDAY_FLAG, facts_of_wide, roll_up, roll_up_with_receipts
 
-FAMILY_DAYS, STORE_DAYS = "family_days", "store_days"
-
-_SUMMARY_KEYS = {
-    FAMILY_DAYS: ("date", "dcoilwtico", "family", "onpromotion", HOLIDAY_FLAG),
-    STORE_DAYS: ("date", "dcoilwtico", "store_nbr", "city", "state", "transactions"),
-}
+FAMILY_DAYS, CITY_DAYS, STORE_TOTALS = "family_days", "city_days", "store_totals"
 
 
 @dataclass(frozen=True)
@@ -32,28 +27,32 @@ class Analysis:
 
 ANALYSES = {
     "sales_by_family": Analysis(FAMILY_DAYS, sales.family_totals),
-    "top_stores": Analysis(STORE_DAYS, sales.best_selling_stores),
-    "bottom_stores": Analysis(STORE_DAYS, sales.worst_selling_stores),
-    "avg_sales_by_city": Analysis(STORE_DAYS, partial(sales.place_means, place="city")),
-    "avg_sales_by_state": Analysis(STORE_DAYS, partial(sales.place_means, place="state")),
-    "sales_by_year": Analysis(FAMILY_DAYS, sales.yearly_totals),
-    "sales_by_month": Analysis(FAMILY_DAYS, sales.monthly_totals),
+    "top_stores": Analysis(STORE_TOTALS, sales.best_selling_stores),
+    "bottom_stores": Analysis(STORE_TOTALS, sales.worst_selling_stores),
+    "avg_sales_by_city": Analysis(STORE_TOTALS, partial(sales.place_means, place="city")),
+    "avg_sales_by_state": Analysis(STORE_TOTALS, partial(sales.place_means, place="state")),
+    "sales_by_year": Analysis(CITY_DAYS, sales.yearly_totals),
+    "sales_by_month": Analysis(CITY_DAYS, sales.monthly_totals),
     "holiday_vs_normal": Analysis(FAMILY_DAYS, holidays.holiday_and_normal_means),
     "holiday_window": Analysis(FAMILY_DAYS, holidays.means_around_holidays),
     "holiday_sensitivity": Analysis(FAMILY_DAYS, holidays.family_holiday_effects),
     "promotion_matrix": Analysis(FAMILY_DAYS, promotions.promotion_level_matrix),
     "promotion_uplift": Analysis(FAMILY_DAYS, promotions.family_promotion_effects),
-    "oil_sales_correlation": Analysis(FAMILY_DAYS, oil.oil_correlation, scalar=True),
-    "oil_sales_monthly": Analysis(FAMILY_DAYS, oil.chain_sales_and_oil),
-    "oil_lag_correlation": Analysis(FAMILY_DAYS, oil.chain_lag_correlations),
-    "oil_correlation_by_city": Analysis(STORE_DAYS, oil.city_oil_correlations),
-    "store_ticket": Analysis(STORE_DAYS, tickets.store_tickets),
-    "top_ticket_stores": Analysis(STORE_DAYS, tickets.highest_tickets),
-    "bottom_ticket_stores": Analysis(STORE_DAYS, tickets.lowest_tickets),
+    "oil_sales_correlation": Analysis(CITY_DAYS, oil.oil_correlation, scalar=True),
+    "oil_sales_monthly": Analysis(CITY_DAYS, oil.chain_sales_and_oil),
+    "oil_lag_correlation": Analysis(CITY_DAYS, oil.chain_lag_correlations),
+    "oil_correlation_by_city": Analysis(CITY_DAYS, oil.city_oil_correlations),
+    "store_ticket": Analysis(STORE_TOTALS, tickets.store_tickets),
+    "top_ticket_stores": Analysis(STORE_TOTALS, tickets.highest_tickets),
+    "bottom_ticket_stores": Analysis(STORE_TOTALS, tickets.lowest_tickets),
 }
 
 
 def summaries(wide: DataFrame) -> dict[str, DataFrame]:
-    """The two summaries of the wide table, by name. Store them before running several analyses on them."""
+    """The three summaries of the wide table, by name. Store them before running several analyses on them."""
     facts = facts_of_wide(wide)
-    return {name: roll_up(facts, *keys) for name, keys in _SUMMARY_KEYS.items()}
+    return {
+        FAMILY_DAYS: roll_up(facts, "date", "family", "onpromotion", HOLIDAY_FLAG),
+        CITY_DAYS: roll_up(facts, "date", "city", "dcoilwtico"),
+        STORE_TOTALS: roll_up_with_receipts(facts, "store_nbr", "city", "state"),
+    }

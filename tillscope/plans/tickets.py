@@ -1,40 +1,40 @@
 """Sales against till receipts: the average ticket of stores, store formats and single days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.arithmetic import total
 from tillscope.functions.statistics import line_slope, line_value, pearson
 from tillscope.operators.ranking import top_k
 from tillscope.plans.consolidation import join_stores, join_transactions
-from tillscope.plans.facts import roll_up, total_sales
-from tillscope.plans.inputs import clean_table, store_day_facts, store_days
+from tillscope.plans.inputs import clean_table, store_receipt_facts, store_days
 from tillscope.plans.sales import RANKING_LENGTH
 from tillscope.sources.tables import STORE_TRANSACTIONS, STORES
 
 
+def _sales_or_zero() -> Column:
+    return F.coalesce("sales", F.lit(0.0)).alias("total_sales")
+
+
 def _with_ticket(totals: DataFrame, transactions: str = "total_transactions") -> DataFrame:
     return totals.withColumn("avg_ticket", F.try_divide("total_sales", transactions))
 
 
-def store_tickets(facts: DataFrame) -> DataFrame:
-    """Per store: sales, receipts and sales per receipt.
+def store_tickets(stores: DataFrame) -> DataFrame:
+    """Sales, receipts and sales per receipt, from one fact per store with its ``total_transactions``.
 
-    A store-day's receipts repeat on all its wide rows and are counted once. Sales count on every wide row, also on
-    days without a receipt count.
+    Sales count on every wide row, also on days without a receipt count.
     """
-    days = roll_up(facts, "store_nbr", "date", "transactions")
-    return _with_ticket(days.groupBy("store_nbr").agg(total_sales(), total("transactions").alias("total_transactions")))
+    return _with_ticket(stores.select("store_nbr", _sales_or_zero(), "total_transactions"))
 
 
-def highest_tickets(facts: DataFrame, k: int = RANKING_LENGTH) -> DataFrame:
+def highest_tickets(stores: DataFrame, k: int = RANKING_LENGTH) -> DataFrame:
     """The ``k`` stores with the highest average ticket, highest first."""
-    return top_k(store_tickets(facts), "avg_ticket", "store_nbr", k)
+    return top_k(store_tickets(stores), "avg_ticket", "store_nbr", k)
 
 
-def lowest_tickets(facts: DataFrame, k: int = RANKING_LENGTH) -> DataFrame:
+def lowest_tickets(stores: DataFrame, k: int = RANKING_LENGTH) -> DataFrame:
     """The ``k`` stores with the lowest average ticket, lowest first."""
-    return top_k(store_tickets(facts), "avg_ticket", "store_nbr", k, descending=False)
+    return top_k(store_tickets(stores), "avg_ticket", "store_nbr", k, descending=False)
 
 
 def format_tickets(tickets: DataFrame, stores: DataFrame) -> DataFrame:
@@ -64,23 +64,22 @@ def sales_on_transactions_line(tickets: DataFrame) -> DataFrame:
 
 def daily_tickets(days: DataFrame) -> DataFrame:
     """The ticket of each store-day, from rows with its ``n_records``, summed ``sales`` and ``transactions``."""
-    sales = F.coalesce("sales", F.lit(0.0)).alias("total_sales")
-    return _with_ticket(days.select("store_nbr", "date", "n_records", sales, "transactions"), "transactions")
+    return _with_ticket(days.select("store_nbr", "date", "n_records", _sales_or_zero(), "transactions"), "transactions")
 
 
 def store_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's sales, receipts and average ticket."""
-    return store_tickets(store_day_facts(spark, data_dir))
+    return store_tickets(store_receipt_facts(spark, data_dir))
 
 
 def top_ticket_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stores whose customers buy the most per visit."""
-    return highest_tickets(store_day_facts(spark, data_dir))
+    return highest_tickets(store_receipt_facts(spark, data_dir))
 
 
 def bottom_ticket_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stores whose customers buy the least per visit."""
-    return lowest_tickets(store_day_facts(spark, data_dir))
+    return lowest_tickets(store_receipt_facts(spark, data_dir))
 
 
 def ticket_by_store_format(spark: SparkSession, data_dir: str) -> DataFrame:
