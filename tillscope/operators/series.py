@@ -11,12 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillscope.operators.groups import Groups
+from tillscope.operators.groups import Groups, Transform
 from tillscope.operators.joins import join_null_safe
 from tillscope.sources.scratch import materialize
 
 POSITION = "position"
-_CHUNK = "_chunk"
+_CHUNK, _CHUNK_ROWS = "_chunk", "_chunk_rows"
+
+
+def _chunk_at(position: Column) -> Column:
+    return F.floor((position - 1) / F.col(_CHUNK_ROWS))
 
 
 def _all_rows(window: WindowSpec) -> WindowSpec:
@@ -36,18 +40,27 @@ def _next_known(name: str, window: WindowSpec) -> Column:
     return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
 
 
-def _number_long_series(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add positions through a distributed sort: a row's place in its range, plus the rows of earlier ranges."""
+def _in_chunks(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], max_rows: int) -> DataFrame:
+    """Number long series by a distributed sort, and cut them into chunks of consecutive positions.
+
+    A row's position is its place in its range of the sort, plus the series' rows in earlier ranges. A chunk's length
+    is the square root of the series', up to ``max_rows``, which keeps both the chunks and their summary short.
+    """
     placed = rows.orderBy(*by, *order).withColumns(
         {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
     # The range boundaries are sampled, so they have to be fixed before two branches of a plan rely on them.
     placed = materialize(placed, "long-series")
-    ranges = placed.groupBy(*by, "_range").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-    rows_before = F.sum("_rows").over(_rows_so_far(Window.partitionBy(*by).orderBy("_range"))) - F.col("_rows")
-    shifts = materialize(ranges.select(*by, "_range", (rows_before - F.col("_first")).alias("_shift")), "ranges")
-    numbered = join_null_safe(placed, shifts, [*by, "_range"])
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift") + 1).alias(POSITION))
+    n_rows, series = F.count("*"), Window.partitionBy(*by).orderBy("_range")
+    ranges = placed.groupBy(*by, "_range").agg(
+        (F.sum(n_rows).over(_rows_so_far(series)) - F.max("_place")).alias("_shift"),
+        F.least(F.ceil(F.sqrt(F.sum(n_rows).over(_all_rows(series)))), F.lit(max_rows)).alias(_CHUNK_ROWS),
+    )
+    return (
+        join_null_safe(placed, materialize(ranges, "ranges"), [*by, "_range"])
+        .select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(POSITION), _CHUNK_ROWS)
+        .withColumn(_CHUNK, _chunk_at(F.col(POSITION)))
+    )
 
 
 @dataclass(frozen=True)
@@ -61,16 +74,15 @@ class Series:
     def ordered(cls, groups: Groups, *order: Column | str) -> "Series":
         """Put each group in order. Rows that tie in ``order`` should be identical, as they take any order."""
         window = Window.partitionBy(*groups.by).orderBy(*order)
-        chunk = F.floor((F.col(POSITION) - 1) / groups.max_rows)
         numbered = groups.map(
             lambda rows: rows.withColumn(POSITION, F.row_number().over(window).cast("bigint")),
-            lambda rows: _number_long_series(rows, groups.by, order).withColumn(_CHUNK, chunk),
+            lambda rows: _in_chunks(rows, groups.by, order, groups.max_rows),
         )
         return cls(numbered, order)
 
     def rows(self) -> DataFrame:
         """The rows with their positions."""
-        return self.groups.map(lambda rows: rows.drop(_CHUNK)).union()
+        return self._apply(lambda rows: rows, lambda rows: rows)
 
     def fill(self, value: str) -> DataFrame:
         """Add ``filled_forward`` and ``filled_backward``: the nearest known value at or before, and at or after."""
@@ -95,20 +107,20 @@ class Series:
 
     def shift(self, value: str, lags: Mapping[str, int]) -> DataFrame:
         """Add one column per entry of ``lags``, with the ``value`` that many rows earlier; null if there is none."""
-        reach, chunk_rows = max(lags.values()), self.groups.max_rows
-        if min(lags.values()) < 0 or reach > chunk_rows:
-            raise ValueError(f"Lags must lie between 0 and {chunk_rows}")
+        reach = max(lags.values())
+        if min(lags.values()) < 0 or reach > self.groups.max_rows:
+            raise ValueError(f"Lags must lie between 0 and {self.groups.max_rows}")
 
         def lagged(rows: DataFrame, window: WindowSpec) -> DataFrame:
             return rows.withColumns({name: F.lag(value, lag).over(window) for name, lag in lags.items()})
 
         def across_chunks(rows: DataFrame) -> DataFrame:
-            # The last rows of a chunk are lent to the next one, where they only serve as history.
-            readers = F.sequence("_home", F.floor((F.col(POSITION) - 1 + reach) / chunk_rows))
+            # The last rows of a chunk are lent to the chunks after it, where they only serve as history.
+            readers = F.sequence("_home", _chunk_at(F.col(POSITION) + reach))
             lent = rows.withColumnRenamed(_CHUNK, "_home").withColumn(_CHUNK, F.explode(readers))
-            return lagged(lent, self._within_chunk).where(F.col(_CHUNK) == F.col("_home")).drop(_CHUNK, "_home")
+            return lagged(lent, self._within_chunk).where(F.col(_CHUNK) == F.col("_home")).drop("_home")
 
-        return self.groups.map(lambda rows: lagged(rows, self._within_series), across_chunks).union()
+        return self._apply(lambda rows: lagged(rows, self._within_series), across_chunks)
 
     def accumulate(self, count: str) -> DataFrame:
         """Add the sums of the non-null column ``count``: ``running_total`` up to the row, and ``series_total``."""
@@ -126,9 +138,9 @@ class Series:
             )
             summed = rows.withColumn("running_total", F.sum(count).over(_rows_so_far(self._within_chunk)))
             joined = join_null_safe(summed, carries, self._chunk_keys)
-            return joined.withColumn("running_total", F.col("running_total") + F.col("_carry")).drop(_CHUNK, "_carry")
+            return joined.withColumn("running_total", F.col("running_total") + F.col("_carry")).drop("_carry")
 
-        return self.groups.map(within_series, across_chunks).union()
+        return self._apply(within_series, across_chunks)
 
     def _with_nearest_known(self, known: Column) -> DataFrame:
         """Add ``_before`` and ``_after``: the nearest non-null ``known`` in each direction, the row's own first."""
@@ -153,10 +165,13 @@ class Series:
             return (
                 join_null_safe(nearest(rows, self._within_chunk), carries, self._chunk_keys)
                 .withColumns({"_before": F.coalesce("_before", "_earlier"), "_after": F.coalesce("_after", "_later")})
-                .drop(_CHUNK, "_earlier", "_later")
+                .drop("_earlier", "_later")
             )
 
-        return self.groups.map(lambda rows: nearest(rows, self._within_series), across_chunks).union()
+        return self._apply(lambda rows: nearest(rows, self._within_series), across_chunks)
+
+    def _apply(self, on_short: Transform, on_long: Transform) -> DataFrame:
+        return self.groups.map(on_short, lambda rows: on_long(rows).drop(_CHUNK, _CHUNK_ROWS)).union()
 
     @property
     def _chunk_keys(self) -> list[str]:
