@@ -22,7 +22,8 @@ def test_good_lines_are_loaded_and_all_others_quarantined_with_a_reason(spark, a
     ingest_sales_files(spark, awkward_dir, str(tmp_path))
     assert_rows(ingest_sales_files(spark, awkward_dir, str(tmp_path)), expected)
 
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).orderBy("file_id", "line_no").collect()
+    rejected = spark.read.parquet(str(tmp_path / "sales_lines/outcome=quarantined"))
+    quarantine = rejected.select("file_id", "line_no", "reason", "line").orderBy("file_id", "line_no").collect()
     assert [row.reason for row in quarantine if row.file_id == 1] == [
         *["invalid_id"] * 2,
         *["invalid_date"] * 3,

@@ -1,6 +1,6 @@
 """From one row per file to one row per line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.csv_text import split_lines
@@ -9,24 +9,31 @@ from tillscope.functions.csv_text import split_lines
 BLOCK_LINES = 2000
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is costly to compute.
+
+    Spark copies a plain column's expression into each filter that uses it, but not that of an exploded array.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def file_lines(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per line: ``file_id``, the file's first line as ``header``, ``line_no`` from 1 and ``line``.
+    """One row per line: ``file_id``, the file's ``header`` line and ``n_lines``, ``line_no`` from 1 and ``line``.
 
     Empty lines are counted and returned. A file without content has one empty line.
     """
     lines = F.col("_lines")
-    # Exploding a one-element array makes Spark split the text once, and not again for each use of the lines.
-    whole = files.select("file_id", F.explode(F.array(split_lines(F.coalesce("content", F.lit(""))))).alias("_lines"))
     starts = F.sequence(F.lit(1), F.size(lines), F.lit(block_lines))
-    blocks = whole.select(
+    whole_files = computed_once(files, "_lines", split_lines(F.coalesce("content", F.lit("")))).select(
         "file_id",
         lines[0].alias("header"),
         F.size(lines).alias("n_lines"),
-        F.posexplode(F.transform(starts, lambda start: F.slice(lines, start, block_lines))).alias("_block", "_part"),
+        F.transform(starts, lambda start: F.slice(lines, start, block_lines)).alias("_blocks"),
     )
+    about_file = ["file_id", "header", "n_lines"]
     return (
-        blocks.repartition("file_id", "_block")
-        .select("*", F.posexplode("_part").alias("_offset", "line"))
-        .withColumn("line_no", F.col("_block") * block_lines + F.col("_offset") + 1)
-        .select("file_id", "header", "n_lines", "line_no", "line")
+        whole_files.select(*about_file, F.posexplode_outer("_blocks").alias("_block", "_part"))
+        .repartition("file_id", "_block")
+        .select(*about_file, "_block", F.posexplode("_part").alias("_offset", "line"))
+        .select(*about_file, (F.col("_block") * block_lines + F.col("_offset") + 1).alias("line_no"), "line")
     )

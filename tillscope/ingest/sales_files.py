@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.concurrency import map_concurrently
 from tillscope.functions.csv_text import field_value, parse_date, parse_decimal, parse_integer, split_fields
-from tillscope.ingest.lines import file_lines
+from tillscope.ingest.lines import computed_once, file_lines
 from tillscope.sources.parquet import read_table, store
-from tillscope.sources.scratch import cached, output_folder
+from tillscope.sources.scratch import output_folder
 from tillscope.sources.tables import DAILY_SALES, SALES_FILES
 
 SALES_HEADER = ",".join(DAILY_SALES.columns)
@@ -26,11 +25,6 @@ _REQUIRED = ("id", "date", "store_nbr")
 EMPTY, BAD_HEADER = "empty", "bad_header"
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # Unlike a projection, a generator is not copied into later filters, where the parsing would be repeated.
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
 def _first_problem() -> Column:
     text, record = F.col("_text"), F.col("_record")
     return F.coalesce(
@@ -49,19 +43,23 @@ def parse_sales_files(files: DataFrame) -> DataFrame:
     ``reason`` says why a line is rejected. It is null for a good record and for a correct header.
     """
     lines = file_lines(files).where((F.col("line_no") == 1) | (F.col("line") != ""))
-    lines = _computed_once(lines, "_fields", split_fields(F.col("line")))
+    lines = computed_once(lines, "_fields", split_fields(F.col("line")))
     texts = [field_value(F.get("_fields", index)).alias(name) for index, name in enumerate(_PARSERS)]
-    lines = _computed_once(lines, "_text", F.struct(*texts))
+    lines = computed_once(lines, "_text", F.struct(*texts))
     values = [parse(F.col("_text")[name]).alias(name) for name, parse in _PARSERS.items()]
-    lines = _computed_once(lines, "_record", F.struct(*values))
+    lines = computed_once(lines, "_record", F.struct(*values))
     correct_header = (F.col("line_no") == 1) & (F.col("header") == SALES_HEADER)
     reason = F.when(~correct_header, _first_problem()).alias("reason")
     return lines.select("file_id", "line_no", "line", reason, "_record.*")
 
 
+def _is_record() -> Column:
+    return F.col("reason").isNull() & (F.col("line_no") > 1)
+
+
 def good_records(parsed: DataFrame) -> DataFrame:
     """The typed records among parsed lines, with the file and line they came from."""
-    return parsed.where(F.col("reason").isNull() & (F.col("line_no") > 1)).drop("line", "reason")
+    return parsed.where(_is_record()).drop("line", "reason")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -79,7 +77,7 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
         .when(F.bool_or(reason == BAD_HEADER), BAD_HEADER)
         .otherwise(line_status)
         .alias("status"),
-        F.count_if(reason.isNull() & (F.col("line_no") > 1)).alias("n_good"),
+        F.count_if(_is_record()).alias("n_good"),
         F.count_if(bad_line).alias("n_bad"),
         F.min(F.when(bad_line, F.col("line_no"))).alias("first_bad_line"),
     )
@@ -91,11 +89,15 @@ def validate_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_sales_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the exports into the typed table ``sales`` and put what cannot be loaded into ``quarantine``.
+    """Load the exports into a typed table and put what cannot be loaded into quarantine.
 
-    Lines and files that were sent twice stay, each with its own file and line number.
+    Lines and files that were sent twice stay, each with its own file and line number. One pass writes both outputs,
+    as the folders ``outcome=loaded`` and ``outcome=quarantined`` of ``sales_lines``, so they always belong together.
     """
-    out_dir = output_folder(spark, out_dir)
-    with cached(parse_sales_files(read_table(spark, data_dir, SALES_FILES))) as parsed:
-        outputs = {"sales": good_records(parsed), "quarantine": rejected_lines(parsed)}
-        return map_concurrently(spark, lambda name: store(outputs[name], f"{out_dir}/{name}"), outputs)["sales"]
+    parsed = parse_sales_files(read_table(spark, data_dir, SALES_FILES))
+    rejected = F.col("reason").isNotNull()
+    lines = parsed.where(rejected | _is_record()).withColumns(
+        {"line": F.when(rejected, F.col("line")), "outcome": F.when(rejected, "quarantined").otherwise("loaded")}
+    )
+    stored = store(lines, f"{output_folder(spark, out_dir)}/sales_lines", partition_by=["outcome"])
+    return good_records(stored.where(F.col("outcome") == "loaded").drop("outcome"))

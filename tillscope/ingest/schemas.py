@@ -11,7 +11,7 @@ from tillscope.functions.csv_text import (
     parse_scientific,
     split_fields,
 )
-from tillscope.ingest.lines import file_lines
+from tillscope.ingest.lines import computed_once, file_lines
 from tillscope.sources.parquet import read_table
 from tillscope.sources.tables import SALES_FILES
 
@@ -24,24 +24,22 @@ def inferred_schemas(files: DataFrame) -> DataFrame:
 
     Every line with as many fields as the header is examined, not just a sample.
     """
-    fields = split_fields(F.col("line"))
-    lines = file_lines(files).where((F.col("header") != "") & (F.size(fields) == F.size(split_fields(F.col("header")))))
-    cells = lines.select("file_id", (F.col("line_no") == 1).alias("_is_header"), F.posexplode(fields))
-    text, is_header = field_value(F.col("col")), F.col("_is_header")
-    cells = cells.select(
+    lines = file_lines(files).where(F.col("header") != "")
+    lines = computed_once(lines, "_names", split_fields(F.col("header")))
+    lines = computed_once(lines, "_fields", split_fields(F.col("line"))).where(F.size("_fields") == F.size("_names"))
+    cells = lines.select("*", F.posexplode("_fields").alias("_index", "_field")).select(
         "file_id",
-        (F.col("pos") + 1).alias("position"),
-        F.when(is_header, text).alias("_name"),
-        F.when(~is_header, text).alias("_value"),
+        (F.col("_index") + 1).alias("position"),
+        field_value(F.get("_names", F.col("_index"))).alias("column_name"),
+        F.when(F.col("line_no") > 1, field_value(F.col("_field"))).alias("_value"),
     )
     value = F.col("_value")
     fitting = [
         F.when(F.bool_and(F.when(value.isNotNull(), parse(value).isNotNull())), name)
         for name, parse in _TYPE_PARSERS.items()
     ]
-    return cells.groupBy("file_id", "position").agg(
-        F.max("_name").alias("column_name"), F.coalesce(*fitting, F.lit("string")).alias("data_type")
-    )
+    data_type = F.coalesce(*fitting, F.lit("string")).alias("data_type")
+    return cells.groupBy("file_id", "position", "column_name").agg(data_type)
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

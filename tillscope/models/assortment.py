@@ -17,6 +17,7 @@ def store_profiles(records: DataFrame) -> DataFrame:
     """Each store's ``profile``: the share of every named family in its positive sales, in order of family name."""
     sold = records.where((F.col("sales") > 0) & F.col("family").isNotNull())
     totals = materialize(sold.groupBy(*SERIES_KEYS).agg(F.sum("sales").alias("sales")), "series-totals")
+    # This window, and each store's list below, hold one entry per family of the catalogue.
     catalogue = Window.orderBy("family")
     whole_catalogue = catalogue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     slots = (

@@ -1,7 +1,6 @@
 """Four-week forecasts of sales and of till receipts, made for the last four weeks on record from the time before."""
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +61,13 @@ def sales_spec() -> DemandSpec:
         "oil_price": F.coalesce(F.col("dcoilwtico") / _OIL_PRICE_UNIT, F.lit(0.0)),
         "oil_unknown": _indicator(F.isnull("dcoilwtico")),
     }
-    inputs = ("holiday_scope", "onpromotion", "dcoilwtico")
-    return replace(
-        transactions_spec(), target="sales", series=SERIES_KEYS, pool=("family",), inputs=inputs, features=features
+    return DemandSpec(
+        target="sales",
+        series=SERIES_KEYS,
+        pool=("family",),
+        inputs=("holiday_scope", "onpromotion", "dcoilwtico"),
+        features=features,
+        half_lives={"forecast": LEVEL_HALF_LIFE_DAYS},
     )
 
 

@@ -1,5 +1,7 @@
 """Parquet tables: the source tables of a data folder, and the tables that jobs store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.tables import BATCH_SOURCES, Table
@@ -27,7 +29,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to ``path``, replacing old output, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
