@@ -14,6 +14,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             # Tiny inputs would otherwise end up in one partition, which hides mistakes at partition borders.

@@ -7,7 +7,7 @@ from tillscope.functions.calendar import in_years, iso_weekday, year_and_month
 from tillscope.functions.flags import has_promotion, is_national_holiday
 from tillscope.operators.joins import join_day_offsets, offset_days
 from tillscope.plans.consolidation import EVENT_TYPE, join_holidays, join_oil, join_stores, join_transactions
-from tillscope.plans.facts import HOLIDAY_FLAG, facts_of_records
+from tillscope.plans.facts import HOLIDAY_FLAG, one_fact_per_row, roll_up, weighted_by_events
 from tillscope.plans.holidays import DAYS_AROUND, holiday_dates
 from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, sales_records, wide_sales
 from tillscope.plans.oil import SLUMP_YEARS
@@ -91,7 +91,7 @@ def national_holiday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def national_holiday_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national holidays on which any store traded."""
     sales, events = read_table(spark, data_dir, DAILY_SALES), read_table(spark, data_dir, HOLIDAY_EVENTS)
-    return holiday_dates(facts_of_records(sales, events))
+    return holiday_dates(weighted_by_events(roll_up(one_fact_per_row(sales), "date"), events))
 
 
 def days_near_holidays(spark: SparkSession, data_dir: str) -> DataFrame:

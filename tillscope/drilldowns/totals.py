@@ -16,6 +16,7 @@ from tillscope.plans.inputs import (
     chain_days,
     city_days,
     clean_table,
+    daily_facts,
     sales_facts,
     sales_records,
     store_day_facts,
@@ -61,14 +62,14 @@ def worst_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's monthly sales and their change from the calendar month before."""
-    months = sales_facts(spark, data_dir, "family").groupBy("family", *year_and_month()).agg(total_sales())
+    months = daily_facts(spark, data_dir, "family").groupBy("family", *year_and_month()).agg(total_sales())
     previous = F.max("total_sales").over(Window.partitionBy("family").orderBy(month_number()).rangeBetween(-1, -1))
     return months.withColumn("pct_change", percent_change(F.col("total_sales"), previous))
 
 
 def family_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales with a row per family and a column for each year in the data."""
-    cells = sales_facts(spark, data_dir, "family").groupBy("family", F.year("date").alias("year")).agg(total_sales())
+    cells = daily_facts(spark, data_dir, "family").groupBy("family", F.year("date").alias("year")).agg(total_sales())
     return to_matrix(materialize(cells, "cells"), "family", "year", "total_sales")
 
 
@@ -91,7 +92,7 @@ def daily_oil_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oil_correlation_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each family's monthly sales follow the oil price."""
-    days = roll_up(sales_facts(spark, data_dir, "family"), "family", "date")
+    days = roll_up(daily_facts(spark, data_dir, "family"), "family", "date")
     return oil_correlation(join_oil(days, clean_table(spark, data_dir, OIL_PRICES)), ["family"])
 
 

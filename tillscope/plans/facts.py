@@ -16,14 +16,9 @@ HOLIDAY_FLAG = "is_national_holiday"
 _MEASURES = ("sales", "n_sales", "n_rows")
 
 
-def _weighted(rows: DataFrame, n_rows: Column) -> DataFrame:
-    n_sales = F.when(F.col("sales").isNotNull(), n_rows).otherwise(0)
-    return rows.withColumns({"sales": F.col("sales") * n_rows, "n_sales": n_sales, "n_rows": n_rows})
-
-
 def one_fact_per_row(rows: DataFrame) -> DataFrame:
     """Rows with a ``sales`` column as facts that each count once."""
-    return _weighted(rows, F.lit(1).cast("bigint"))
+    return rows.withColumns({"n_sales": F.isnotnull("sales").cast("bigint"), "n_rows": F.lit(1).cast("bigint")})
 
 
 def facts_of_wide(wide: DataFrame) -> DataFrame:
@@ -31,16 +26,21 @@ def facts_of_wide(wide: DataFrame) -> DataFrame:
     return one_fact_per_row(wide).withColumn(HOLIDAY_FLAG, is_national_holiday(EVENT_TYPE))
 
 
-def facts_of_records(records: DataFrame, events: DataFrame) -> DataFrame:
-    """The same facts straight from clean records and events, with weights in place of multiplied rows.
+def weighted_by_events(facts: DataFrame, events: DataFrame) -> DataFrame:
+    """Turn dated facts about records into facts about wide rows, with weights in place of multiplied rows.
 
-    The holiday flag belongs to the wide row and not to the date, so a sale on a day with a national and a local
-    event yields one holiday fact and one normal fact.
+    The holiday flag belongs to the wide row and not to the date, so a day with a national and a local event yields
+    one holiday fact and one normal fact.
     """
-    weights = events.groupBy("date", is_national_holiday().alias(HOLIDAY_FLAG)).agg(F.count("*").alias("n_rows"))
-    lookup = per_day(weights, F.collect_list(F.struct(HOLIDAY_FLAG, "n_rows")).alias("_sides"))
-    joined = records.join(lookup, "date", "left").select(*records.columns, F.inline_outer("_sides"))
-    return _weighted(joined.fillna({HOLIDAY_FLAG: False}), F.coalesce("n_rows", F.lit(1)))
+    weights = events.groupBy("date", is_national_holiday().alias(HOLIDAY_FLAG)).agg(F.count("*").alias("_weight"))
+    lookup = per_day(weights, F.collect_list(F.struct(HOLIDAY_FLAG, "_weight")).alias("_sides"))
+    return (
+        facts.join(lookup, "date", "left")
+        .select(*facts.columns, F.inline_outer("_sides"))
+        .fillna({HOLIDAY_FLAG: False, "_weight": 1})
+        .withColumns({name: F.col(name) * F.col("_weight") for name in _MEASURES})
+        .drop("_weight")
+    )
 
 
 def _summed_measures() -> list[Column]:

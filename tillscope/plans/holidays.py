@@ -10,7 +10,7 @@ from tillscope.operators.joins import join_day_offsets
 from tillscope.operators.ranking import sort_rows
 from tillscope.plans.consolidation import join_stores
 from tillscope.plans.facts import HOLIDAY_FLAG, compare_means, mean_sales, one_fact_per_row, roll_up
-from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, sales_facts, sales_records
+from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, daily_facts, sales_records
 from tillscope.sources.scratch import materialize
 from tillscope.sources.tables import HOLIDAY_EVENTS, STORES
 
@@ -84,18 +84,17 @@ def with_store_holidays(spark: SparkSession, data_dir: str, rows: DataFrame) ->
 
 def holiday_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the chain sells more on national holidays than on other days."""
-    return holiday_and_normal_means(sales_facts(spark, data_dir))
+    return holiday_and_normal_means(daily_facts(spark, data_dir))
 
 
 def holiday_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run-up to national holidays and the days after them, per family."""
-    days = roll_up(sales_facts(spark, data_dir, "family"), "date", "family", HOLIDAY_FLAG)
-    return means_around_holidays(materialize(days, "family-days"))
+    return means_around_holidays(materialize(daily_facts(spark, data_dir, "family"), "family-days"))
 
 
 def holiday_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which families gain the most from national holidays."""
-    return family_holiday_effects(sales_facts(spark, data_dir, "family"))
+    return family_holiday_effects(daily_facts(spark, data_dir, "family"))
 
 
 def scoped_holiday_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tillscope.operators.distinct import distinct_rows
 from tillscope.operators.groups import Groups, split_by_size
 from tillscope.plans.cleaning import clean
 from tillscope.plans.consolidation import LOOKUP_TABLES, consolidate, join_oil, join_stores, join_transactions
-from tillscope.plans.facts import facts_of_records, roll_up, roll_up_with_receipts
+from tillscope.plans.facts import one_fact_per_row, roll_up, roll_up_with_receipts, weighted_by_events
 from tillscope.sources.parquet import read_table
 from tillscope.sources.tables import DAILY_SALES, HOLIDAY_EVENTS, OIL_PRICES, STORE_TRANSACTIONS, STORES, Table
 
@@ -47,10 +47,19 @@ def grouped_records(spark: SparkSession, data_dir: str, by: Sequence[str], *colu
     return split_by_size(raw, by).map(DataFrame.distinct)
 
 
+def _record_facts(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    return one_fact_per_row(sales_records(spark, data_dir, "date", "sales", *columns))
+
+
 def sales_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Facts with the date, the holiday flag and the given columns of the sales records."""
-    records = sales_records(spark, data_dir, "date", "sales", *columns)
-    return facts_of_records(records, clean_table(spark, data_dir, HOLIDAY_EVENTS))
+    """Facts about the wide rows with the date, the holiday flag and the given columns of the sales records."""
+    return weighted_by_events(_record_facts(spark, data_dir, columns), clean_table(spark, data_dir, HOLIDAY_EVENTS))
+
+
+def daily_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The same, added up by date and the given columns first. That is faster if many records share those."""
+    days = roll_up(_record_facts(spark, data_dir, columns), "date", *columns)
+    return weighted_by_events(days, clean_table(spark, data_dir, HOLIDAY_EVENTS))
 
 
 def store_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +68,10 @@ def store_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_stores(facts, clean_table(spark, data_dir, STORES))
 
 
-def _per_store_and_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roll_up(sales_facts(spark, data_dir, "store_nbr"), "store_nbr", "date")
-
-
 def store_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact per store and date, with its receipts. Adding up first makes the join one-to-one."""
-    return join_transactions(_per_store_and_date(spark, data_dir), clean_table(spark, data_dir, STORE_TRANSACTIONS))
+    days = roll_up(daily_facts(spark, data_dir, "store_nbr"), "date", "store_nbr")
+    return join_transactions(days, clean_table(spark, data_dir, STORE_TRANSACTIONS))
 
 
 def store_receipt_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +81,12 @@ def store_receipt_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact per date, with the day's oil price."""
-    return join_oil(roll_up(sales_facts(spark, data_dir), "date"), clean_table(spark, data_dir, OIL_PRICES))
+    return join_oil(roll_up(daily_facts(spark, data_dir), "date"), clean_table(spark, data_dir, OIL_PRICES))
 
 
 def city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact per city name and date, with the day's oil price."""
-    placed = join_stores(_per_store_and_date(spark, data_dir), clean_table(spark, data_dir, STORES))
+    placed = join_stores(daily_facts(spark, data_dir, "store_nbr"), clean_table(spark, data_dir, STORES))
     return join_oil(roll_up(placed, "city", "date"), clean_table(spark, data_dir, OIL_PRICES))
 
 

@@ -7,7 +7,7 @@ from tillscope.functions.arithmetic import percent_change
 from tillscope.functions.calendar import YEAR_MONTH, year_and_month
 from tillscope.operators.ranking import ranking_order, sort_rows, tail_k, top_k, top_k_per_group
 from tillscope.plans.facts import mean_sales, total_sales
-from tillscope.plans.inputs import sales_facts, store_facts
+from tillscope.plans.inputs import daily_facts, sales_facts, store_facts
 
 RANKING_LENGTH = 10
 
@@ -76,12 +76,12 @@ def calendar_month_totals(facts: DataFrame) -> DataFrame:
 
 def sales_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product families in order of their total sales."""
-    return family_totals(sales_facts(spark, data_dir, "family"))
+    return family_totals(daily_facts(spark, data_dir, "family"))
 
 
 def family_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the chain's sales depend on its leading families."""
-    return family_shares(sales_facts(spark, data_dir, "family"))
+    return family_shares(daily_facts(spark, data_dir, "family"))
 
 
 def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +111,14 @@ def avg_sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's sales from year to year."""
-    return yearly_totals(sales_facts(spark, data_dir))
+    return yearly_totals(daily_facts(spark, data_dir))
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's sales from month to month."""
-    return monthly_totals(sales_facts(spark, data_dir))
+    return monthly_totals(daily_facts(spark, data_dir))
 
 
 def sales_by_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal profile of the chain, from January to December."""
-    return calendar_month_totals(sales_facts(spark, data_dir))
+    return calendar_month_totals(daily_facts(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.arithmetic import percent_change
 from tillscope.functions.calendar import iso_weekday, month_number, year_and_month
 from tillscope.plans.facts import roll_up, total_sales
-from tillscope.plans.inputs import sales_facts, sales_records
+from tillscope.plans.inputs import daily_facts, sales_facts, sales_records
 
 
 def weekday_profiles(facts: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def trend_and_season(records: DataFrame) -> DataFrame:
 
 def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which days of the week each family sells."""
-    return weekday_profiles(sales_facts(spark, data_dir, "family"))
+    return weekday_profiles(daily_facts(spark, data_dir, "family"))
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
