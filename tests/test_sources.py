@@ -15,6 +15,7 @@ from tillscope.sources.database import PASSWORD_VARIABLE, Database
 from tillscope.sources.files import read_note, write_note
 from tillscope.sources.json_files import read_json, write_json
 from tillscope.sources.monthly import MonthlyTable
+from tillscope.sources.parquet import store
 from tillscope.sources.scratch import materialize, output_folder
 from tillscope.sources.tables import HOLIDAY_EVENTS, OIL_PRICES
 
@@ -75,6 +76,14 @@ def test_json_keeps_types_nulls_and_accents(spark, tmp_path, rows):
     assert text.count('"text":"día","x":null') == len(rows)
 
 
+def test_storing_leaves_no_old_partition_whatever_the_session_prefers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    rows = session.range(2).selectExpr("id AS n", "id AS part")
+    store(rows, str(tmp_path), partition_by=["part"])
+    assert_rows(store(rows.where("n = 1"), str(tmp_path), partition_by=["part"]), [(1, 1)])
+
+
 def test_a_half_written_note_reads_as_none(spark, tmp_path):
     write_note(spark, str(tmp_path / "whole"), {"a": [1]})
     (tmp_path / "half").write_text('{"a": [')
