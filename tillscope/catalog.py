@@ -8,9 +8,10 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-import tillscope
 from tillscope.plans import inputs
 
+REPORT_PACKAGES = ("drilldowns", "incremental", "ingest", "jobs", "models", "plans", "quality", "streaming")
+
 Report = Callable[..., DataFrame]
 
 
@@ -25,9 +26,10 @@ def _is_report(function: Report) -> bool:
 def reports() -> dict[str, Report]:
     """All reports by name, in the order of their modules."""
     found = {}
-    for module_info in pkgutil.walk_packages(tillscope.__path__, "tillscope."):
-        for name, function in vars(importlib.import_module(module_info.name)).items():
-            is_own = inspect.isfunction(function) and function.__module__ == module_info.name
-            if is_own and not name.startswith("_") and _is_report(function):
-                found[name] = function
+    for package in (importlib.import_module(f"tillscope.{name}") for name in REPORT_PACKAGES):
+        for module_info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in vars(importlib.import_module(module_info.name)).items():
+                is_own = inspect.isfunction(function) and function.__module__ == module_info.name
+                if is_own and not name.startswith("_") and _is_report(function):
+                    found[name] = function
     return found

@@ -1,17 +1,20 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.sources.files import make_temporary_folder
+from tillscope.sources.files import TemporaryFolder
 from tillscope.sources.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -22,21 +25,42 @@ def _shared_folder(spark: SparkSession) -> str:
     raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
-def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
-    """Where a job stores its tables: ``out_dir`` or, without one, an unused path in the cluster's shared folder."""
-    return out_dir or f"{_shared_folder(spark)}/tillscope/output-{uuid.uuid4().hex}"
+def application_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder in the cluster's shared folder that lasts as long as the application."""
+    return TemporaryFolder(spark, f"{_shared_folder(spark)}/tillscope", label)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the cluster's shared folder that lasts as long as the application."""
-    return make_temporary_folder(spark, f"{_shared_folder(spark)}/tillscope", label)
+    """A new folder in the cluster's shared folder that lasts until its ``scratch_scope``, or the application, ends."""
+    folder = application_folder(spark, label)
+    if (scope := _open_scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
+    """Where a job stores its tables: ``out_dir`` or, without one, an unused path in a scratch folder."""
+    return out_dir or f"{scratch_folder(spark, 'output')}/tables"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, by way of a table in the shared folder."""
+    """Compute ``rows`` once and cut their lineage, by way of a table in a scratch folder."""
     return store(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the scratch folders that the block makes when it ends.
+
+    A result that is still to be read afterwards goes through the function that this yields, which materializes it
+    outside the scope.
+    """
+    keep = partial(copy_context().run, materialize)
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield keep
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost partitions are recomputed."""
