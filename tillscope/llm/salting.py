@@ -1,0 +1,45 @@
+"""Giving every row a value of its group, when one group may hold a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.operators.joins import join_null_safe
+
+# A group is dealt into this many parts, one per bit of a mask. Adaptive execution splits any that is still too large.
+N_SALTS = 64
+
+_SALT, _SALTS = "_salt", "_salts"
+
+
+class SaltedGroups:
+    """Groups of rows that are summarised with partial aggregation, and joined on their keys and a salt.
+
+    A summary notes which salts its group uses, and is copied only for those. A small group thus costs no more than
+    in a plain join, and nobody has to know beforehand which groups are hot. Null is a key like any other.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> None:
+        """``spread_by`` names columns that vary within a group. ``rows`` is read twice, so it should be cheap."""
+        self._keys = list(keys)
+        self._rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), N_SALTS).cast("int"))
+
+    def summarise(self, *measures: Column) -> DataFrame:
+        """One row per group, with its keys and ``measures``. It may be filtered or extended before ``join``."""
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(_SALT))
+        return self._rows.groupBy(*self._keys).agg(F.bit_or(bit).alias(_SALTS), *measures)
+
+    def join(self, summary: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with the columns of their group's row in ``summary``."""
+        used = F.filter(F.sequence(F.lit(0), F.lit(N_SALTS - 1)), lambda salt: F.getbit(_SALTS, salt) == 1)
+        copies = summary.withColumn(_SALT, F.explode(used)).drop(_SALTS)
+        return join_null_safe(self._rows, copies, [*self._keys, _SALT], how).drop(_SALT)
+
+    def with_values(self, *measures: Column) -> DataFrame:
+        """The rows with ``measures`` taken over their whole group."""
+        return self.join(self.summarise(*measures))
+
+    def look_up(self, table: DataFrame, how: str = "left") -> DataFrame:
+        """The rows with the columns of ``table``, which has at most one row per key."""
+        return self.join(join_null_safe(self.summarise(), table, self._keys), how)
