@@ -48,6 +48,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, label))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now, and not at its next garbage collection."""
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove the scratch folders that the block makes when it ends.
