@@ -20,6 +20,13 @@ def ranges(firsts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], lengths)
 
 
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of rows that are equal in all ``columns``."""
+    is_first = np.ones(len(columns[0]) + 1, bool)
+    is_first[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(is_first)
+
+
 def bytes_of(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of non-null strings or binary values."""
     array = strings.cast(pa.large_binary())

@@ -2,14 +2,21 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.llm.decontamination import flag_contamination
+from tillscope.llm.hilbert_search import nearest_neighbours
 from tillscope.llm.packing import cut_pieces, pack_pieces
+from tillscope.llm.quality import fit_quality
 from tillscope.llm.simhash import simhash_groups
+from tillscope.llm.substrings import remove_repeats
 from tillscope.llm.token_files import read_token_files, write_token_files
 from tillscope.llm.tokens import DocumentEncoder
+from tillscope.llm.toxicity import ToxicityModel, fit_toxicity
+from tillscope.llm.training import Examples, sample_examples
 from tillscope.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
+from tillscope.llm.words import single_spaced
 from tillscope.sources.scratch import output_folder
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -18,6 +25,11 @@ TOKENIZER_NAME = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 PACKED_END_ID, STORED_END_ID = 0, 1
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
+N_NEIGHBOURS, QUERY_ID_STEP = 20, 20
+TOXICITY_THRESHOLD, QUALITY_THRESHOLD = 0.3, 0.5
+
+# For each label: into how many folds the documents are dealt, and the fold that its classifier never learns from.
+FOLDS = {"toxic": (4, 2), "quality": (3, 1)}
 
 # Action, host and path of each URL rule.
 URL_RULES = (
@@ -68,3 +80,52 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the smallest id among its near-duplicates."""
     groups = simhash_groups(corpus_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _is_held_out(label: str) -> Column:
+    n_folds, held_out = FOLDS[label]
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(held_out)
+
+
+def _training_examples(spark: SparkSession, data_dir: str, label: str) -> Examples:
+    labels = corpus_table(spark, data_dir, "labels").where(~_is_held_out(label))
+    return sample_examples(corpus_table(spark, data_dir, "documents"), labels, label)
+
+
+def _predictions(docs: DataFrame, label: str, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", _is_held_out(label).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier, fitted on a bounded sample of the labelled documents that are not held out."""
+    return fit_toxicity(_training_examples(spark, data_dir, "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, whether it is taken to be, and whether its label was held out."""
+    score = toxicity_model(spark, data_dir).score()
+    return _predictions(corpus_table(spark, data_dir, "documents"), "toxic", score, TOXICITY_THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, whether it is taken to be, and whether its label was held out."""
+    score = fit_quality(_training_examples(spark, data_dir, "quality")).score()
+    return _predictions(corpus_table(spark, data_dir, "documents"), "quality", score, QUALITY_THRESHOLD)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other parameters, and which."""
+    return flag_contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of earlier documents, and a digest of the words it keeps."""
+    cut = remove_repeats(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 of all other vectors with the largest inner product."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors, N_NEIGHBOURS)

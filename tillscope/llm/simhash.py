@@ -7,9 +7,11 @@ No close pair is lost that way, and the work for one fingerprint stays bounded.
 """
 
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -18,7 +20,7 @@ from tillscope.llm.arrays import bounds_of, owners_of, ranges
 from tillscope.llm.components import connected_components
 from tillscope.llm.salting import SaltedGroups
 from tillscope.llm.tasks import text_function
-from tillscope.llm.words import Words, text_version, whole_text
+from tillscope.llm.words import Words, row_key, text_version, whole_text
 from tillscope.sources.scratch import materialize, scratch_scope
 
 FINGERPRINT_BITS = 64
@@ -30,16 +32,12 @@ MAX_BUCKET_SIZE = 256
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The XXH64 of every shingle, and the bounds of each text's shingles."""
-    words = Words.split(texts)
-    spaced, starts = words.single_spaced()
-    spaced = spaced.lower()
+    words = Words.split(pc.ascii_lower(texts))
     n_words = np.diff(words.bounds)
     counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
     firsts, bounds = ranges(words.bounds[:-1], counts), bounds_of(counts)
-    ends = np.minimum(firsts + shingle_words, words.bounds[1:][owners_of(bounds)])
-    spans = zip(memoryview(starts[firsts]), memoryview(starts[ends] - 1), strict=True)
-    hashes = (xxh64_intdigest(spaced[start:end], HASH_SEED) for start, end in spans)
-    return np.fromiter(hashes, np.uint64, len(firsts)), bounds
+    shingles = words.phrases(firsts, np.minimum(firsts + shingle_words, words.bounds[1:][owners_of(bounds)]))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(firsts)), bounds
 
 
 def _majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -147,7 +145,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         leaders = _with_leaders(docs, shingle_words, max_distance, MAX_BUCKET_SIZE)
         own = leaders.where(F.col("doc_id").eqNullSafe(F.col("leader.doc_id")))
         kept = keep(own.select(F.struct("doc_id", "leader.version").alias("key")).distinct(), "leaders")
-    rows = docs.select(F.struct("doc_id", text_version().alias("version")).alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(row_key(), F.struct("*").alias("row"))
     rest = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
     ranked = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(rest)))
     return ranked.where("copy = 1").join(kept, "key").select("row.*")

@@ -54,13 +54,14 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts, len(sizes)])]
 
 
-def _text_slices(texts: pa.Array) -> list[slice]:
+def text_slices(texts: pa.Array) -> list[slice]:
+    """Cut non-null texts into runs of about ``BATCH_BYTES``."""
     return slices_by_size(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``BATCH_BYTES`` of their non-null ``text``. No text is ever cut."""
-    return (batch[rows] for batch in batches for rows in _text_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
 
 
 def map_partitions(
@@ -91,6 +92,6 @@ def text_function(work: Callable[..., pa.Array], result_type: str) -> Callable[.
     _ship_library(SparkSession.active())
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(*(column[rows] for column in columns)) for rows in _text_slices(columns[0])])
+        return pa.concat_arrays([work(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
 
     return F.arrow_udf(in_slices, result_type)

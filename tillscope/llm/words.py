@@ -1,5 +1,6 @@
 """Words: as column expressions, and as arrays that cover a whole batch of texts."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import bounds_of, bytes_of, owners_of, ranges, to_binary
 
-# A word is a run of anything but ASCII white space.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 # 2^64 divided by the golden ratio, the usual multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -27,9 +25,14 @@ def text_version(text: Column | str = "text") -> Column:
     return F.xxhash64(whole_text(text))
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text, as an array."""
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+def row_key() -> Column:
+    """A document's ``key``: its ``doc_id`` and ``version`` as a struct, which matches even if the id is null."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_version().alias("version")).alias("key")
+
+
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by single spaces."""
+    return F.trim(F.regexp_replace(whole_text(text), r"[\x09-\x0D]\s*| \s+", " "))
 
 
 def is_between(data: np.ndarray, first: str, last: str) -> np.ndarray:
@@ -83,7 +86,7 @@ class Words:
 
     @classmethod
     def split(cls, texts: pa.Array) -> "Words":
-        """The words that ``WORD_PATTERN`` finds."""
+        """Words are the runs of anything but ASCII white space."""
         data, text_bounds = bytes_of(texts)
         return cls.from_runs(data, text_bounds, ~is_space(data))
 
@@ -110,10 +113,13 @@ class Words:
         codes, vocabulary = self.coded()
         return hash_strings(vocabulary)[codes]
 
-    def single_spaced(self) -> tuple[bytes, np.ndarray]:
-        """All words, each followed by one space, and the bounds of these pieces."""
+    def phrases(self, firsts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        """For each range of one or more words, its words joined by single spaces."""
         lengths = self.ends - self.starts
-        return np.insert(self.data[self.inside], np.cumsum(lengths), ord(" ")).tobytes(), bounds_of(lengths + 1)
+        spaced = np.insert(self.data[self.inside], np.cumsum(lengths), ord(" ")).tobytes()
+        starts = bounds_of(lengths + 1)
+        spans = zip(memoryview(starts[firsts]), memoryview(starts[ends] - 1), strict=True)
+        return (spaced[start:end] for start, end in spans)
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """For each run of ``length`` consecutive words of one text: the number of its text and of its first word."""
