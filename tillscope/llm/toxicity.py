@@ -46,10 +46,10 @@ COUNTERFACTUAL_WEIGHT = 1.0
 MAX_FEATURES = 2000
 
 # Passages have twice this many words, and begin this far apart.
-_HALF_PASSAGE = 128
+_HALF_PASSAGE = 64
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 _SWAPS_PER_SENTENCE = 3
-_L1, _L2, _RATE, _STEPS = 0.2, 0.02, 0.2, 200
+_L1, _L2, _RATE, _STEPS = 0.1, 0.5, 0.2, 200
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -84,7 +84,8 @@ class _Terms:
         """For each kind of feature, that of every word in the vocabulary; null where the word is too short."""
         words, lengths = self.vocabulary, pc.utf8_length(self.vocabulary)
         prefixes = [
-            pc.if_else(pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(words, 0, n), None) for n in _PREFIX_LENGTHS
+            pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)
+            for length in _PREFIX_LENGTHS
         ]
         return [pc.binary_replace_slice(words, 0, 0, "="), *prefixes]
 
@@ -168,7 +169,7 @@ def counterfactual_pairs(texts: pa.Array, identity_terms: Mapping[str, Sequence[
 
 def _telling_features(terms: _Terms, labels: np.ndarray, limit: int) -> tuple[list[str], np.ndarray]:
     """The features that lean most clearly to toxic texts, each with its score in a likelihood-ratio test."""
-    owners, toxic_share = owners_of(terms.bounds).astype(np.int32), labels.mean()
+    owners, overall = owners_of(terms.bounds).astype(np.int32), labels.mean()
     best = []
     for kind in terms.features():
         coded = kind.dictionary_encode(null_encoding="encode")
@@ -177,8 +178,8 @@ def _telling_features(terms: _Terms, labels: np.ndarray, limit: int) -> tuple[li
         in_all = np.bincount(pairs % n_features, minlength=n_features)
         in_toxic = np.bincount(pairs[labels[pairs // n_features] == 1] % n_features, minlength=n_features)
         share = np.clip(in_toxic / in_all, 1e-9, 1 - 1e-9)
-        evidence = in_all * (share * np.log(share / toxic_share) + (1 - share) * np.log((1 - share) / (1 - toxic_share)))
-        leaning = np.flatnonzero((share > toxic_share) & coded.dictionary.is_valid().to_numpy(zero_copy_only=False))
+        evidence = in_all * (share * np.log(share / overall) + (1 - share) * np.log((1 - share) / (1 - overall)))
+        leaning = np.flatnonzero((share > overall) & coded.dictionary.is_valid().to_numpy(zero_copy_only=False))
         chosen = leaning[np.argsort(-evidence[leaning], kind="stable")[:limit]]
         best.extend(zip(evidence[chosen].tolist(), coded.dictionary.take(chosen).to_pylist(), strict=True))
     best = sorted(best, reverse=True)[:limit]
@@ -208,17 +209,18 @@ def fit_toxicity(
     labelled = _Passages(terms, features)
     paired = _Passages(_Terms.of(pa.array([sentence for pair in pairs for sentence in pair], pa.string())), features)
     # Among this many words, some lean to one class by chance. The weaker a feature's evidence, the dearer its weight.
-    prices = _L1 * np.log(len(terms.vocabulary) + 1) / evidence
+    prices = np.log(len(terms.vocabulary) + 1) / evidence
 
     weights = np.zeros(len(features))
     optimiser = Adam([weights, bias], _RATE, _STEPS)
     for _ in range(_STEPS):
+        # While all passages of a text weigh nothing, the one with the most evidence is taken as its worst.
         worst, passages = labelled.worst(weights + 1e-9 * evidence)
         errors = examples.weights * (sigmoid(worst + bias) - labels)
         both, sentences = paired.worst(weights)
         changes = 2 * counterfactual_weight * (both[0::2] - both[1::2])
         fairness = paired.gradient(sentences, np.column_stack([changes, -changes]).ravel())
-        optimiser.step([labelled.gradient(passages, errors) + fairness + prices + _L2 * weights, errors.sum()])
+        optimiser.step([labelled.gradient(passages, errors) + fairness + prices * (_L1 + _L2 * weights), errors.sum()])
         np.maximum(weights, 0, out=weights)
     by_feature = zip(features, weights.tolist(), strict=True)
     return ToxicityModel({feature: weight for feature, weight in by_feature if weight}, bias.item())
