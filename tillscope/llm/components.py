@@ -55,4 +55,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(edges.distinct(), "edges")
         while not _are_stars(edges):
             edges = materialize(_small_star(_large_star(edges)), "edges")
-        return keep(edges.withColumnRenamed("other", "component"), "components")
+        roots = _pairs(edges, ("other", "other")).distinct()
+        return keep(edges.union(roots).withColumnRenamed("other", "component"), "components")
