@@ -17,7 +17,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import ranges, run_bounds
@@ -135,25 +135,24 @@ def _score_windows(index: DataFrame, reach: int, dimension: int, depth: int) ->
     """Bring each block together with the queries that reach it. A block is a run of places, so none can be hot."""
     block_size = min(max(ceil(reach / 2), _MIN_BLOCK), _MAX_BLOCK)
     span = ceil(reach / block_size)
-    placed = index.withColumn("place", F.explode("places"))
+    placed = index.select("*", F.posexplode("places").alias("curve", "place"))
 
-    def block_at(shift: int) -> str:
-        return f"greatest(place + {shift}, 0) div {block_size}"
+    def block_at(shift: int) -> Column:
+        return F.floor((F.col("place") + shift) / block_size)
 
-    residents = placed.where(F.size("ids") > 0).selectExpr(
-        f"{block_at(0)} AS block", f"explode(sequence(0, {2 * span // _COHORT_BLOCKS})) AS cohort", "embedding", "ids"
-    )
-    visitors = (
-        placed.where("asks")
-        .withColumn("block", F.expr(f"explode(sequence({block_at(-reach)}, {block_at(reach)}))"))
-        .selectExpr("block", f"({block_at(0)} - block + {span}) div {_COHORT_BLOCKS} AS cohort", "embedding", "point")
-    )
+    every_cohort = F.explode(F.sequence(F.lit(0), F.lit(2 * span // _COHORT_BLOCKS))).alias("cohort")
+    offered = placed.where(F.size("ids") > 0)
+    residents = offered.select("curve", block_at(0).alias("block"), every_cohort, "embedding", "ids")
+    visits = placed.where("asks").withColumn("block", F.explode(F.sequence(block_at(-reach), block_at(reach))))
+    own_cohort = F.floor((block_at(0) - F.col("block") + span) / _COHORT_BLOCKS).alias("cohort")
+    visitors = visits.select("curve", "block", own_cohort, "embedding", "point")
 
     def score(group: pa.Table) -> Columns:
         is_visitor = group["ids"].is_null()
         return _best_candidates(group.filter(is_visitor), group.filter(pc.invert(is_visitor)), dimension, depth)
 
-    return map_groups(residents.unionByName(visitors, allowMissingColumns=True), ["block", "cohort"], score, _SCORES)
+    meetings = residents.unionByName(visitors, allowMissingColumns=True)
+    return map_groups(meetings, ["curve", "block", "cohort"], score, _SCORES)
 
 
 def _answers(points: DataFrame, depth: int, n_curves: int, target_recall: float) -> DataFrame:
