@@ -47,9 +47,10 @@ MAX_FEATURES = 2000
 
 # Passages have twice this many words, and begin this far apart.
 _HALF_PASSAGE = 64
-_PREFIX_LENGTHS = (3, 4, 5, 6, 7)
+_PREFIX_LENGTHS, _MIN_WORDS_PER_PREFIX = (3, 4, 5, 6, 7), 3
 _SWAPS_PER_SENTENCE = 3
-_L1, _L2, _RATE, _STEPS = 0.1, 0.5, 0.2, 200
+_L1, _L2, _PRICE_POWER = 0.05, 0.2, 3
+_RATE, _STEPS = 0.2, 200
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -171,7 +172,7 @@ def _telling_features(terms: _Terms, labels: np.ndarray, limit: int) -> tuple[li
     """The features that lean most clearly to toxic texts, each with its score in a likelihood-ratio test."""
     owners, overall = owners_of(terms.bounds).astype(np.int32), labels.mean()
     best = []
-    for kind in terms.features():
+    for is_prefix, kind in enumerate(terms.features()):
         coded = kind.dictionary_encode(null_encoding="encode")
         n_features = len(coded.dictionary)
         pairs = _distinct(owners * np.int64(n_features) + coded.indices.to_numpy()[terms.codes])
@@ -179,7 +180,10 @@ def _telling_features(terms: _Terms, labels: np.ndarray, limit: int) -> tuple[li
         in_toxic = np.bincount(pairs[labels[pairs // n_features] == 1] % n_features, minlength=n_features)
         share = np.clip(in_toxic / in_all, 1e-9, 1 - 1e-9)
         evidence = in_all * (share * np.log(share / overall) + (1 - share) * np.log((1 - share) / (1 - overall)))
-        leaning = np.flatnonzero((share > overall) & coded.dictionary.is_valid().to_numpy(zero_copy_only=False))
+        is_usable = coded.dictionary.is_valid().to_numpy(zero_copy_only=False)
+        if is_prefix:
+            is_usable &= np.bincount(coded.indices) >= _MIN_WORDS_PER_PREFIX
+        leaning = np.flatnonzero((share > overall) & is_usable)
         chosen = leaning[np.argsort(-evidence[leaning], kind="stable")[:limit]]
         best.extend(zip(evidence[chosen].tolist(), coded.dictionary.take(chosen).to_pylist(), strict=True))
     best = sorted(best, reverse=True)[:limit]
@@ -209,7 +213,7 @@ def fit_toxicity(
     labelled = _Passages(terms, features)
     paired = _Passages(_Terms.of(pa.array([sentence for pair in pairs for sentence in pair], pa.string())), features)
     # Among this many words, some lean to one class by chance. The weaker a feature's evidence, the dearer its weight.
-    prices = np.log(len(terms.vocabulary) + 1) / evidence
+    prices = (np.log(len(terms.vocabulary) + 1) / evidence) ** _PRICE_POWER
 
     weights = np.zeros(len(features))
     optimiser = Adam([weights, bias], _RATE, _STEPS)
