@@ -11,6 +11,7 @@ from functools import partial, reduce
 from heapq import heappop, heappush
 from itertools import chain, combinations
 from math import ceil
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,9 @@ Bin = tuple[int, ...]
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[Bin]:
-    """Put each piece, longest first, into the fullest bin that has room for it."""
+    """Put each piece in turn into the fullest bin that has room for it."""
     bins, rooms = [], []
-    for length in sorted(lengths, reverse=True):
+    for length in lengths:
         place = bisect_left(rooms, (length, 0))
         room, number = rooms.pop(place) if place < len(rooms) else (capacity, len(bins))
         if number == len(bins):
@@ -48,7 +49,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[Bin]:
         bins[number].append(length)
         if room > length:
             insort(rooms, (room - length, number))
-    return [tuple(reversed(contents)) for contents in bins]
+    return [tuple(sorted(contents)) for contents in bins]
 
 
 def _bundles(contents: Bin) -> Iterator[Bin]:
@@ -124,9 +125,17 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     return [contents for contents in market.stock.elements() if contents]
 
 
+def pack_lengths(lengths: list[int], capacity: int) -> list[Bin]:
+    """Search from best fit with the longest pieces first and, if a bin might still be saved, from a shuffled order."""
+    bins = improve(best_fit(sorted(lengths, reverse=True), capacity), capacity)
+    if len(bins) == ceil(sum(lengths) / capacity):
+        return bins
+    return min(bins, improve(best_fit(Random(0).sample(lengths, len(lengths)), capacity), capacity), key=len)
+
+
 def _pack_shard(shard: pa.Table, capacity: int) -> Columns:
     shard = shard.sort_by([("length", "ascending"), ("ticket", "ascending")])
-    bins = sorted(improve(best_fit(shard["length"].to_pylist(), capacity), capacity), key=sum)
+    bins = sorted(pack_lengths(shard["length"].to_pylist(), capacity), key=sum)
     lengths, bounds = np.fromiter(chain.from_iterable(bins), np.int64), bounds_of(np.array(list(map(len, bins))))
     owners, before = owners_of(bounds), bounds_of(lengths)
     is_loose = (np.diff(before[bounds]) < capacity) & (bounds[1:] <= len(lengths) // _PASS_ON_RATIO)
