@@ -40,6 +40,22 @@ URL_RULES = (
     (BLOCK, "com", "/de/"),
 )
 
+# What ``page_verdicts`` gives pages without aliases, in DuckDB's dialect.
+PAGE_RULES_SQL = f"""
+WITH rules(action, domain, prefix) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+parts AS (
+    SELECT page_id,
+           translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages)
+SELECT page_id, host, path,
+       arg_max(domain || prefix, length(domain || prefix)) AS rule,
+       coalesce(arg_max(action, length(domain || prefix)), 'allow') AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+GROUP BY page_id, host, path
+"""
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, which is one Parquet file or a folder of them."""
