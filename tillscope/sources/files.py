@@ -4,6 +4,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system on which Spark would look for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in the files and folders that ``path``, which may be a pattern, stands for."""
+    file_system, location = _locate(spark, path)
+    return sum(file_system.getContentSummary(found.getPath()).getLength() for found in file_system.globStatus(location))
+
+
 class TemporaryFolder:
     """A new, uniquely named folder below ``parent``. It is removed when the application exits, if not before."""
 
@@ -59,12 +72,38 @@ def read_note(spark: SparkSession, path: str) -> Any:
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
+    except ValueError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return None
+        raise
     finally:
         stream.close()
 
 
+class Journal:
+    """A small JSON value that survives a stop in the middle of being replaced.
+
+    Its versions are numbered and go to two notes in turn, so the newest whole one is never written over.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._paths = spark, [f"{folder}/even.json", f"{folder}/odd.json"]
+
+    def _newest(self) -> list:
+        return max(filter(None, (read_note(self._spark, path) for path in self._paths)), default=[0, None])
+
+    def read(self) -> Any:
+        """The last value that was written whole, or None."""
+        return self._newest()[1]
+
+    def write(self, value: Any) -> None:
+        """Replace the value."""
+        number = self._newest()[0] + 1
+        write_note(self._spark, self._paths[number % 2], [number, value])
+
+
 def write_schema(rows: DataFrame, folder: str) -> None:
     """Note the schema of ``rows`` in the folder to which they were written. Spark's readers ignore the note."""
     write_note(rows.sparkSession, f"{folder}/{_SCHEMA_NOTE}", rows.schema.jsonValue())
