@@ -36,13 +36,16 @@ def test_nearest_neighbours_are_the_true_ones(spark, vectors):
         assert similarity == pytest.approx(best[key, position - 1], abs=1e-9)
 
 
-def test_a_shorter_reach_misses_few_neighbours(spark):
-    points = vector_frame(spark, scattered(600))
-    exact, quick = (
-        {(row.key, row.neighbour) for row in nearest_neighbours(points, "key", "v", 5, reach).collect()}
-        for reach in (1.0, 0.6)
-    )
-    assert len(quick) == len(exact) and len(quick & exact) >= 0.97 * len(exact)
+def test_unclustered_neighbours_are_found_with_far_fewer_than_all_pairs(spark):
+    n_compared = []
+    for n in (1500, 6000):
+        vectors, comparisons = np.random.default_rng(n).dirichlet(np.ones(40), n), spark.sparkContext.accumulator(0)
+        found = nearest_neighbours(vector_frame(spark, vectors), "key", "v", 5, comparisons=comparisons).toPandas()
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        fifth_best = np.partition(units @ units.T, -6, axis=1)[:, -6]
+        assert len(found) == 5 * n and (found.similarity >= fifth_best[found.key] - 1e-9).mean() >= 0.95
+        n_compared.append(comparisons.value)
+    assert n_compared[1] < 4**1.4 * n_compared[0]
 
 
 def test_k_means_recovers_separate_clouds_and_numbers_them_by_lowest_key(spark):

@@ -48,12 +48,9 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_profiles(sales_records(spark, data_dir, *SERIES_KEYS, "sales"))
 
 
-def similar_stores(spark: SparkSession, data_dir: str, reach: float = 1.0) -> DataFrame:
-    """For each store, the five stores whose family mix is closest by cosine, as a fair group to compare it with.
-
-    In a large chain, a ``reach`` of 0.6 finds about 99% of the true peers for a third of the work.
-    """
-    peers = nearest_neighbours(_profiles(spark, data_dir), "store_nbr", "profile", N_PEERS, reach)
+def similar_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each store, five stores whose family mix is closest by cosine, as a fair group to compare it with."""
+    peers = nearest_neighbours(_profiles(spark, data_dir), "store_nbr", "profile", N_PEERS)
     return peers.withColumnRenamed("neighbour", "peer_store_nbr")
 
 

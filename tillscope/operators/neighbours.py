@@ -1,135 +1,133 @@
 """Nearest neighbours by cosine similarity, without comparing all pairs.
 
-Sampled pivots divide the vectors into cells, as in the Voronoi join of Lu, Shen, Chen and Ooi (VLDB 2012). The
-neighbours within a vector's own block give it a search radius, and it then visits only the cells whose border lies
-inside that radius. No cell that could hold a closer neighbour is skipped, so nothing is lost to the pruning.
+Vectors are sorted by a few locality-sensitive codes and compared within blocks of those orders, which gives each a
+first list of neighbours. A neighbour's neighbour is likely to be a neighbour too, so each sweep then compares the
+vectors that share one (NN-descent; Dong, Charikar and Li, 2011), until hardly a list improves. A vector is compared
+with a bounded number of others in each sweep, whatever the size of the table and however many vectors are equal.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.arithmetic import settled
-from tillscope.operators.ranking import top_k_per_group
-from tillscope.sources.scratch import materialize
+from tillscope.operators.groups import split_by_size
+from tillscope.operators.series import POSITION, Series
+from tillscope.sources.scratch import materialize, scratch_scope
 
-# A cell is cut into blocks of about this many vectors, so that a crowd of equal vectors spreads over many tasks.
-BLOCK_ROWS = 1000
+BLOCK_ROWS = 500
+MAX_SWEEPS = 12
 
-# Bounds on the pivots, which are collected and broadcast.
-_MAX_PIVOTS = 4096
-_MAX_PIVOT_VALUES = 4_000_000
+_N_ORDERS, _CODE_BITS = 3, 48
 
-# Distances between unit vectors are only this precise.
-_SLACK = 1e-7
+# A vector keeps this many more neighbours than are asked for, to find the others through.
+_SPARE_NEIGHBOURS = 25
 
-_BLOCK = ("cell", "shard")
+# A vector takes at most this many new neighbours from one group in a sweep.
+_PICKS_PER_GROUP = 3
 
+# The search ends with the sweep that replaces no more than this share of the wanted neighbours.
+_SETTLED_SHARE = 0.03
 
-def _unit_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value * value))
-    measured = vectors.select(F.col(key).alias("id"), vector, length.alias("_length"))
-    return measured.select("id", F.transform(vector, lambda value: value / F.col("_length")).alias("vector"))
-
-
-def _sample_pivots(points: DataFrame, n_points: int, n_dimensions: int) -> np.ndarray:
-    wanted = max(1, min(math.isqrt(n_points), _MAX_PIVOTS, _MAX_PIVOT_VALUES // n_dimensions))
-    sample = points.orderBy(F.xxhash64("id")).limit(wanted).collect()
-    return np.unique([row.vector for row in sample], axis=0)
-
-
-def _in_blocks(points: DataFrame, pivots: Broadcast, block_rows: int) -> DataFrame:
-    """Add each point's ``cell``, the cell's number of blocks ``n_shards``, and the point's ``shard`` among them."""
-
-    @F.pandas_udf("bigint")
-    def nearest_pivot(vectors: pd.Series) -> pd.Series:
-        return pd.Series((np.stack(vectors) @ pivots.value.T).argmax(axis=1))
-
-    placed = materialize(points.withColumn("cell", nearest_pivot("vector")), "cells")
-    shards = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("n_shards"))
-    return placed.join(shards, "cell").withColumn("shard", F.pmod(F.xxhash64("id"), "n_shards"))
-
-
-def _with_radius(members: DataFrame, k: int) -> DataFrame:
-    """Add ``radius``: the distance to the k-th neighbour in the point's own block, which bounds the true one."""
+# Similarities are rounded to this many places, so that equal vectors tie wherever they are compared.
+_PLACES = 13
 
-    def measure(block: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.stack(block["vector"])
-        kth_best = np.partition(vectors @ vectors.T, -k - 1, axis=1)[:, -k - 1] if len(block) > k else -1.0
-        return block.assign(radius=np.sqrt(np.maximum(2 - 2 * kth_best, 0)))
 
-    return members.groupBy(*_BLOCK).applyInPandas(measure, f"{members.schema.toDDL()}, radius double")
-
-
-def _visits(members: DataFrame, pivots: Broadcast, k: int, reach: float) -> DataFrame:
-    """One row per point and block that it has to search: its own, and all those of cells within its radius."""
-
-    def cells_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for home, points in (group for batch in batches for group in batch.groupby("cell")):
-            closeness = np.stack(points["vector"]) @ pivots.value.T
-            pivot_gaps = np.linalg.norm(pivots.value - pivots.value[home], axis=1)
-            to_border = (closeness[:, [home]] - closeness) / (pivot_gaps + _SLACK)
-            visitors, cells = np.nonzero(to_border < reach * points[["radius"]].to_numpy() - _SLACK)
-            yield points.iloc[visitors].assign(visited=cells)[["id", "vector", *_BLOCK, "visited"]]
-
-    schema = "id bigint, vector array<double>, cell bigint, shard bigint, visited bigint"
-    blocks = members.select(F.col("cell").alias("visited"), F.col("shard").alias("_shard"), "n_shards").distinct()
-    elsewhere = (
-        _with_radius(members, k)
-        .mapInPandas(cells_in_reach, schema)
-        .join(blocks, "visited")
-        .where((F.col("visited") != F.col("cell")) | (F.col("_shard") != F.col("shard")))
-        .select("id", "vector", F.col("visited").alias("cell"), F.col("_shard").alias("shard"), "n_shards")
-    )
-    return elsewhere.unionByName(members)
-
-
-def _best_in_blocks(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best candidates of each visit. A cell has as many lanes for visitors as it has blocks."""
-
-    def search(visitors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"id": np.empty(0, int), "neighbour": np.empty(0, int), "similarity": np.empty(0)})]
-        block_ids, block_vectors = block["id"].to_numpy(), np.stack(block["vector"])
-        n_best = min(k, len(block))
-        for start in range(0, len(visitors), BLOCK_ROWS):
-            some = visitors.iloc[start : start + BLOCK_ROWS]
-            similarity = np.stack(some["vector"]) @ block_vectors.T
-            similarity[some[["id"]].to_numpy() == block_ids] = -np.inf
-            best = np.argpartition(similarity, -n_best, axis=1)[:, -n_best:]
-            candidates = {
-                "id": some["id"].to_numpy().repeat(n_best),
-                "neighbour": block_ids[best].ravel(),
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-            }
-            found.append(pd.DataFrame(candidates))
-        return pd.concat(found)
-
-    in_lanes = visits.withColumn("lane", F.pmod(F.xxhash64("id"), "n_shards"))
-    for_lanes = members.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-    searches = in_lanes.groupBy(*_BLOCK, "lane").cogroup(for_lanes.groupBy(*_BLOCK, "lane"))
-    candidates = searches.applyInPandas(search, "id bigint, neighbour bigint, similarity double")
-    return candidates.where(F.col("id") != F.col("neighbour")).withColumn("similarity", settled(F.col("similarity")))
+def _unit_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value * value))
+    lengths = F.array_repeat(length, F.size(vector))
+    return vectors.select(F.col(key).alias("id"), F.zip_with(vector, lengths, lambda x, by: x / by).alias("vector"))
+
+
+def _first_blocks(points: DataFrame, n_points: int, block_rows: int) -> DataFrame:
+    """Each ``id`` with its ``group`` in every order. The groups of an order differ in size by one at most."""
+    components = points.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col")).orderBy("pos")
+    centre = np.array([mean for _, mean in components.collect()])
+    planes = np.random.default_rng(0).normal(size=(_N_ORDERS, len(centre), _CODE_BITS))
+
+    @F.pandas_udf("array<bigint>")
+    def codes(vectors: pd.Series) -> pd.Series:
+        sides = (np.stack(vectors) - centre) @ planes > 0
+        return pd.Series(list((sides @ 2 ** np.arange(_CODE_BITS)).T))
+
+    coded = points.select("id", F.posexplode(codes("vector")).alias("order", "code"))
+    ordered = Series.ordered(split_by_size(coded, []), "order", "code", F.xxhash64("order", "id")).rows()
+    n_blocks = -(-n_points // block_rows)
+    return ordered.selectExpr("id", f"({POSITION} - 1) * {n_blocks} div {max(n_points, 1)} AS group", "true AS is_new")
+
+
+def _neighbourhoods(graph: DataFrame, width: int, last_sweep: int) -> DataFrame:
+    """For each vector, a ``group`` of its neighbours and of the ``width`` nearest that have it as a neighbour."""
+    is_new = (F.col("sweep") == last_sweep).alias("is_new")
+    place = F.row_number().over(Window.partitionBy("neighbour").orderBy(F.desc("similarity"), "id"))
+    admirers = graph.withColumn("place", place).where(F.col("place") <= width).select("neighbour", "id", is_new)
+    members = graph.select("id", "neighbour", is_new).union(admirers).toDF("group", "id", "is_new")
+    return members.groupBy("group", "id").agg(F.bool_and("is_new").alias("is_new"))
+
+
+def _compare(members: DataFrame, picks: int, comparisons: Accumulator | None) -> DataFrame:
+    """Each member's ``picks`` best partners in its group that beat its ``bar``, unless neither of the two is new."""
+
+    def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, is_new, bars, vectors = batch["members"].flatten().flatten()
+            ids, is_new, bars = (column.to_numpy(zero_copy_only=False) for column in (ids, is_new, bars))
+            vectors, found = vectors.flatten().to_numpy().reshape(len(ids), -1), []
+            sizes = batch["members"].value_lengths().to_numpy()
+            for rows in np.split(np.arange(len(ids)), np.cumsum(sizes)[:-1]):
+                similarity = (vectors[rows] @ vectors[rows].T).round(_PLACES)
+                similarity[~(is_new[rows] | is_new[rows, None]) | (rows == rows[:, None])] = -np.inf
+                partners = np.argsort(-similarity, axis=1)[:, :picks]
+                best = np.take_along_axis(similarity, partners, axis=1)
+                wins = best > bars[rows, None]
+                found.append((ids[rows].repeat(wins.sum(axis=1)), ids[rows][partners[wins]], best[wins]))
+            if comparisons is not None:
+                comparisons.add(int((sizes * (sizes - 1) // 2).sum()))
+            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["id", "neighbour", "similarity"])
+
+    group = F.sort_array(F.collect_list(F.struct("id", "is_new", "bar", "vector"))).alias("members")
+    return members.groupBy("group").agg(group).mapInArrow(compare_groups, "id long, neighbour long, similarity double")
+
+
+def _best(links: DataFrame, width: int) -> DataFrame:
+    """The ``width`` best links of each id, with their ``position`` and the ``sweep`` that first found them."""
+    pairs = links.repartition("id").groupBy("id", "neighbour")
+    distinct = pairs.agg(F.max("similarity").alias("similarity"), F.min("sweep").alias("sweep"))
+    position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "sweep", "neighbour"))
+    return materialize(distinct.withColumn("position", position).where(F.col("position") <= width), "neighbours")
 
 
 def nearest_neighbours(
-    vectors: DataFrame, key: str, vector: str, k: int, reach: float = 1.0, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame,
+    key: str,
+    vector: str,
+    k: int,
+    block_rows: int = BLOCK_ROWS,
+    comparisons: Accumulator | None = None,
 ) -> DataFrame:
-    """For each row, its ``k`` most similar other rows: ``key``, ``position``, ``neighbour`` and ``similarity``.
+    """For each row, ``k`` most similar other rows: ``key``, ``position``, ``neighbour`` and their true ``similarity``.
 
-    ``key`` is a unique bigint and ``vector`` a non-zero array of doubles, of one length in all rows. The result
-    is exact. A ``reach`` below 1 searches only that share of the radius, which is faster but may miss neighbours.
+    ``key`` is a unique bigint and ``vector`` a non-zero array of doubles, of one length in all rows. A few of the true
+    neighbours may be missed. ``comparisons`` counts the pairs that are compared.
     """
-    points = materialize(_unit_vectors(vectors, key, vector), "unit-vectors")
-    n_points, n_dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if n_points:
-        pivots = vectors.sparkSession.sparkContext.broadcast(_sample_pivots(points, n_points, n_dimensions))
-        members = _in_blocks(points, pivots, block_rows)
-        candidates = _best_in_blocks(_visits(members, pivots, k, reach), members, k)
-    else:
-        candidates = points.select("id", F.col("id").alias("neighbour"), F.lit(1.0).alias("similarity"))
-    return top_k_per_group(candidates, ["id"], "similarity", "neighbour", k).withColumnRenamed("id", key)
+    width = k + _SPARE_NEIGHBOURS
+    with scratch_scope() as keep:
+        points = materialize(_unit_vectors(vectors, key, vector), "unit-vectors")
+        n_points = points.count()
+        blocks = _first_blocks(points, n_points, max(block_rows, 2 * k + 2)).join(points, "id")
+        found = _compare(blocks.withColumn("bar", F.lit(-2.0)), width, comparisons)
+        graph = _best(found.withColumn("sweep", F.lit(0)), width)
+        for number in range(1, MAX_SWEEPS + 1):
+            bars = graph.where(F.col("position") == width).select("id", F.col("similarity").alias("bar"))
+            contenders = points.join(bars, "id", "left").fillna({"bar": -2.0})
+            members = _neighbourhoods(graph, width, number - 1).join(contenders, "id")
+            found = _compare(members, _PICKS_PER_GROUP, comparisons).withColumn("sweep", F.lit(number))
+            graph = _best(graph.drop("position").union(found), width)
+            if graph.where(f"sweep = {number} AND position <= {k}").count() <= _SETTLED_SHARE * k * n_points:
+                break
+        nearest = graph.where(F.col("position") <= k)
+        return keep(nearest.select(F.col("id").alias(key), "position", "neighbour", "similarity"), "nearest")
