@@ -7,7 +7,7 @@ import pytest
 from tests.datasets import worked_example_tables
 from tests.support import assert_rows, write_data_folder
 from tillscope.catalog import reports
-from tillscope.drilldowns.totals import family_year_matrix
+from tillscope.drilldowns.totals import daily_oil_correlation, family_year_matrix, store_source_totals
 from tillscope.plans.holidays import holiday_sensitivity, holiday_vs_normal, holiday_window
 from tillscope.plans.inputs import clean_table, wide_sales
 from tillscope.plans.oil import oil_lag_correlation, oil_sales_correlation
@@ -101,3 +101,14 @@ def test_a_constant_price_has_no_correlation_although_its_means_differ_in_the_la
     days = [date(2015, month, n) for month in range(1, 13) for n in range(1, 2 * month)]
     tables = {DAILY_SALES: [(n, d, 1, "A", 1.0, 0) for n, d in enumerate(days)], OIL_PRICES: [(d, 50.1) for d in days]}
     assert_rows(oil_sales_correlation(spark, write_data_folder(tmp_path, tables)), [(None,)])
+
+
+def test_a_day_with_two_events_counts_its_sales_once_against_the_oil_price(spark, tmp_path):
+    days = [date(2015, 1, n) for n in (1, 2, 5)]
+    sales = [(n, d, 1, "A", 10.0 + n, 0) for n, d in enumerate(days)]
+    tables = worked_example_tables() | {DAILY_SALES: sales, OIL_PRICES: list(zip(days, [50.0, 52.0, 54.0]))}
+    assert_rows(daily_oil_correlation(spark, write_data_folder(tmp_path, tables)), [(1,)])
+
+
+def test_a_store_without_receipts_is_not_among_those_that_both_sources_report(spark, example_dir):
+    assert_rows(store_source_totals(spark, example_dir), [(1, 36, 8), (2, 38, 10)])

@@ -1,2 +1,2 @@
 SELECT nullif(corr(total_sales, dcoilwtico), 'NaN'::DOUBLE) AS correlation
-FROM (SELECT date, dcoilwtico, coalesce(sum(sales), 0) AS total_sales FROM flagged_wide_sales GROUP BY ALL)
+FROM (SELECT date, coalesce(sum(sales), 0) AS total_sales FROM clean_sales GROUP BY date) JOIN clean_oil USING (date)

@@ -13,7 +13,6 @@ from tillscope.operators.series import POSITION, Series
 from tillscope.plans.consolidation import join_oil
 from tillscope.plans.facts import HOLIDAY_FLAG, compare_means, roll_up, total_sales
 from tillscope.plans.inputs import (
-    chain_days,
     city_days,
     clean_table,
     daily_facts,
@@ -85,9 +84,9 @@ def city_oil_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_oil_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of sales and the oil price over market days instead of months."""
-    correlation = pearson(F.coalesce("sales", F.lit(0.0)), F.col("dcoilwtico"))
-    return chain_days(spark, data_dir).agg(correlation.alias("correlation"))
+    """The correlation of sales and the oil price over market days. Each record counts once, whatever the events."""
+    days = join_oil(_trading_days(spark, data_dir), clean_table(spark, data_dir, OIL_PRICES))
+    return days.agg(pearson(F.col("total_sales"), F.col("dcoilwtico")).alias("correlation"))
 
 
 def oil_correlation_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,7 @@ def transactions_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's sales and receipts as its two sources report them, before any join repeats or drops a day."""
+    """The sales and receipts of the stores that both sources report, before any join repeats or drops a day."""
     sales = sales_records(spark, data_dir, "store_nbr", "sales").groupBy("store_nbr").agg(total_sales())
     counts = clean_table(spark, data_dir, STORE_TRANSACTIONS).groupBy("store_nbr")
     return sales.join(counts.agg(total("transactions").alias("total_transactions")), "store_nbr")
