@@ -1,22 +1,24 @@
 """Reading and writing CSV, JSON, monthly Parquet folders and database tables."""
 
+import csv
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests.datasets import day
 from tests.support import Interruption, assert_rows, embedded_database, file_stamps, frame, interrupt_write
-from tillscope.sources.csv_files import read_csv, write_csv
+from tillscope.sources import csv_files, csv_records
+from tillscope.sources.csv_files import BadCsv, read_csv, write_csv
 from tillscope.sources.database import PASSWORD_VARIABLE, Database
-from tillscope.sources.files import read_note, write_note
+from tillscope.sources.files import Journal, read_note, write_note
 from tillscope.sources.json_files import read_json, write_json
 from tillscope.sources.monthly import MonthlyTable
 from tillscope.sources.parquet import store
-from tillscope.sources.scratch import materialize, output_folder
+from tillscope.sources.scratch import materialize, output_folder, scratch_scope
 from tillscope.sources.tables import HOLIDAY_EVENTS, OIL_PRICES
 
 JAN, FEB, MAR = day("2015-01-31"), day("2015-02-01"), day("2015-03-15")
@@ -50,12 +52,54 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
         "date,dcoilwtico\n2015-02-30,1\n",
         "date,dcoilwtico\n2015-01-31,1,2\n",
         "date,price\n2015-01-31,1\n",
+        *(f"date,dcoilwtico\n2015-01-31,{number}\n" for number in ("12d", "7f", "0x1p3", "NaN", "Inf", "1e999", " 1")),
+        "date,dcoilwtico\n2015-01-31\n",
+        'date,dcoilwtico\n2015-01-31,"1\n2015-02-01,2\n',
+        "date,dcoilwtico,date\n",
+        "",
     ],
 )
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, text):
     (tmp_path / "oil.csv").write_text(text)
-    with pytest.raises(Py4JJavaError):
-        read_csv(spark, str(tmp_path / "oil.csv"), OIL_PRICES.schema).collect()
+    with pytest.raises(BadCsv, match="oil.csv"):
+        read_csv(spark, str(tmp_path / "oil.csv"), OIL_PRICES.schema)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request, monkeypatch) -> None:
+    if request.param == "large":
+        monkeypatch.setattr(csv_files, "SMALL_SOURCE_BYTES", 0)
+
+
+def test_each_csv_file_is_read_by_its_own_header_and_must_have_one(spark, tmp_path, any_size):
+    (tmp_path / "a.csv").write_text("\N{BYTE ORDER MARK}date,dcoilwtico\n2015-01-31,1.5E2\n\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_bytes(b'note,"dcoilwtico",date\r\nx,2,2015-02-01')
+    assert_rows(read_csv(spark, str(tmp_path), OIL_PRICES.schema), [(JAN, 150), (FEB, 2)])
+    (tmp_path / "c.csv").touch()
+    with pytest.raises(BadCsv, match="no header"):
+        read_csv(spark, str(tmp_path), OIL_PRICES.schema)
+
+
+def test_a_large_csv_file_with_a_stray_quote_is_scanned_once_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "records_across_lines", pytest.fail)
+    (tmp_path / "large.csv").write_text('n,text\n2,12" PIZZA\n' + f"1,{'a' * 200}\n" * 5000)
+    rows = read_csv(spark, str(tmp_path / "large.csv"))
+    assert len(rows.inputFiles()) > 1 and rows.count() == 5001 and rows.where("n = 2").first().text == '12" PIZZA'
+
+
+def test_records_that_span_lines_chunks_and_tasks_survive_exactly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "SMALL_SOURCE_BYTES", 0)
+    monkeypatch.setattr(csv_records, "CHUNK_LINES", 3)
+    session, rng = spark.newSession(), random.Random(3)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    pieces = ["\n", "\r\n", "\r", '"', ",", "é", "7,x,y\n", ',"\n', "\n" * 9]
+    rows = [(n, *("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in "ab")) for n in range(600)]
+    with open(tmp_path / "t.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([("n", "a", "b"), *rows, (600, "line\n" * 2000, "z")])
+        file.write('601,12" PIZZA,"x\r\ny"')
+    found = read_csv(session, str(tmp_path / "t.csv"))
+    assert len(found.inputFiles()) > 1
+    assert_rows(found, [*rows, (600, "line\n" * 2000, "z"), (601, '12" PIZZA', "x\r\ny")])
 
 
 def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
@@ -90,6 +134,26 @@ def test_a_half_written_note_reads_as_none(spark, tmp_path):
     assert [read_note(spark, str(tmp_path / name)) for name in ("whole", "half", "absent")] == [{"a": [1]}, None, None]
 
 
+@pytest.mark.parametrize("remains", [b"", b'[3, "th'])
+def test_a_journal_falls_back_to_its_last_whole_note(spark, tmp_path, remains):
+    journal = Journal(spark, str(tmp_path))
+    for value in ("first", "second", "third"):
+        journal.write(value)
+    (tmp_path / "odd.json").write_bytes(remains)
+    assert journal.read() == "second"
+    journal.write("fourth")
+    assert Journal(spark, str(tmp_path)).read() == "fourth"
+
+
+def test_a_scope_frees_its_own_tables_and_keeps_its_result(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with scratch_scope() as keep:
+        step = materialize(earlier, "step")
+        result = keep(step, "result")
+    assert not any(Path(urlparse(name).path).exists() for name in step.inputFiles())
+    assert earlier.count() == result.count() == 3
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3), "t").inputFiles()
@@ -145,3 +209,12 @@ def test_a_database_table_is_replaced_and_keeps_its_values(spark):
     assert_rows(database.select(spark, "SELECT * FROM t"), rows)
     assert database.count_rows(spark, ["t"]) == {"t": 2}
     assert database.password not in repr(database)
+
+
+def test_months_of_a_database_table_are_replaced_and_read_back_over_several_connections(spark):
+    database, schema = embedded_database(), "date date, n int"
+    database.replace_table(frame(spark, [(JAN, 1), (FEB, 2), (MAR, 3), (None, 4)], schema), "t")
+    assert database.replace_months(frame(spark, [(MAR, 30)], schema), "t", [(2015, 1), (2015, 3)]) == 1
+    rows = database.read_table(spark, "t", split_by="date")
+    assert rows.rdd.getNumPartitions() == database.max_connections
+    assert_rows(rows, [(FEB, 2), (MAR, 30), (None, 4)])
