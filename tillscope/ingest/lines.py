@@ -1,5 +1,7 @@
 """From one row per file to one row per line."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,13 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def file_lines(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def file_lines(
+    files: DataFrame, block_lines: int = BLOCK_LINES, from_header: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One row per line: ``file_id``, the file's ``header`` line and ``n_lines``, ``line_no`` from 1 and ``line``.
 
-    Empty lines are counted and returned. A file without content has one empty line.
+    Empty lines are counted and returned. A file without content has one empty line. ``from_header`` names further
+    columns that follow from ``header``; they are computed for each block of lines, not for each line.
     """
     lines = F.col("_lines")
     starts = F.sequence(F.lit(1), F.size(lines), F.lit(block_lines))
@@ -31,9 +36,12 @@ def file_lines(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         F.transform(starts, lambda start: F.slice(lines, start, block_lines)).alias("_blocks"),
     )
     about_file = ["file_id", "header", "n_lines"]
+    extra = dict(from_header or {})
+    line_no = (F.col("_block") * block_lines + F.col("_offset") + 1).alias("line_no")
     return (
         whole_files.select(*about_file, F.posexplode_outer("_blocks").alias("_block", "_part"))
         .repartition("file_id", "_block")
-        .select(*about_file, "_block", F.posexplode("_part").alias("_offset", "line"))
-        .select(*about_file, (F.col("_block") * block_lines + F.col("_offset") + 1).alias("line_no"), "line")
+        .select("*", *(value.alias(name) for name, value in extra.items()))
+        .select(*about_file, *extra, "_block", F.posexplode("_part").alias("_offset", "line"))
+        .select(*about_file, *extra, line_no, "line")
     )

@@ -1,9 +1,12 @@
 """Checking and loading sales exports. A bad line is set aside with its reason and never fails the rest of its file."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.csv_text import field_value, parse_date, parse_decimal, parse_integer, split_fields
+from tillscope.functions.csv_text import field_value, names_once, parse_date, parse_decimal, parse_integer, split_fields
 from tillscope.ingest.lines import computed_once, file_lines
 from tillscope.sources.parquet import read_table, store
 from tillscope.sources.scratch import output_folder
@@ -29,26 +32,34 @@ def _first_problem() -> Column:
     text, record = F.col("_text"), F.col("_record")
     return F.coalesce(
         F.when((F.col("n_lines") == 1) & (F.col("header") == ""), EMPTY),
-        F.when(F.col("header") != SALES_HEADER, BAD_HEADER),
+        F.when(~F.col("_header_fits"), BAD_HEADER),
         F.when(F.col("_fields").isNull(), "broken_quoting"),
-        F.when(F.size("_fields") != len(_PARSERS), "wrong_field_count"),
+        F.when(F.size("_fields") != F.size("_names"), "wrong_field_count"),
         *(F.when(text[name].isNull(), f"missing_{name}") for name in _REQUIRED),
         *(F.when(text[name].isNotNull() & record[name].isNull(), f"invalid_{name}") for name in _PARSERS),
     )
 
 
-def parse_sales_files(files: DataFrame) -> DataFrame:
+def parse_sales_files(files: DataFrame, by_name: bool = False) -> DataFrame:
     """One row for each file's first line and each later non-empty line, with the six typed sales columns.
 
+    A header has to be exactly the usual one or, with ``by_name``, to name each of the six columns once, anywhere.
     ``reason`` says why a line is rejected. It is null for a good record and for a correct header.
     """
-    lines = file_lines(files).where((F.col("line_no") == 1) | (F.col("line") != ""))
+    if by_name:
+        names = F.transform(split_fields(F.col("header")), field_value)
+        fits = F.coalesce(reduce(and_, (names_once(names, name) for name in _PARSERS)), F.lit(False))
+    else:
+        names, fits = F.lit(list(_PARSERS)), F.col("header") == SALES_HEADER
+    lines = file_lines(files, from_header={"_names": names, "_header_fits": fits})
+    lines = lines.where((F.col("line_no") == 1) | (F.col("line") != ""))
     lines = computed_once(lines, "_fields", split_fields(F.col("line")))
-    texts = [field_value(F.get("_fields", index)).alias(name) for index, name in enumerate(_PARSERS)]
+    places = {name: (F.array_position("_names", name) - 1).cast("int") for name in _PARSERS}
+    texts = [field_value(F.get("_fields", place)).alias(name) for name, place in places.items()]
     lines = computed_once(lines, "_text", F.struct(*texts))
     values = [parse(F.col("_text")[name]).alias(name) for name, parse in _PARSERS.items()]
     lines = computed_once(lines, "_record", F.struct(*values))
-    correct_header = (F.col("line_no") == 1) & (F.col("header") == SALES_HEADER)
+    correct_header = (F.col("line_no") == 1) & F.col("_header_fits")
     reason = F.when(~correct_header, _first_problem()).alias("reason")
     return lines.select("file_id", "line_no", "line", reason, "_record.*")
 
@@ -101,3 +112,9 @@ def ingest_sales_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     stored = store(lines, f"{output_folder(spark, out_dir)}/sales_lines", partition_by=["outcome"])
     return good_records(stored.where(F.col("outcome") == "loaded").drop("outcome"))
+
+
+def load_sales_by_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the exports by the names in their headers, so that files with reordered or added columns load too."""
+    parsed = parse_sales_files(read_table(spark, data_dir, SALES_FILES), by_name=True)
+    return store(good_records(parsed), f"{output_folder(spark, out_dir)}/sales_by_header")

@@ -1,16 +1 @@
-SELECT file_id, line_no,
-       try_cast(fields[1] AS BIGINT) AS id,
-       try_cast(fields[2] AS DATE) AS date,
-       try_cast(fields[3] AS BIGINT) AS store_nbr,
-       fields[4] AS family,
-       try_cast(fields[5] AS DOUBLE) AS sales,
-       try_cast(fields[6] AS BIGINT) AS onpromotion,
-       coalesce(len(fields) = 6
-                AND id IS NOT NULL AND fields[1] SIMILAR TO '-?[0-9]+'
-                AND date >= DATE '0001-01-01' AND fields[2] SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}'
-                AND store_nbr IS NOT NULL AND fields[3] SIMILAR TO '-?[0-9]+'
-                AND (fields[5] IS NULL OR fields[5] SIMILAR TO '-?[0-9]+(\.[0-9]+)?')
-                AND (fields[6] IS NULL OR onpromotion IS NOT NULL AND fields[6] SIMILAR TO '-?[0-9]+'),
-                false) AS good
-FROM export_lines
-WHERE header = 'id,date,store_nbr,family,sales,onpromotion' AND line_no > 1 AND line <> ''
+SELECT * EXCLUDE (header) FROM named_sales_lines WHERE header = 'id,date,store_nbr,family,sales,onpromotion'
