@@ -4,10 +4,12 @@ import random
 from datetime import date, datetime, timedelta
 
 from tillscope.sources.tables import (
+    CITY_INDICATORS,
     DAILY_SALES,
     HOLIDAY_EVENTS,
     OIL_PRICES,
     OIL_QUOTES,
+    PROMOTION_PLAN,
     SALES_FEED,
     SALES_FILES,
     STORE_TRANSACTIONS,
@@ -101,6 +103,9 @@ def awkward_exports() -> list[tuple]:
         f"\n{HEADER}\n{good}\n",
         f"{HEADER.replace(',', ';')}\n{good.replace(',', ';')}\n",
         'flag,"n, m",,x,day,none\nTRUE,1,9223372036854775808,1.5E-3,2016-02-29,""\nfalse,-2,1,7,,\nshort,line\n',
+        'onpromotion,,"sales",family,store_nbr,date,id\n0,x,2.5,TEA,7,2014-04-01,1\n0,2.5,TEA,7,2014-04-01,1\n',
+        f"{HEADER},id\n{good},1\n",
+        f"{HEADER.upper()}\n{good}\n",
     ]
     return [(file_id, "export.csv", content) for file_id, content in enumerate(contents, start=1)]
 
@@ -149,6 +154,15 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
         price = None if hours < 4 or 20 < hours < 35 or hours > 56 else maybe(rng.randrange(320, 720) / 8)
         return quote_id, datetime(2016, 2, 25, 2, 30, 0, 1) + timedelta(hours=8 * hours), price
 
+    def plan_entry(plan_id: int) -> tuple:
+        _, planned_day, store, family, _, _ = rng.choice(sales[:40])
+        coming_day = max(days) + timedelta(rng.choice([0, 1, 2, 28, 29]))
+        return plan_id, rng.choice([planned_day, coming_day]), store, family, maybe(rng.choice([0, 0, 2, -1]))
+
+    def city_report(report_id: int) -> tuple:
+        figures = rng.randrange(10**6), rng.randrange(10**5) / 8, rng.randrange(8) / 8
+        return report_id, maybe(rng.choice(["Ava", " ava", "North", "Nowhere"])), *map(maybe, figures)
+
     store_days = sorted({(rng.choice(days + span[:9]), rng.choice([1, 2, 3, -4, 99])) for _ in range(500)})
     return {
         DAILY_SALES: with_copies(sales),
@@ -159,4 +173,6 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
         SALES_FEED: with_copies([delivery(feed_id) for feed_id in range(150)]),
         SALES_FILES: awkward_exports(),
         OIL_QUOTES: with_copies([quote(quote_id) for quote_id in range(200)]),
+        PROMOTION_PLAN: with_copies([plan_entry(plan_id) for plan_id in range(150)]),
+        CITY_INDICATORS: with_copies([city_report(report_id) for report_id in range(12)]),
     }

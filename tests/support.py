@@ -23,9 +23,17 @@ from tillscope.definitions import definition_sql
 from tillscope.sources.database import Database
 from tillscope.sources.monthly import MonthlyTable
 from tillscope.sources.parquet import table_path
-from tillscope.sources.tables import BATCH_SOURCES, OIL_QUOTES, SALES_FEED, SALES_FILES, Table
-
-ALL_TABLES = (*BATCH_SOURCES, SALES_FEED, SALES_FILES, OIL_QUOTES)
+from tillscope.sources.tables import (
+    BATCH_SOURCES,
+    CITY_INDICATORS,
+    OIL_QUOTES,
+    PROMOTION_PLAN,
+    SALES_FEED,
+    SALES_FILES,
+    Table,
+)
+
+ALL_TABLES = (*BATCH_SOURCES, SALES_FEED, SALES_FILES, OIL_QUOTES, PROMOTION_PLAN, CITY_INDICATORS)
 
 
 def sample_folder(name: str) -> str:

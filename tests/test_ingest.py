@@ -45,7 +45,7 @@ def test_good_lines_are_loaded_and_all_others_quarantined_with_a_reason(spark, a
 
 def test_every_file_gets_a_verdict(spark, awkward_dir):
     checked = [(1, "bad_lines", 5, 17, 5), (2, "ok", 2, 0, None), (3, "bad_lines", 0, 1, 2), (4, "ok", 0, 0, None)]
-    rejected = [(file_id, "empty" if file_id < 8 else "bad_header", 0, 0, None) for file_id in range(5, 11)]
+    rejected = [(file_id, "empty" if file_id < 8 else "bad_header", 0, 0, None) for file_id in range(5, 14)]
     assert_rows(validate_sales_files(spark, awkward_dir), checked + rejected)
 
 

@@ -9,31 +9,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import day
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame
 from tillscope.functions.arithmetic import percent_change, settled, total
 from tillscope.functions.flags import has_promotion, is_national_holiday
 from tillscope.functions.statistics import line_slope, line_value, pearson
-from tillscope.operators.distinct import count_copies, distinct_rows
-from tillscope.operators.joins import join_as_of, join_day_offsets, join_null_safe
-from tillscope.operators.profiling import column_profile, tally
+from tillscope.operators.joins import join_as_of, join_day_offsets, join_null_safe, look_up
+from tillscope.operators.profiling import column_profile, repeated_rows, tally
 from tillscope.operators.quantiles import exact_quantiles
 from tillscope.operators.ranking import tail_k, top_k, top_k_per_group
 from tillscope.operators.reshape import to_cells, to_matrix
 
 
-@pytest.mark.parametrize("max_broadcast_blocks", [1000, 0])
 @pytest.mark.parametrize("hot_copies", [0, 5000])
-def test_copies_are_counted_alike_under_every_plan(spark, max_broadcast_blocks, hot_copies):
+def test_copies_are_counted_exactly(spark, hot_copies):
     keys = [*range(-70, 300), -(2**63), 2**63 - 1, None]
     rows = [(key, "a") for key in keys]
     rows += [(63, "a"), (-1, "a"), (-1, "other"), (None, "a"), (None, None), (2**63 - 1, "a"), (-(2**63), "a")]
     rows += [(130, "a")] * 2 + [(200, "a")] * 3 + [(201, "a")] + [(260, "a")] * hot_copies
     table = frame(spark, random.Random(1).sample(rows, len(rows)), "id bigint, text string")
-    assert_rows(count_copies(table, "id", max_broadcast_blocks), [(*row, n) for row, n in Counter(rows).items()])
+    assert_rows(repeated_rows(table), [(*row, n) for row, n in Counter(rows).items() if n > 1])
 
 
-def test_distinct_rows_does_not_shuffle_a_table_without_copies(spark):
-    assert "Exchange" not in plan_of(distinct_rows(spark.range(1000), "id"))
+def test_a_lookup_suffixes_every_clashing_column(spark):
+    rows = frame(spark, [(1, 10, 20, 30), (None, 0, 0, 0)], "key int, a int, a_2 int, `b.c` int")
+    lookup = frame(spark, [(11, 1, 21, 31, 41), (0, None, 0, 0, 0)], "A int, key int, `b.c` int, `b.c_2` int, d int")
+    joined = look_up(rows, lookup, ["key"], suffix="_2")
+    assert joined.columns == ["key", "a", "a_2", "b.c", "A_2_2", "b.c_2_2", "b.c_2", "d"]
+    assert_rows(joined, [(1, 10, 20, 30, 11, 21, 31, 41), (None, 0, 0, 0, None, None, None, None)])
 
 
 def test_rankings_break_ties_by_key_and_put_nulls_last(spark):

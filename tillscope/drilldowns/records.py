@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tillscope.functions.calendar import in_years, iso_weekday, year_and_month
 from tillscope.functions.flags import has_promotion, is_national_holiday
 from tillscope.operators.joins import join_day_offsets, offset_days
-from tillscope.plans.consolidation import EVENT_TYPE, join_holidays, join_oil, join_stores, join_transactions
+from tillscope.plans.consolidation import (
+    EVENT_TYPE,
+    by_store_day,
+    join_holidays,
+    join_oil,
+    join_stores,
+    join_transactions,
+)
 from tillscope.plans.facts import HOLIDAY_FLAG, one_fact_per_row, roll_up, weighted_by_events
 from tillscope.plans.holidays import DAYS_AROUND, holiday_dates
 from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, sales_records, wide_sales
@@ -29,7 +36,8 @@ _CHART_DEFAULTS = {"family": "UNKNOWN", "sales": 0.0, "onpromotion": 0}
 
 def sales_with_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its store's place and format."""
-    return join_stores(sales_records(spark, data_dir), clean_table(spark, data_dir, STORES))
+    stores = clean_table(spark, data_dir, STORES)
+    return by_store_day(sales_records(spark, data_dir), lambda store_days: join_stores(store_days, stores))
 
 
 def sales_with_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

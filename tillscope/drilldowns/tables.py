@@ -47,7 +47,7 @@ def source_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each source have an identical twin."""
     twins = total("n_copies").alias("n_duplicated")
-    return for_each_source(spark, data_dir, lambda table, rows: repeated_rows(rows, table.numbered_by).agg(twins))
+    return for_each_source(spark, data_dir, lambda _, rows: repeated_rows(rows).agg(twins))
 
 
 def _cleaning_effect(table: Table, raw: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins on keys that may be null, and lookups by calendar day."""
+"""Joins on keys that may be null, lookups whose columns may clash, and lookups by calendar day."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], suffix: str = "_right") -> DataFrame:
+    """Add the other columns of the matching rows of ``lookup``, or nulls. A null key matches nothing.
+
+    An added column whose name ``rows`` already has gets the ``suffix``, as often as it takes to make the name free.
+    """
+    own = {name.lower() for name in rows.columns}
+    taken, new_names = own | {name.lower() for name in lookup.columns}, {}
+    for name in (name for name in lookup.columns if name not in keys):
+        new_names[name] = name
+        while name.lower() in own and new_names[name].lower() in taken:
+            new_names[name] += suffix
+        taken.add(new_names[name].lower())
+    joined = rows.join(lookup.withColumnsRenamed(new_names), list(keys), "left")
+    return joined.select(*(f"`{name.replace('`', '``')}`" for name in [*rows.columns, *new_names.values()]))
+
+
 def per_day(rows: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate fixed-size ``measures`` to one row per date, marked for broadcast.
 

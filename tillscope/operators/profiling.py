@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import total
 from tillscope.functions.sketches import distinct_sketch
-from tillscope.operators.distinct import count_copies
 from tillscope.operators.reshape import stack
 
 
@@ -49,17 +48,20 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return rows.agg(counts.alias("_columns")).select(F.inline("_columns"))
 
 
-def repeated_rows(rows: DataFrame, key: str | None = None) -> DataFrame:
-    """Each row that occurs more than once, with its ``n_copies``. ``key`` is as for ``count_copies``."""
-    return count_copies(rows, key).where(F.col("n_copies") > 1)
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies"))
 
 
-def column_profile(rows: DataFrame, key: str | None = None, date_column: str | None = None) -> DataFrame:
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Each row that occurs more than once, with its ``n_copies``. Nulls are equal."""
+    return _count_copies(rows).where(F.col("n_copies") > 1)
+
+
+def column_profile(rows: DataFrame, date_column: str | None = None) -> DataFrame:
     """One row per column with its type and null count, beside figures for the whole table.
 
     ``n_duplicated`` counts every row that has an identical twin, so three equal rows count three times.
     ``min_date`` and ``max_date`` give the range of ``date_column`` as text, and are null without one.
-    ``key`` is as for ``count_copies``.
     """
     copies, types = F.col("n_copies"), dict(rows.dtypes)
     dates = F.col(date_column) if date_column else F.lit(None).cast("date")
@@ -75,7 +77,7 @@ def column_profile(rows: DataFrame, key: str | None = None, date_column: str | N
         "min_date": F.min(dates).cast("string"),
         "max_date": F.max(dates).cast("string"),
     }
-    profile = count_copies(rows, key).agg(columns.alias("_columns"), *(v.alias(name) for name, v in table.items()))
+    profile = _count_copies(rows).agg(columns.alias("_columns"), *(v.alias(name) for name, v in table.items()))
     return profile.select(F.inline("_columns"), *table)
 
 

@@ -4,37 +4,35 @@ All lookups are left joins against clean tables, so a missing match leaves nulls
 no hints. Stores and transactions grow with the chain, so Spark broadcasts them only while they are small.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillscope.operators.joins import join_null_safe
+from tillscope.functions.calendar import on_days
+from tillscope.operators.joins import look_up
 from tillscope.sources.tables import HOLIDAY_EVENTS, OIL_PRICES, STORE_TRANSACTIONS, STORES
 
 LOOKUP_TABLES = (STORES, STORE_TRANSACTIONS, OIL_PRICES, HOLIDAY_EVENTS)
+STORE_DAY = ("store_nbr", "date")
 
 # The name of an event's type in the wide table, where ``type`` is the store's.
 EVENT_TYPE = "type_right"
 
 
-def _look_up(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
-    added = [name for name in lookup.columns if name not in keys]
-    return rows.join(lookup, list(keys), "left").select(*rows.columns, *added)
-
-
 def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the store's city, state, type and cluster."""
-    return _look_up(rows, stores, "store_nbr")
+    """Add the store's city, state, type and cluster. Sales records should get them through ``by_store_day``."""
+    return look_up(rows, stores, ["store_nbr"])
 
 
 def join_transactions(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add the store-day's number of receipts, which then repeats on all rows of that store-day."""
-    return _look_up(rows, transactions, "store_nbr", "date")
+    return look_up(rows, transactions, STORE_DAY)
 
 
 def join_oil(rows: DataFrame, oil: DataFrame) -> DataFrame:
     """Add the oil price of the exact date. Days on which the market was closed stay null."""
-    return _look_up(rows, oil, "date")
+    return look_up(rows, oil, ["date"])
 
 
 def join_holidays(rows: DataFrame, events: DataFrame) -> DataFrame:
@@ -42,22 +40,28 @@ def join_holidays(rows: DataFrame, events: DataFrame) -> DataFrame:
 
     Two events on a date give two rows, and every total over the wide table counts both.
     """
-    return _look_up(rows, events.withColumnRenamed("type", EVENT_TYPE), "date")
+    return look_up(rows, events.withColumnRenamed("type", EVENT_TYPE), ["date"])
+
 
+def by_store_day(rows: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that ``describe`` gives the distinct store-days of ``rows``, which is read twice.
 
-def consolidate(sales: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Build wide rows from sales records and the clean lookup tables. The multiplying join comes last."""
-    wide = join_stores(sales, lookups[STORES.name])
-    wide = join_transactions(wide, lookups[STORE_TRANSACTIONS.name])
-    wide = join_oil(wide, lookups[OIL_PRICES.name])
-    return join_holidays(wide, lookups[HOLIDAY_EVENTS.name])
+    Lookups for store-days have no hot keys, as a store has one a day at most. However many there are, and however
+    large their tables, ``rows`` itself is shuffled once at most, and a store's rows are spread over its days.
+    """
+    return look_up(rows, describe(rows.select(*STORE_DAY).distinct()), STORE_DAY)
 
 
-def consolidate_by_store_day(sales: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """The same wide rows, for a chain whose stores are too many to broadcast. ``sales`` is read twice.
+def consolidate(sales: DataFrame, lookups: Mapping[str, DataFrame], days: Collection[date] | None = None) -> DataFrame:
+    """Build wide rows from sales records and the clean lookup tables.
 
-    All four lookups depend only on the store and the date. They are made for the distinct store-days, which have no
-    hot keys, so the sales themselves are shuffled once instead of twice.
+    If the records are known to lie on some ``days``, only those days' receipts are read.
     """
-    keys = ["store_nbr", "date"]
-    return join_null_safe(sales, consolidate(sales.select(keys).distinct(), lookups), keys)
+    receipts = lookups[STORE_TRANSACTIONS.name]
+
+    def describe(store_days: DataFrame) -> DataFrame:
+        wide = join_stores(store_days, lookups[STORES.name])
+        wide = join_transactions(wide, receipts if days is None else receipts.where(on_days(days)))
+        return join_holidays(join_oil(wide, lookups[OIL_PRICES.name]), lookups[HOLIDAY_EVENTS.name])
+
+    return by_store_day(sales, describe)

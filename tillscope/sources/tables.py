@@ -17,16 +17,11 @@ from pyspark.sql.types import (
 
 @dataclass(frozen=True)
 class Table:
-    """A source table.
-
-    ``csv_file`` is its file name in the batch job's raw folder, if it arrives there. ``numbered_by`` is the column
-    with its running record number, if it has one.
-    """
+    """A source table. ``csv_file`` is its file name in the batch job's raw folder, if it arrives there."""
 
     name: str
     schema: StructType = field(compare=False, repr=False)
     csv_file: str | None = None
-    numbered_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -47,7 +42,7 @@ _SALES_RECORD = {
 }
 
 # Sales per day, store and product family. Rows with the same id are copies.
-DAILY_SALES = Table("daily_sales", _schema(**_SALES_RECORD), "train.csv", numbered_by="id")
+DAILY_SALES = Table("daily_sales", _schema(**_SALES_RECORD), "train.csv")
 
 # Place and format of each store. Rows with the same store_nbr are copies.
 STORES = Table(
@@ -79,18 +74,26 @@ HOLIDAY_EVENTS = Table(
 )
 
 # New and restated sales records. Rows with the same feed_id are copies.
-SALES_FEED = Table(
-    "sales_feed", _schema(feed_id=LongType(), received_at=TimestampNTZType(), **_SALES_RECORD), numbered_by="feed_id"
-)
+SALES_FEED = Table("sales_feed", _schema(feed_id=LongType(), received_at=TimestampNTZType(), **_SALES_RECORD))
 
 # Unparsed CSV exports of sales, one row per file.
 SALES_FILES = Table("sales_files", _schema(file_id=LongType(), file_name=StringType(), content=StringType()))
 
 # The oil price within the day. Rows with the same quote_id are copies.
-OIL_QUOTES = Table(
-    "oil_quotes",
-    _schema(quote_id=LongType(), quoted_at=TimestampNTZType(), dcoilwtico=DoubleType()),
-    numbered_by="quote_id",
+OIL_QUOTES = Table("oil_quotes", _schema(quote_id=LongType(), quoted_at=TimestampNTZType(), dcoilwtico=DoubleType()))
+
+# Planned promotions per day, store and family. A higher plan_id replaces earlier entries, and equal ones are copies.
+PROMOTION_PLAN = Table(
+    "promotion_plan",
+    _schema(plan_id=LongType(), date=DateType(), store_nbr=LongType(), family=StringType(), onpromotion=LongType()),
+)
+
+# Socioeconomic reports on cities. A higher report_id replaces a city's earlier reports, and equal ones are copies.
+CITY_INDICATORS = Table(
+    "city_indicators",
+    _schema(
+        report_id=LongType(), city=StringType(), population=LongType(), income=DoubleType(), oil_job_share=DoubleType()
+    ),
 )
 
 BATCH_SOURCES = (DAILY_SALES, STORES, STORE_TRANSACTIONS, OIL_PRICES, HOLIDAY_EVENTS)
