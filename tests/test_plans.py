@@ -1,13 +1,14 @@
 """Properties of the physical plans that decide whether the reports hold up on a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tests.support import plan_of
 from tillscope.catalog import reports
 from tillscope.plans.consolidation import consolidate
-from tillscope.plans.inputs import clean_lookups
+from tillscope.plans.inputs import clean_lookups, sales_records
 from tillscope.plans.suite import ANALYSES
 
 
@@ -53,15 +54,45 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in plan(spark, sample_dir, "top_stores_per_family")
 
 
-def test_lookups_too_large_to_broadcast_are_shuffled_and_a_hot_store_is_split(spark, sample_dir):
+def test_dropping_copies_runs_no_job_early_scans_once_and_thins_them_before_the_shuffle(spark, sample_dir):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "only builds a plan")
+    text = plan(spark, sample_dir, "sales_by_family")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not tracker.getJobIdsForGroup("planning") and text.count("ReadSchema: struct<id:") == 1
+    assert re.search(r"Exchange \(3\)\n.*HashAggregate \(2\)\n.*Scan parquet +\(1\)", text)
+
+
+@pytest.mark.parametrize("report", ["preview_wide_sales", "scoped_holiday_sales", "sales_with_stores"])
+def test_without_broadcasts_the_sales_are_shuffled_once_for_all_lookups_and_by_day(spark, sample_dir, report):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = re.sub(r"#\d+L?", "", plan(session, sample_dir, report))
+    keys = re.findall(r"Exchange\nInput \[\d+\]: \[id,.*\nArguments: hashpartitioning\((.*), \d+\)", text)
+    assert [key for key in keys if not key.startswith("id,")] == ["store_nbr, date"] and "Broadcast" not in text
+
+
+def test_a_hot_store_day_is_split(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     sales = session.range(0, 60_000, numPartitions=6).selectExpr(
-        "xxhash64(id) AS id", "date_add(DATE '2015-01-01', int(id % 500)) AS date", "if(id % 2 = 0, 1, id) AS store_nbr"
+        "xxhash64(id) AS id", "date_add(DATE '2015-01-01', int(id % 2)) AS date", "if(id % 2 = 0, 1, id) AS store_nbr"
     )
     wide = consolidate(sales, clean_lookups(session, sample_dir))
     wide.collect()
-    assert "SortMergeJoin(skew=true)" in plan_of(wide) and "Broadcast" not in plan_of(wide)
+    assert "Join(skew=true)" in plan_of(wide) and "Broadcast" not in plan_of(wide)
+
+
+def test_a_load_reads_only_the_receipts_of_its_days(spark, sample_dir):
+    wide = consolidate(sales_records(spark, sample_dir), clean_lookups(spark, sample_dir), [date(2015, 3, 4)])
+    filters = re.findall(r"PushedFilters: (.*)\nReadSchema: .*transactions:", plan_of(wide))
+    assert filters and all("2015-03-04" in pushed for pushed in filters)
+
+
+def test_a_version_diff_reads_ranges_of_ids_and_drops_copies_only_among_the_restated(spark, sample_dir):
+    text = plan(spark, sample_dir, "sales_version_diff")
+    assert re.search(r"PushedFilters: .*Or\(.*\nReadSchema: struct<id:", text)
+    assert re.search(r"HashAggregate \(\d+\)\n.*Join LeftSemi", text)

@@ -36,11 +36,6 @@ def months_of(days: Iterable[date]) -> set[Month]:
     return {(day.year, day.month) for day in days}
 
 
-def in_months(months: Collection[Month]) -> Column:
-    """Whether the ``year`` and ``month`` columns name one of ``months``."""
-    return month_number().isin([year * 12 + month for year, month in months])
-
-
 def in_years(first: int, last: int) -> Column:
     """Whether the date lies in the years ``first`` to ``last``. Unlike ``year(date)``, it can skip Parquet data."""
     return F.col("date").between(date(first, 1, 1), date(last, 12, 31))

@@ -11,7 +11,7 @@ from tillscope.plans.facts import total_sales
 from tillscope.plans.inputs import clean_lookups
 from tillscope.sources.monthly import MonthlyTable, distinct_days
 from tillscope.sources.parquet import stream_table
-from tillscope.sources.scratch import output_folder
+from tillscope.sources.scratch import cached, output_folder
 from tillscope.sources.tables import DAILY_SALES, SALES_FEED
 from tillscope.streaming.job import RecordLog, StreamJob
 
@@ -22,7 +22,9 @@ def consolidation_job(feed: DataFrame, lookups: Mapping[str, DataFrame], out_dir
     wide = RecordLog(consolidate(deliveries, lookups), f"{out_dir}/wide_deliveries", key=["feed_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        wide.append(consolidate(wide.unseen(batch, batch_id, distinct_days(batch)), lookups), batch_id)
+        days = distinct_days(batch)
+        with cached(wide.unseen(batch, batch_id, days)) as unseen:
+            wide.append(consolidate(unseen, lookups, days), batch_id)
 
     return StreamJob(deliveries, out_dir, apply_batch, wide.read)
 
