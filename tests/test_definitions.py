@@ -59,7 +59,7 @@ def test_result_is_the_same_when_series_are_too_long_for_one_task(spark, awkward
 
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_report_without_a_definition_copes_with_empty_tables(spark, empty_dir, name):
-    expected_rows = 22 if name == "approx_column_cardinality" else 0
+    expected_rows = {"approx_column_cardinality": 22, "explain_city_oil_sensitivity": 3}.get(name, 0)
     assert len(reports()[name](spark, empty_dir).collect()) == expected_rows
 
 

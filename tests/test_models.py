@@ -12,8 +12,8 @@ from tillscope.definitions import definition_sql
 from tillscope.models.assortment import segment_stores, similar_stores
 from tillscope.models.effects import sales_driver_regression
 from tillscope.models.levels import clipped_sales_baseline
-from tillscope.models.regions import explain_city_oil_sensitivity
-from tillscope.sources.tables import DAILY_SALES, HOLIDAY_EVENTS, OIL_PRICES
+from tillscope.models.regions import INDICATORS, explain_city_oil_sensitivity, indicator_effects, latest_reports
+from tillscope.sources.tables import CITY_INDICATORS, DAILY_SALES, HOLIDAY_EVENTS, OIL_PRICES
 
 
 @pytest.fixture(params=["larger_sample_dir", "awkward_dir"])
@@ -90,27 +90,19 @@ def test_clipping_keeps_borderline_and_constant_values_and_stops_after_five_pass
     assert_rows(clipped_sales_baseline(spark, write_data_folder(tmp_path, {DAILY_SALES: sales})), expected)
 
 
-def test_a_given_indicator_that_determines_the_sensitivity_explains_all_of_it(spark, larger_sample_dir):
-    cities = defined("oil_correlation_by_city", larger_sample_dir).dropna()
-    rows = [(city, n % 2, 10 - 4 * r, 1) for n, (city, r) in enumerate(cities.itertuples(index=False))]
-    indicators = frame(spark, rows, "city string, noise int, oil_jobs double, constant int")
-    best, noise, constant = explain_city_oil_sensitivity(spark, larger_sample_dir, indicators).collect()
-    assert tuple(best) == pytest.approx(("oil_jobs", len(cities), -1, 100, -0.25, 2.5))
-    assert noise.explained_pct < 100 and constant.explained_pct is None
-
-
-def test_proxy_indicators_are_fitted_like_given_ones(spark, data_dir):
-    sold = defined("sales_with_stores", data_dir).query("sales > 0")
-    sensitivity = defined("oil_correlation_by_city", data_dir).dropna().set_index("city").correlation
-    by_city, dates = sold.groupby("city"), sold.groupby(["city", "store_nbr"]).date
-    days_open = (dates.max() - dates.min()).map(lambda span: span.days + 1).groupby("city").sum()
-    families = sold.groupby(["city", "store_nbr", sold.family.map(repr)]).sales.sum()
-    top_family = families.groupby(["city", "store_nbr"]).max()
-    indicators = {
-        "n_stores": by_city.store_nbr.nunique(),
-        "sales_per_store_day": by_city.sales.sum() / days_open,
-        "promotion_share": sold.sales.where(sold.onpromotion > 0).groupby(sold.city).sum() / by_city.sales.sum(),
-        "top_family_share": top_family.groupby("city").sum() / by_city.sales.sum(),
-    }
-    fits = explain_city_oil_sensitivity(spark, data_dir).select("indicator", "correlation")
-    assert_rows(fits, [(name, sensitivity.corr(values)) for name, values in indicators.items()])
+def test_indicator_effects_are_those_of_least_squares(spark, larger_sample_dir):
+    newest = "SELECT * FROM city_indicators QUALIFY row_number() OVER (PARTITION BY city ORDER BY report_id DESC) = 1"
+    reports = run_sql(newest, larger_sample_dir).to_pandas()
+    cities = defined("oil_correlation_by_city", larger_sample_dir).merge(reports, on="city").dropna()
+    xs, y = cities[list(INDICATORS)], cities.correlation
+    effects, (unexplained,), *_ = np.linalg.lstsq((xs - xs.mean()) / xs.std(), y - y.mean(), rcond=None)
+    r_squared = 1 - unexplained / ((y - y.mean()) ** 2).sum()
+    expected = [(name, len(y), y.corr(xs[name]), effect, r_squared) for name, effect in zip(INDICATORS, effects)]
+    assert_rows(explain_city_oil_sensitivity(spark, larger_sample_dir), expected)
+
+
+def test_indicators_that_cannot_be_told_apart_have_correlations_but_no_effects(spark):
+    sensitivity = frame(spark, [(str(n), n / 10) for n in range(6)], "city string, correlation double")
+    reports = [(n, str(n), 1000 * n, 7.0 - 2 * n, 0.5 * (n in (0, 4))) for n in range(6)] + [(9, "5", 1, None, 0.1)]
+    fits = indicator_effects(sensitivity, latest_reports(frame(spark, reports, CITY_INDICATORS.schema)))
+    assert_rows(fits, [(name, 5, r, None, None) for name, r in zip(INDICATORS, [1, -1, 0])])

@@ -20,6 +20,6 @@ def is_national_holiday(event_type: str = "type") -> Column:
     return is_observed(event_type) & F.col("locale").eqNullSafe(NATIONAL)
 
 
-def has_promotion() -> Column:
+def has_promotion(count: str = "onpromotion") -> Column:
     """Whether any item of the family was on promotion; null if that is unknown."""
-    return F.col("onpromotion") > 0
+    return F.col(count) > 0

@@ -1,10 +1,17 @@
 """Aggregates for correlation and line fitting. Each skips the rows in which either side is null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillscope.functions.arithmetic import RELIABLE_DIGITS
 
+# Predictors whose correlation matrix has a smaller determinant than this cannot be told apart.
+_MIN_DETERMINANT = 1e-11
+
+Matrix = Sequence[Sequence[Column]]
+
 
 def differ(low: Column, high: Column) -> Column:
     """Whether ``high`` exceeds ``low`` by more than the noise of floating-point sums."""
@@ -40,3 +47,19 @@ def line_slope(x: Column, y: Column) -> Column:
 def line_value(x: Column, y: Column, at: Column) -> Column:
     """Aggregate: the height of that line where x equals ``at``, a constant or another aggregate."""
     return F.regr_avgy(y, x) + line_slope(x, y) * (at - F.regr_avgx(y, x))
+
+
+def _determinant(matrix: Matrix) -> Column:
+    (a, b, c), (d, e, f), (g, h, i) = matrix
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+
+
+def safe_determinant(covariances: Matrix) -> Column:
+    """The determinant of three predictors' covariances; null if the predictors cannot be told apart."""
+    determinant, variances = _determinant(covariances), covariances[0][0] * covariances[1][1] * covariances[2][2]
+    return F.when(determinant > _MIN_DETERMINANT * variances, determinant)
+
+
+def solve_three(covariances: Matrix, with_target: Sequence[Column], determinant: Column) -> list[Column]:
+    """The least-squares coefficients of three predictors, by Cramer's rule."""
+    return [_determinant([*covariances[:i], with_target, *covariances[i + 1 :]]) / determinant for i in range(3)]

@@ -1,13 +1,14 @@
 """Separating influences that occur together: promotions from holidays and oil, and stores from their trading days."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.functions.calendar import day_number
 from tillscope.functions.flags import has_promotion
-from tillscope.functions.statistics import varies
-from tillscope.operators.joins import per_day
+from tillscope.functions.statistics import safe_determinant, solve_three, varies
 from tillscope.plans.consolidation import join_holidays, join_oil
 from tillscope.plans.facts import HOLIDAY_FLAG, facts_of_wide
 from tillscope.plans.inputs import clean_table, sales_records, store_days
@@ -16,16 +17,6 @@ from tillscope.sources.tables import HOLIDAY_EVENTS, OIL_PRICES
 
 INDEX_SWEEPS = 10
 
-# Predictors whose correlation matrix has a smaller determinant than this cannot be told apart.
-_MIN_DETERMINANT = 1e-11
-
-Matrix = Sequence[Sequence[Column]]
-
-
-def _determinant(matrix: Matrix) -> Column:
-    (a, b, c), (d, e, f), (g, h, i) = matrix
-    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
-
 
 def family_effects(wide: DataFrame) -> DataFrame:
     """Per family, the least-squares effects of a promotion, a national holiday and the oil price on sales.
@@ -50,36 +41,39 @@ def family_effects(wide: DataFrame) -> DataFrame:
         )
     )
     *covariances, with_sales = [[F.col("_covariances")[i][j] for j in range(3)] for i in range(4)]
-    determinant = _determinant(covariances)
-    variances = covariances[0][0] * covariances[1][1] * covariances[2][2]
-    solvable = moments.withColumn(
-        "_determinant", F.when(F.col("_all_vary") & (determinant > _MIN_DETERMINANT * variances), determinant)
-    )
-    effects = {
-        name: _determinant([*covariances[:i], with_sales, *covariances[i + 1 :]]) / F.col("_determinant")
-        for i, name in enumerate(predictors)
-    }
+    solvable = moments.withColumn("_determinant", F.when(F.col("_all_vary"), safe_determinant(covariances)))
+    effects = dict(zip(predictors, solve_three(covariances, with_sales, F.col("_determinant")), strict=True))
     intercept = F.element_at("_means", -1) - sum(F.col(name) * F.col("_means")[i] for i, name in enumerate(predictors))
     return solvable.withColumns(effects).select("family", "n_rows", intercept.alias("intercept"), *predictors)
 
 
+def _mean_beyond(date_effects: Mapping[int, float]) -> Column:
+    """The mean, over a store's ``days``, of what the effects by day number leave unexplained."""
+    first, last = min(date_effects, default=0), max(date_effects, default=0)
+    # One constant instead of a call into the JVM for each of thousands of days.
+    listed = json.dumps([date_effects.get(day) for day in range(first, last + 1)])
+    effects = F.from_json(F.lit(listed), "array<double>")
+    unexplained = F.aggregate("days", F.lit(0.0), lambda so_far, entry: so_far + entry.y - effects[entry.day - first])
+    return unexplained / F.size("days")
+
+
 def store_indexes(days: DataFrame, sweeps: int = INDEX_SWEEPS) -> DataFrame:
     """Split log store-day totals into a date effect and a store effect, and return each store's as a factor.
 
     Store effects start at 0. A sweep sets the date effects to the mean of what the stores leave unexplained, and
-    then the reverse. Only days with a positive total count. They are partitioned by store once, so a sweep
-    exchanges no more than one row per date and task.
+    then the reverse. Only days with a positive total count. Each store's days are gathered into one row, which the
+    calendar bounds, so a sweep is one scan that exchanges no more than one row per date and task.
     """
-    positive = days.where(F.col("sales") > 0).select("store_nbr", "date", F.log("sales").alias("y"))
-    observations = materialize(positive, "observations").dropna().repartition("store_nbr")
-    y, with_store_effect = F.col("y"), observations.withColumn("store_effect", F.lit(0.0))
+    positive = days.where(F.col("sales") > 0).select("store_nbr", day_number().alias("day"), F.log("sales").alias("y"))
+    stores = positive.groupBy("store_nbr").agg(F.collect_list(F.struct("day", "y")).alias("days"))
+    stores = materialize(stores, "observations")
+    store_effect = F.lit(0.0)
     for _ in range(sweeps):
-        date_effects = per_day(with_store_effect, F.avg(y - F.col("store_effect")).alias("date_effect"))
-        store_effect = F.avg(y - F.col("date_effect")).over(Window.partitionBy("store_nbr"))
-        with_store_effect = observations.join(date_effects, "date").withColumn("store_effect", store_effect)
-    return with_store_effect.groupBy("store_nbr").agg(
-        F.count("*").alias("n_days"), F.exp(F.max("store_effect")).alias("sales_index")
-    )
+        residuals = stores.withColumn("store_effect", store_effect).select("store_effect", F.inline("days"))
+        date_effects = residuals.groupBy("day").agg(F.avg(F.col("y") - F.col("store_effect")))
+        store_effect = _mean_beyond(dict(date_effects.collect()))
+    n_days = F.size("days").cast("bigint").alias("n_days")
+    return stores.select("store_nbr", n_days, F.exp(store_effect).alias("sales_index"))
 
 
 def sales_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,23 @@
-"""Four-week forecasts of sales and of till receipts, made for the last four weeks on record from the time before."""
+"""Four-week forecasts of sales and of till receipts, for the last four weeks on record and for the next four."""
 
 import math
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.calendar import day_number, iso_weekday
 from tillscope.functions.flags import NATIONAL, has_promotion
+from tillscope.incremental.versions import newest_versions
 from tillscope.models.demand import ORIGIN, DemandModel, DemandSpec
-from tillscope.operators.joins import join_as_of
+from tillscope.operators.joins import join_as_of, join_null_safe
 from tillscope.plans.holidays import with_store_holidays
 from tillscope.plans.inputs import RECORD_COLUMNS, SERIES_KEYS, clean_table, sales_records
+from tillscope.plans.promotion_plan import PLAN_KEYS, current_plan
+from tillscope.sources.files import read_note, write_note
 from tillscope.sources.parquet import read_table
-from tillscope.sources.scratch import materialize, output_folder
-from tillscope.sources.tables import OIL_PRICES, STORE_TRANSACTIONS
+from tillscope.sources.scratch import materialize, output_folder, scratch_scope
+from tillscope.sources.tables import DAILY_SALES, OIL_PRICES, PROMOTION_PLAN, SALES_FEED, STORE_TRANSACTIONS
 
 HORIZON_DAYS = 28
 LEVEL_HALF_LIFE_DAYS = 28
@@ -77,10 +81,13 @@ def holdout_start(rows: DataFrame) -> Column:
     return F.lit(first_day).cast("date")
 
 
-def with_model_inputs(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
-    """Past or planned sales records with their holidays and the latest oil price, computed once for many passes."""
+def with_model_inputs(spark: SparkSession, data_dir: str, records: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Past or planned sales records with their holidays and the latest oil price, computed once for many passes.
+
+    With ``as_of``, no price that is dated after that day is used.
+    """
     dated = with_store_holidays(spark, data_dir, records).select(*records.columns, "holiday_scope")
-    oil = read_table(spark, data_dir, OIL_PRICES)
+    oil = read_table(spark, data_dir, OIL_PRICES).where(F.col("date") <= (as_of or date.max))
     return materialize(join_as_of(dated, oil, "dcoilwtico", read_on="oil_date").drop("oil_date"), "model-inputs")
 
 
@@ -92,13 +99,44 @@ def _forecast_holdout(rows: DataFrame, spec: DemandSpec, path: str) -> DataFrame
 def forecast_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sales model trained on all but the last four weeks, and set its forecast beside those weeks' records."""
     path = f"{output_folder(spark, out_dir)}/sales_model"
-    rows = with_model_inputs(spark, data_dir, sales_records(spark, data_dir))
-    return _forecast_holdout(rows, sales_spec(), path).select(*RECORD_COLUMNS, "forecast")
+    with scratch_scope() as keep:
+        rows = with_model_inputs(spark, data_dir, sales_records(spark, data_dir))
+        return keep(_forecast_holdout(rows, sales_spec(), path).select(*RECORD_COLUMNS, "forecast"), "forecasts")
 
 
 def forecast_store_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a footfall model trained on all but the last four weeks, and set its forecast beside the real counts."""
     counts = with_store_holidays(spark, data_dir, clean_table(spark, data_dir, STORE_TRANSACTIONS))
     path = f"{output_folder(spark, out_dir)}/transactions_model"
-    forecasts = _forecast_holdout(materialize(counts, "model-inputs"), transactions_spec(), path)
-    return forecasts.select("store_nbr", "date", "transactions", "forecast")
+    with scratch_scope() as keep:
+        forecasts = _forecast_holdout(materialize(counts, "model-inputs"), transactions_spec(), path)
+        return keep(forecasts.select("store_nbr", "date", "transactions", "forecast"), "forecasts")
+
+
+def train_planning_model(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store a sales model of the whole history under ``path``, with the last day that it has seen."""
+    last_day = read_table(spark, data_dir, DAILY_SALES).agg(F.max("date")).first()[0] or date.min
+    with scratch_scope():
+        history = with_model_inputs(spark, data_dir, sales_records(spark, data_dir), last_day)
+        DemandModel.train(history.withColumn(ORIGIN, F.date_add(F.lit(last_day), 1)), sales_spec(), path)
+    write_note(spark, f"{path}/last_day", last_day.isoformat())
+
+
+def forecast_plan(spark: SparkSession, data_dir: str, path: str, entries: DataFrame) -> DataFrame:
+    """The stored model's ``forecast`` for each day, store and family that a plan lists in the next four weeks.
+
+    Nothing is trained and no sales are read, so any number of plans can be tried quickly.
+    """
+    last_day = date.fromisoformat(read_note(spark, f"{path}/last_day"))
+    planned = current_plan(entries.where(F.col("date").between(*(last_day + timedelta(n) for n in (1, HORIZON_DAYS)))))
+    inputs = with_model_inputs(spark, data_dir, planned, last_day)
+    return DemandModel.load(spark, sales_spec(), path).predict(inputs).select(*PLAN_KEYS, "onpromotion", "forecast")
+
+
+def forecast_planned_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast the four weeks after the last sale from the promotion plan, beside the sales delivered since."""
+    path = f"{output_folder(spark, out_dir)}/planning_model"
+    train_planning_model(spark, data_dir, path)
+    forecasts = forecast_plan(spark, data_dir, path, read_table(spark, data_dir, PROMOTION_PLAN))
+    delivered = newest_versions(read_table(spark, data_dir, SALES_FEED)).groupBy(*PLAN_KEYS)
+    return join_null_safe(forecasts, delivered.agg(F.sum("sales").alias("actual")), PLAN_KEYS, "left")

@@ -3,79 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.arithmetic import total
-from tillscope.functions.flags import has_promotion
-from tillscope.functions.statistics import line_slope, line_value, pearson
-from tillscope.operators.ranking import sort_rows
-from tillscope.plans.inputs import SERIES_KEYS, city_days, clean_table, sales_records
+from tillscope.functions.statistics import pearson, safe_determinant, solve_three
+from tillscope.plans.inputs import city_days
 from tillscope.plans.oil import oil_correlation
-from tillscope.sources.tables import STORES
+from tillscope.sources.parquet import read_table
+from tillscope.sources.tables import CITY_INDICATORS
 
-
-def store_traits(records: DataFrame) -> DataFrame:
-    """Per store: its positive sales, those on promotion, those of its top family, and the days from first to last."""
-    families = (
-        records.where(F.col("sales") > 0)
-        .groupBy(*SERIES_KEYS)
-        .agg(
-            F.sum("sales").alias("sales"),
-            total(F.when(has_promotion(), F.col("sales"))).alias("promoted_sales"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
-    )
-    return families.groupBy("store_nbr").agg(
-        F.sum("sales").alias("sales"),
-        F.sum("promoted_sales").alias("promoted_sales"),
-        F.max("sales").alias("top_family_sales"),
-        (F.datediff(F.max("last_date"), F.min("first_date")) + 1).alias("days_open"),
-    )
+INDICATORS = ("population", "income", "oil_job_share")
 
 
-def proxy_indicators(traits: DataFrame, stores: DataFrame) -> DataFrame:
-    """Stand-ins for socioeconomic data, one row per city, from what the chain itself observes.
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """Each city's indicators as its newest report gives them, even where an older one knew more."""
+    return reports.groupBy("city").agg(*(F.max_by(name, "report_id").alias(name) for name in INDICATORS))
 
-    The number of stores stands for the size of the market and daily sales per store for purchasing power. The share
-    of promotions stands for price sensitivity, and that of a store's top family for spending on necessities.
-    """
-    return (
-        traits.join(stores, "store_nbr")
-        .groupBy("city")
-        .agg(
-            F.count("*").alias("n_stores"),
-            (F.sum("sales") / F.sum("days_open")).alias("sales_per_store_day"),
-            (F.sum("promoted_sales") / F.sum("sales")).alias("promotion_share"),
-            (F.sum("top_family_sales") / F.sum("sales")).alias("top_family_share"),
-        )
-    )
 
+def indicator_effects(sensitivity: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Fit the cities' oil ``correlation`` to their three indicators at once, over the cities that have all four.
 
-def indicator_fits(sensitivity: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Fit the cities' oil ``correlation`` to each numeric column of ``indicators``, best explanation first.
-
-    ``explained_pct`` is the share of the variance between cities that the indicator's line accounts for. Cities
-    that lack either figure are left out of that fit.
+    There is one row per ``indicator``. Its ``correlation`` is with the sensitivity alone, and its ``effect`` is what
+    one standard deviation more of it adds when the others stay as they are. ``r_squared`` is the share of the variance
+    between cities that the whole fit explains. The last two are null if the indicators cannot be told apart.
     """
-    names = [name for name in indicators.columns if name != "city"]
-    numeric = indicators.select("city", *(indicators[name].cast("double") for name in names))
-    points = numeric.unpivot("city", names, "indicator", "value").join(sensitivity, "city")
-    x, y = F.col("value"), F.col("correlation")
-    fits = points.groupBy("indicator").agg(
-        F.regr_count(y, x).alias("n_cities"),
-        pearson(x, y).alias("correlation"),
-        (pearson(x, y) ** 2 * 100).alias("explained_pct"),
-        line_slope(x, y).alias("slope"),
-        line_value(x, y, at=F.lit(0)).alias("intercept"),
+    cities = sensitivity.join(indicators, "city").select(*INDICATORS, "correlation").dropna()
+    *xs, y = (F.col(name).cast("double") for name in cities.columns)
+    moments = cities.agg(
+        F.count("*").alias("n_cities"),
+        F.stddev_samp(y).alias("_spread"),
+        F.array(*(F.array(*(pearson(x, other) for x in xs)) for other in [*xs, y])).alias("_correlations"),
     )
-    return sort_rows(fits, "explained_pct", "indicator")
-
+    *among, with_sensitivity = [[F.col("_correlations")[i][j] for j in range(3)] for i in range(4)]
+    weights = solve_three(among, with_sensitivity, safe_determinant(among))
+    explained = sum(weight * r for weight, r in zip(weights, with_sensitivity, strict=True)).alias("r_squared")
+    rows = (
+        F.struct(F.lit(name).alias("indicator"), r.alias("correlation"), (weight * F.col("_spread")).alias("effect"))
+        for name, r, weight in zip(INDICATORS, with_sensitivity, weights, strict=True)
+    )
+    fits = moments.select("n_cities", explained, F.inline(F.array(*rows)))
+    return fits.select("indicator", "n_cities", "correlation", "effect", "r_squared")
 
-def explain_city_oil_sensitivity(spark: SparkSession, data_dir: str, indicators: DataFrame | None = None) -> DataFrame:
-    """Which traits of a city go with sales that follow the oil price.
 
-    Pass census figures as ``indicators``, with one row per ``city``. Without them, proxies from sales are used.
-    """
-    if indicators is None:
-        traits = store_traits(sales_records(spark, data_dir))
-        indicators = proxy_indicators(traits, clean_table(spark, data_dir, STORES))
-    return indicator_fits(oil_correlation(city_days(spark, data_dir), ["city"]), indicators)
+def explain_city_oil_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a city's population, income and jobs in oil explain that its sales follow the oil price."""
+    indicators = latest_reports(read_table(spark, data_dir, CITY_INDICATORS))
+    return indicator_effects(oil_correlation(city_days(spark, data_dir), ["city"]), indicators)
