@@ -1,4 +1,4 @@
-"""The command line: run the batch job, run one report, or list the reports."""
+"""The command line: run the batch job, apply a load of the feed, run one report, or list the reports."""
 
 import argparse
 import inspect
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 
 from tillscope.catalog import reports
 from tillscope.jobs.batch import RETRY_DELAY_SECONDS, STAGES, BatchJob
+from tillscope.jobs.incremental import IncrementalJob
 from tillscope.session import build_session
 from tillscope.sources.database import DEFAULT_MAX_CONNECTIONS, PASSWORD_VARIABLE, Database
+from tillscope.sources.tables import SALES_FEED
 
 _SHOWN_ROWS = 60
 
@@ -21,6 +23,14 @@ def _run_batch(args: argparse.Namespace) -> None:
     run.dataset_table(spark).show(_SHOWN_ROWS, truncate=False)
 
 
+def _apply_load(args: argparse.Namespace) -> None:
+    database = Database.from_environment(args.db_url, args.db_user, args.db_connections)
+    spark = build_session()
+    job = IncrementalJob(spark, args.data_dir, args.out_dir, database)
+    months = job.apply(spark.read.schema(SALES_FEED.schema).parquet(args.load))
+    print("Rebuilt months:", ", ".join(f"{year}-{month:02}" for year, month in sorted(months)) or "none")
+
+
 def _run_report(args: argparse.Namespace) -> None:
     report = reports()[args.name]
     options = {name: value for name in ("out_dir", "interval") if (value := getattr(args, name))}
@@ -38,6 +48,13 @@ def _list_reports(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(report).splitlines()[0]}")
 
 
+def _add_database_options(command: argparse.ArgumentParser, required: bool) -> None:
+    about_url = f"JDBC URL to publish to; the password comes from {PASSWORD_VARIABLE}"
+    command.add_argument("--db-url", required=required, help=about_url)
+    command.add_argument("--db-user", default="tillscope")
+    command.add_argument("--db-connections", type=int, default=DEFAULT_MAX_CONNECTIONS, metavar="N")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillscope", description="Retail sales analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True)
@@ -45,15 +62,20 @@ def _parser() -> argparse.ArgumentParser:
     batch = commands.add_parser("batch", help="take the five raw CSV files to stored results and a database")
     batch.add_argument("raw_dir", help="folder with the five CSV sources")
     batch.add_argument("out_dir", help="folder for the job's tables, results and progress")
-    batch.add_argument("--db-url", help=f"JDBC URL to publish to; the password comes from {PASSWORD_VARIABLE}")
-    batch.add_argument("--db-user", default="tillscope")
-    batch.add_argument("--db-connections", type=int, default=DEFAULT_MAX_CONNECTIONS, metavar="N")
+    _add_database_options(batch, required=False)
     batch.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
     scope = batch.add_mutually_exclusive_group()
     scope.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
     scope.add_argument("--stage", choices=STAGES, help="run only this stage, from stored files")
     batch.set_defaults(command=_run_batch)
 
+    apply = commands.add_parser("apply", help="carry one load of the feed through to the results and the database")
+    apply.add_argument("data_dir", help="folder with the five source tables, such as the batch job's clean folder")
+    apply.add_argument("load", help="Parquet file or folder with the load's deliveries")
+    apply.add_argument("out_dir", help="folder in which the tables and results are kept between loads")
+    _add_database_options(apply, required=True)
+    apply.set_defaults(command=_apply_load)
+
     report = commands.add_parser("report", help="run one report, incremental load or stream")
     report.add_argument("name", choices=reports(), metavar="name")
     report.add_argument("data_dir", help="folder with one <table>.parquet per source table")

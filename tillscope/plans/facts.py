@@ -55,7 +55,12 @@ def roll_up(facts: DataFrame, *keys: Column | str) -> DataFrame:
 def roll_up_with_receipts(facts: DataFrame, *keys: str) -> DataFrame:
     """The same with ``total_transactions``. A store-day's receipts repeat on all its facts and are counted once."""
     days = roll_up(facts, *dict.fromkeys([*keys, "store_nbr", "date", "transactions"]))
-    return days.groupBy(*keys).agg(*_summed_measures(), total("transactions").alias("total_transactions"))
+    return roll_up_totals(days.withColumnRenamed("transactions", "total_transactions"), *keys)
+
+
+def roll_up_totals(facts: DataFrame, *keys: str) -> DataFrame:
+    """Add up facts whose ``total_transactions`` already count each receipt once."""
+    return facts.groupBy(*keys).agg(*_summed_measures(), total("total_transactions").alias("total_transactions"))
 
 
 def total_sales() -> Column:

@@ -10,10 +10,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillscope.functions.calendar import YEAR_MONTH, year_and_month
 from tillscope.plans import holidays, oil, promotions, sales, tickets
-from tillscope.plans.facts import HOLIDAY_FLAG, facts_of_wide, roll_up, roll_up_with_receipts
+from tillscope.plans.facts import HOLIDAY_FLAG, facts_of_wide, roll_up, roll_up_totals, roll_up_with_receipts
 
-FAMILY_DAYS, CITY_DAYS, STORE_TOTALS = "family_days", "city_days", "store_totals"
+SUMMARY_NAMES = FAMILY_DAYS, CITY_DAYS, STORE_TOTALS = "family_days", "city_days", "store_totals"
+
+_STORE_KEYS = ("store_nbr", "city", "state")
 
 
 @dataclass(frozen=True)
@@ -54,5 +57,16 @@ def summaries(wide: DataFrame) -> dict[str, DataFrame]:
     return {
         FAMILY_DAYS: roll_up(facts, "date", "family", "onpromotion", HOLIDAY_FLAG),
         CITY_DAYS: roll_up(facts, "date", "city", "dcoilwtico"),
-        STORE_TOTALS: roll_up_with_receipts(facts, "store_nbr", "city", "state"),
+        STORE_TOTALS: roll_up_with_receipts(facts, *_STORE_KEYS),
     }
+
+
+def monthly_summaries(wide: DataFrame) -> dict[str, DataFrame]:
+    """The same with the store totals by month, so that all three can be stored and replaced month by month."""
+    facts = facts_of_wide(wide).select("*", *year_and_month())
+    return summaries(wide) | {STORE_TOTALS: roll_up_with_receipts(facts, *YEAR_MONTH, *_STORE_KEYS)}
+
+
+def over_all_months(monthly: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The ``summaries`` of the wide table that ``monthly_summaries`` were made from."""
+    return monthly | {STORE_TOTALS: roll_up_totals(monthly[STORE_TOTALS], *_STORE_KEYS)}
