@@ -51,7 +51,8 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, monkey
     rng = random.Random(8)
     texts = [f"{prose(rng, 20)} Question: {text} Answer {prose(rng, 9)}" for text in [*VERBATIM, *REWORKED, *CLEAN]]
     found = sorted(flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, ITEMS)).collect())
-    expected = [(True, 7, True)] * len(VERBATIM) + [(True, 7, False)] * len(REWORKED) + [(False, None, None)] * len(CLEAN)
+    expected = [(True, 7, True)] * len(VERBATIM) + [(True, 7, False)] * len(REWORKED)
+    expected += [(False, None, None)] * len(CLEAN)
     assert [(row.contaminated, row.item_id, row.verbatim) for row in found] == expected
     assert [row.coverage == 1 for row in found[:7]] == [True, True, True, True, False, True, True]
 
@@ -75,7 +76,7 @@ def test_the_sample_documents_that_hold_an_item_are_flagged(spark, larger_sample
     item_runs = set().union(*(runs(text) for (text,) in table_rows(larger_sample_dir, "benchmark", "text")))
     docs = table_rows(larger_sample_dir, "documents", "doc_id", "text")
     expected = {doc_id: bool(runs(text) & item_runs) for doc_id, text in docs}
-    assert {row.doc_id: row.contaminated for row in benchmark_contamination(spark, larger_sample_dir).collect()} == expected
+    assert dict(row[:2] for row in benchmark_contamination(spark, larger_sample_dir).collect()) == expected
 
 
 def test_empty_tables(spark):

@@ -80,5 +80,6 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize(("n_queries", "n_candidates"), [(0, 0), (0, 1), (1, 0)])
 def test_empty_tables(spark, n_queries, n_candidates):
-    queries, candidates = vector_table(spark, [(1, [1.0])] * n_queries), vector_table(spark, [(2, [1.0])] * n_candidates)
+    queries = vector_table(spark, [(1, [1.0])] * n_queries)
+    candidates = vector_table(spark, [(2, [1.0])] * n_candidates)
     assert nearest_neighbours(queries, candidates, 5).collect() == []

@@ -87,7 +87,8 @@ def test_a_worked_example(spark):
 def test_calls_follow_the_results_that_they_need_however_they_were_logged(spark):
     diamond = [call("d", "b", "c"), call("c", "a"), call("b", "a", "z"), call("a")]
     rows = [(1, 1, "assistant", "first", [call("z")], None), (1, 5, "assistant", "second", diamond, None)]
-    rows += [(1, 6, "user", "third", [], None), *(result(1, turn, name) for turn, name in zip([9, 0, 5, 8, 7], "abcdz"))]
+    rows += [(1, 6, "user", "third", [], None)]
+    rows += [result(1, turn, name) for turn, name in zip([9, 0, 5, 8, 7], "abcdz")]
     (found,) = transcripts(spark, rows)
     assert found.is_valid and outline([found]) == "first z? z! second a? a! c? b? c! b! d? d! third"
 
@@ -122,8 +123,9 @@ def test_a_very_long_conversation_is_sorted_by_many_tasks_and_written_in_parts(s
 
 def test_odd_rows(spark):
     awkward = "".join(map(chr, range(160))) + '\\u001F \\\x1f "\u2028🙂' + "long " * 500_000
-    rows = [(None, None, None, None, None, None), (None, 1, "user", "", None, None), (1, 0, "user", awkward, None, None)]
-    rows += [(None, 2, "assistant", "", [call("a")], None), result(None, 3, "a"), (1, 0, "user", "tie", None, None)]
+    rows = [(None, None, None, None, None, None), (None, 1, "user", "", None, None)]
+    rows += [(1, 0, "user", awkward, None, None), (1, 0, "user", "tie", None, None)]
+    rows += [(None, 2, "assistant", "", [call("a")], None), result(None, 3, "a")]
     nameless, tied = transcripts(spark, rows * 2)
     assert nameless.is_valid and outline([nameless]) == "None  a? a!"
     assert sorted(step["content"] for step in json.loads(tied.transcript)) == [awkward, "tie"]

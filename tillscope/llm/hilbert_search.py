@@ -11,7 +11,6 @@ grows with the table where they have no structure at all.
 
 import logging
 from collections.abc import Iterator
-from functools import partial
 from math import ceil
 
 import numpy as np

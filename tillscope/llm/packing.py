@@ -180,8 +180,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     repeated rows among them, each get a place of their own. An empty table gives an empty result.
     """
     # Tickets are unique, so the shards are even however often a row or an id is repeated.
-    numbered = pieces.select(
-        F.struct(*pieces.drop("sequence_id", "offset")).alias("row"),
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"),
         F.when(F.col("length").between(1, capacity), F.col("length").cast("bigint"))
         .otherwise(F.raise_error(f"The length of a piece must be from 1 to {capacity}"))
         .alias("length"),

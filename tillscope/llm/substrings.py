@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.arrays import bounds_of, owners_of, ranges, to_binary
+from tillscope.llm.arrays import owners_of, ranges, to_binary
 from tillscope.llm.repeat_sieve import SHARD_TEXT_BYTES, suspect_stretches
 from tillscope.llm.salting import SaltedGroups
 from tillscope.llm.tasks import Columns, map_texts, text_function

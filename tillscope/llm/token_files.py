@@ -12,7 +12,6 @@ Each attempt of a task writes under new names, and only the files in the ``manif
 commits that table, so a failed or duplicated attempt leaves at most an unlisted file behind.
 """
 
-import os
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -29,6 +28,7 @@ from tillscope.llm.patched_blocks import BLOCK_SIZE, decode_blocks, encode_block
 from tillscope.llm.tasks import Columns, map_partitions, slices_by_size, text_batches
 from tillscope.llm.tokens import TOKEN_TYPE, DocumentEncoder
 from tillscope.llm.words import text_version, whole_text
+from tillscope.sources.files import qualified
 from tillscope.sources.parquet import store
 from tillscope.sources.scratch import materialize, scratch_scope
 
@@ -45,10 +45,10 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Spark writes it."""
+    """Arrow's file system for a path as Spark writes it. A path without a scheme is local."""
     scheme, has_scheme, rest = path.partition(":/")
     if not has_scheme or scheme == "file":
-        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}" if has_scheme else os.path.abspath(path)
+        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}" if has_scheme else path
     return fs.FileSystem.from_uri(f"s3:/{rest}" if scheme == "s3a" else path)
 
 
@@ -130,7 +130,7 @@ def write_token_files(
     repeated ones too. Rows with the same id are ordered by a hash of their text, and null ids come last. Other columns
     are ignored. An empty table gives an empty manifest and no files.
     """
-    folder = folder if ":/" in folder else os.path.abspath(folder)
+    folder = qualified(docs.sparkSession, folder)
 
     def encode(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         (ids, bounds), doc_ids = encoder(batch["text"]), batch["doc_id"]
@@ -160,7 +160,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's ``doc_id``, ``start`` among the ids of all files, ``n_tokens`` and binary ``ids``."""
-    folder = folder if ":/" in folder else os.path.abspath(folder)
+    folder = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
