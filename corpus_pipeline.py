@@ -5,6 +5,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 stage reads whole texts, and gives an empty result for an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tillscope.llm.queries import (
 )
 from tillscope.llm.simhash import drop_near_duplicates
 from tillscope.llm.substrings import remove_repeats
+from tillscope.session import build_session
 from tillscope.sources.scratch import release_shuffles, scratch_scope
 
 
@@ -86,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 docs = keep_stage(stage(spark, docs, sf_dir), name)
             release_shuffles(spark)
         return keep_result(docs, "packed-corpus")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.out_dir)
