@@ -169,20 +169,22 @@ def counterfactual_pairs(texts: pa.Array, identity_terms: Mapping[str, Sequence[
 
 
 def _telling_features(terms: _Terms, labels: np.ndarray, limit: int) -> tuple[list[str], np.ndarray]:
-    """The features that lean most clearly to toxic texts, each with its score in a likelihood-ratio test."""
-    owners, overall = owners_of(terms.bounds).astype(np.int32), labels.mean()
-    best = []
+    """The features that lean most clearly to toxic texts, each with its score in a likelihood-ratio test.
+
+    A word counts once for each text that uses it, and a prefix for all the words that begin with it.
+    """
+    n_words = max(len(terms.vocabulary), 1)
+    texts, words = np.divmod(_distinct(owners_of(terms.bounds) * n_words + terms.codes), n_words)
+    uses, toxic_uses = (np.bincount(words, counted, len(terms.vocabulary)) for counted in (None, labels[texts]))
+    overall, best = (toxic_uses.sum() + 1) / (uses.sum() + 2), []
     for is_prefix, kind in enumerate(terms.features()):
         coded = kind.dictionary_encode(null_encoding="encode")
-        n_features = len(coded.dictionary)
-        pairs = _distinct(owners * np.int64(n_features) + coded.indices.to_numpy()[terms.codes])
-        in_all = np.bincount(pairs % n_features, minlength=n_features)
-        in_toxic = np.bincount(pairs[labels[pairs // n_features] == 1] % n_features, minlength=n_features)
+        n_holders, in_all, in_toxic = (np.bincount(coded.indices, counts) for counts in (None, uses, toxic_uses))
         share = np.clip(in_toxic / in_all, 1e-9, 1 - 1e-9)
         evidence = in_all * (share * np.log(share / overall) + (1 - share) * np.log((1 - share) / (1 - overall)))
         is_usable = coded.dictionary.is_valid().to_numpy(zero_copy_only=False)
         if is_prefix:
-            is_usable &= np.bincount(coded.indices) >= _MIN_WORDS_PER_PREFIX
+            is_usable &= n_holders >= _MIN_WORDS_PER_PREFIX
         leaning = np.flatnonzero((share > overall) & is_usable)
         chosen = leaning[np.argsort(-evidence[leaning], kind="stable")[:limit]]
         best.extend(zip(evidence[chosen].tolist(), coded.dictionary.take(chosen).to_pylist(), strict=True))
