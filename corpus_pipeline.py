@@ -80,15 +80,22 @@ STAGES = [
 ]
 
 
+def _output_after(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    if n_stages == 0:
+        return corpus_table(spark, sf_dir, "documents")
+    name, stage = STAGES[n_stages - 1]
+    with scratch_scope() as keep:
+        output = keep(stage(spark, _output_after(spark, sf_dir, n_stages - 1), sf_dir), name)
+    release_shuffles(spark)
+    return output
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the data folder's ``documents``. Each stage's output is stored as Parquet for the next."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    with scratch_scope() as keep_result:
-        for name, stage in STAGES:
-            with scratch_scope() as keep_stage:
-                docs = keep_stage(stage(spark, docs, sf_dir), name)
-            release_shuffles(spark)
-        return keep_result(docs, "packed-corpus")
+    """Apply all stages to the data folder's ``documents``.
+
+    Each stage's output is stored as Parquet for the next, and removed when that has stored its own.
+    """
+    return _output_after(spark, sf_dir, len(STAGES))
 
 
 if __name__ == "__main__":
