@@ -1,7 +1,6 @@
 """Four-week forecasts of sales and of till receipts, for the last four weeks on record and for the next four."""
 
 import math
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,13 +80,13 @@ def holdout_start(rows: DataFrame) -> Column:
     return F.lit(first_day).cast("date")
 
 
-def with_model_inputs(spark: SparkSession, data_dir: str, records: DataFrame, as_of: date | None = None) -> DataFrame:
+def with_model_inputs(spark: SparkSession, data_dir: str, records: DataFrame, as_of: str | None = None) -> DataFrame:
     """Past or planned sales records with their holidays and the latest oil price, computed once for many passes.
 
-    With ``as_of``, no price that is dated after that day is used.
+    With ``as_of``, a day as yyyy-MM-dd, no later price is used.
     """
     dated = with_store_holidays(spark, data_dir, records).select(*records.columns, "holiday_scope")
-    oil = read_table(spark, data_dir, OIL_PRICES).where(F.col("date") <= (as_of or date.max))
+    oil = read_table(spark, data_dir, OIL_PRICES).where(F.col("date") <= as_of if as_of else F.lit(True))
     return materialize(join_as_of(dated, oil, "dcoilwtico", read_on="oil_date").drop("oil_date"), "model-inputs")
 
 
@@ -113,13 +112,17 @@ def forecast_store_transactions(spark: SparkSession, data_dir: str, out_dir: str
         return keep(forecasts.select("store_nbr", "date", "transactions", "forecast"), "forecasts")
 
 
+def _days_after(day: str | None, n_days: int) -> Column:
+    return F.date_add(F.lit(day).cast("date"), n_days)
+
+
 def train_planning_model(spark: SparkSession, data_dir: str, path: str) -> None:
     """Store a sales model of the whole history under ``path``, with the last day that it has seen."""
-    last_day = read_table(spark, data_dir, DAILY_SALES).agg(F.max("date")).first()[0] or date.min
+    (last_day,) = read_table(spark, data_dir, DAILY_SALES).agg(F.max("date").cast("string")).first()
     with scratch_scope():
         history = with_model_inputs(spark, data_dir, sales_records(spark, data_dir), last_day)
-        DemandModel.train(history.withColumn(ORIGIN, F.date_add(F.lit(last_day), 1)), sales_spec(), path)
-    write_note(spark, f"{path}/last_day", last_day.isoformat())
+        DemandModel.train(history.withColumn(ORIGIN, _days_after(last_day, 1)), sales_spec(), path)
+    write_note(spark, f"{path}/last_day", last_day)
 
 
 def forecast_plan(spark: SparkSession, data_dir: str, path: str, entries: DataFrame) -> DataFrame:
@@ -127,8 +130,9 @@ def forecast_plan(spark: SparkSession, data_dir: str, path: str, entries: DataFr
 
     Nothing is trained and no sales are read, so any number of plans can be tried quickly.
     """
-    last_day = date.fromisoformat(read_note(spark, f"{path}/last_day"))
-    planned = current_plan(entries.where(F.col("date").between(*(last_day + timedelta(n) for n in (1, HORIZON_DAYS)))))
+    last_day = read_note(spark, f"{path}/last_day")
+    in_horizon = F.col("date").between(_days_after(last_day, 1), _days_after(last_day, HORIZON_DAYS))
+    planned = current_plan(entries.where(in_horizon))
     inputs = with_model_inputs(spark, data_dir, planned, last_day)
     return DemandModel.load(spark, sales_spec(), path).predict(inputs).select(*PLAN_KEYS, "onpromotion", "forecast")
 
