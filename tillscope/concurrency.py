@@ -1,7 +1,8 @@
 """Submitting independent Spark actions together, so that small jobs do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,3 +25,12 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run ``action`` beside the block, which does not end before the action has."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        running.result()

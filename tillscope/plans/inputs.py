@@ -58,7 +58,8 @@ def sales_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def daily_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The same, added up by date and the given columns first. That is faster if many records share those."""
     days = roll_up(_record_facts(spark, data_dir, columns), "date", *columns)
-    return weighted_by_events(days, clean_table(spark, data_dir, HOLIDAY_EVENTS))
+    # One row per date fits into one partition, where all later steps run without a shuffle.
+    return weighted_by_events(days if columns else days.coalesce(1), clean_table(spark, data_dir, HOLIDAY_EVENTS))
 
 
 def store_facts(spark: SparkSession, data_dir: str) -> DataFrame:

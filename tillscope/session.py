@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose smaller side turns out to have small partitions need not sort the sales.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a larger method, which makes a wide fused stage several times slower than an unfused one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sales compress to about five bytes a row, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Jobs repeat many small plans. With one class loader and a larger cache, their code is compiled only once.
