@@ -32,7 +32,8 @@ def test_the_year_filter_reaches_the_sales_scan(spark, sample_dir):
 
 
 def test_an_extract_opens_only_the_folders_of_its_years(spark, sample_dir):
-    assert re.search(r"PartitionFilters: \[.*year", plan(spark, sample_dir, "extract_wide_years"))
+    listed = reports()["extract_wide_years"](spark, sample_dir).inputFiles()
+    assert {re.search(r"year=(\d+)", name)[1] for name in listed} == {"2015", "2016"}
 
 
 @pytest.mark.parametrize(
