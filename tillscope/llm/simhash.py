@@ -20,7 +20,7 @@ from tillscope.llm.arrays import bounds_of, owners_of, ranges
 from tillscope.llm.components import connected_components
 from tillscope.llm.salting import SaltedGroups
 from tillscope.llm.tasks import text_function
-from tillscope.llm.words import Words, row_key, text_version, whole_text
+from tillscope.llm.words import Words, text_version, whole_text
 from tillscope.sources.scratch import materialize, scratch_scope
 
 FINGERPRINT_BITS = 64
@@ -144,8 +144,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     with scratch_scope() as keep:
         leaders = _with_leaders(docs, shingle_words, max_distance, MAX_BUCKET_SIZE)
         own = leaders.where(F.col("doc_id").eqNullSafe(F.col("leader.doc_id")))
-        kept = keep(own.select(F.struct("doc_id", "leader.version").alias("key")).distinct(), "leaders")
-    rows = docs.select(row_key(), F.struct("*").alias("row"))
+        # Keys without nulls or nesting let the window and the join below share one shuffle of the texts.
+        identity = F.isnull("doc_id").alias("is_nameless"), F.zeroifnull("doc_id").alias("id")
+        kept = keep(own.select(*identity, "leader.version").distinct(), "leaders")
+    rows = docs.select(*identity, text_version().alias("version"), F.struct("*").alias("row"))
     rest = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
-    ranked = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(rest)))
-    return ranked.where("copy = 1").join(kept, "key").select("row.*")
+    copy = F.row_number().over(Window.partitionBy(kept.columns).orderBy(rest))
+    return rows.withColumn("copy", copy).where("copy = 1").join(kept, kept.columns).select("row.*")
