@@ -5,6 +5,7 @@ parcels: a shard gets a 32-bit tag and the coordinates of each k-mer that hashes
 of the tags that it sees twice. No repeated k-mer is missed, and a few others pass as well.
 """
 
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 
@@ -20,7 +21,7 @@ from tillscope.llm.words import Words, hash_windows
 # One shard takes the k-mers of this much text, which are about a million.
 SHARD_TEXT_BYTES = 2**23
 
-_PARCELS = "shard bigint, documents binary, places binary"
+_PARCELS = "shard int, documents binary, places binary"
 _TAGGED_PARCELS = f"{_PARCELS}, tags binary"
 _DOCUMENT_RUN = np.dtype([("doc_id", "<i8"), ("n_entries", "<u4")])
 
@@ -92,6 +93,11 @@ def _merge_into_stretches(parcels: pa.Table, k: int) -> Columns:
     }
 
 
+def _by_shard(parcels: DataFrame, n_shards: int, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Give each shard a task of its own. Dealing them by hash would give some tasks several, and others none."""
+    return map_groups(parcels.repartitionById(n_shards, "shard"), ["shard"], work, schema)
+
+
 def suspect_stretches(texts: DataFrame, k: int, shard_text_bytes: int = SHARD_TEXT_BYTES) -> DataFrame:
     """For each ``doc_id`` with any: the ``starts`` and ``ends``, in words, of its runs of k-mers that may be repeated.
 
@@ -99,6 +105,6 @@ def suspect_stretches(texts: DataFrame, k: int, shard_text_bytes: int = SHARD_TE
     """
     n_shards = max(ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_text_bytes), 1)
     kmers = map_texts(texts.select("doc_id", "text"), partial(_send_kmers, k=k, n_shards=n_shards), _TAGGED_PARCELS)
-    repeats = map_groups(kmers, ["shard"], partial(_send_back_repeats, n_shards=n_shards), _PARCELS)
+    repeats = _by_shard(kmers, n_shards, partial(_send_back_repeats, n_shards=n_shards), _PARCELS)
     stretches = "doc_id bigint, starts array<bigint>, ends array<bigint>"
-    return map_groups(repeats, ["shard"], partial(_merge_into_stretches, k=k), stretches)
+    return _by_shard(repeats, n_shards, partial(_merge_into_stretches, k=k), stretches)
