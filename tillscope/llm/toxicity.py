@@ -10,7 +10,7 @@ causes (counterfactual logit pairing; Garg et al., 2019).
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from random import Random
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from tillscope.llm.arrays import bounds_of, bytes_of, owners_of, ranges, run_bounds
-from tillscope.llm.tasks import text_function, text_slices
+from tillscope.llm.tasks import slices_by_size, text_function, text_slices
 from tillscope.llm.training import Adam, Examples, sigmoid
 from tillscope.llm.words import Words, is_alphanumeric, whole_text
 
@@ -49,6 +49,7 @@ MAX_FEATURES = 2000
 _HALF_PASSAGE = 64
 _PREFIX_LENGTHS, _MIN_WORDS_PER_PREFIX = (3, 4, 5, 6, 7), 3
 _SWAPS_PER_SENTENCE = 3
+_WORDS_AT_ONCE = 2**17
 _L1, _L2, _PRICE_POWER = 0.05, 0.2, 3
 _RATE, _STEPS = 0.2, 200
 
@@ -81,14 +82,19 @@ class _Terms:
         merged = pa.concat_arrays(vocabularies).dictionary_encode()
         return cls(merged.indices.to_numpy()[np.concatenate(codes)], merged.dictionary, bounds_of(np.hstack(lengths)))
 
-    def features(self) -> list[pa.Array]:
+    def occurrences(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The texts and the places in ``codes`` of the ``wanted`` words of the vocabulary, a few texts at a time."""
+        for rows in slices_by_size(np.diff(self.bounds), _WORDS_AT_ONCE):
+            first, end = self.bounds[[rows.start, rows.stop]]
+            places = first + np.flatnonzero(wanted[self.codes[first:end]])
+            yield np.searchsorted(self.bounds, places, side="right") - 1, places
+
+    def features(self) -> Iterator[pa.Array]:
         """For each kind of feature, that of every word in the vocabulary; null where the word is too short."""
         words, lengths = self.vocabulary, pc.utf8_length(self.vocabulary)
-        prefixes = [
-            pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)
-            for length in _PREFIX_LENGTHS
-        ]
-        return [pc.binary_replace_slice(words, 0, 0, "="), *prefixes]
+        yield pc.binary_replace_slice(words, 0, 0, "=")
+        for length in _PREFIX_LENGTHS:
+            yield pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)
 
 
 class _Passages:
@@ -104,11 +110,12 @@ class _Passages:
 
         counts = np.maximum((np.diff(terms.bounds) - 1) // _HALF_PASSAGE, 1)
         self._bounds = bounds_of(counts)
-        places = np.flatnonzero(matters[terms.codes])
-        texts = np.searchsorted(terms.bounds, places, side="right") - 1
-        halves, words = (places - terms.bounds[texts]) // _HALF_PASSAGE, (np.cumsum(matters) - 1)[terms.codes[places]]
-        passages = self._bounds[texts] + np.clip([halves - 1, halves], 0, counts[texts] - 1)
-        self._passages, self._words = np.divmod(_distinct((passages * self._n_words + words).ravel()), self._n_words)
+        numbers, entries = np.cumsum(matters) - 1, np.empty(0, np.int64)
+        for texts, places in terms.occurrences(matters):
+            halves = (places - terms.bounds[texts]) // _HALF_PASSAGE
+            passages = self._bounds[texts] + np.clip([halves - 1, halves], 0, counts[texts] - 1)
+            entries = np.append(entries, _distinct((passages * self._n_words + numbers[terms.codes[places]]).ravel()))
+        self._passages, self._words = np.divmod(entries, self._n_words)
         self._entry_bounds = np.searchsorted(self._passages, np.arange(self._bounds[-1] + 1))
 
     def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,9 +180,12 @@ def _telling_features(terms: _Terms, labels: np.ndarray, limit: int) -> tuple[li
 
     A word counts once for each text that uses it, and a prefix for all the words that begin with it.
     """
-    n_words = max(len(terms.vocabulary), 1)
-    texts, words = np.divmod(_distinct(owners_of(terms.bounds) * n_words + terms.codes), n_words)
-    uses, toxic_uses = (np.bincount(words, counted, len(terms.vocabulary)) for counted in (None, labels[texts]))
+    n_words = len(terms.vocabulary)
+    uses, toxic_uses = np.zeros((2, n_words))
+    for owners, places in terms.occurrences(np.ones(n_words, bool)):
+        texts, words = np.divmod(_distinct(owners * n_words + terms.codes[places]), n_words)
+        uses += np.bincount(words, minlength=n_words)
+        toxic_uses += np.bincount(words, labels[texts], n_words)
     overall, best = (toxic_uses.sum() + 1) / (uses.sum() + 2), []
     for is_prefix, kind in enumerate(terms.features()):
         coded = kind.dictionary_encode(null_encoding="encode")
