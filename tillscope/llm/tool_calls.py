@@ -31,7 +31,7 @@ from tillscope.llm.tool_arguments import (
 from tillscope.operators.groups import MAX_GROUP_ROWS, split_by_size
 from tillscope.operators.joins import join_null_safe
 from tillscope.operators.series import POSITION, Series
-from tillscope.sources.scratch import materialize, scratch_scope
+from tillscope.sources.scratch import materialize, release_shuffles
 
 # A longer conversation is written in parts of this many steps.
 PART_STEPS = 1000
@@ -91,7 +91,7 @@ def _link(call_id: str) -> Column:
 
 
 def _logged_steps(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """One row of each ``kind``, text, call or result, in the ``slot`` that the log gives it."""
+    """One row of each ``kind``, text, call or result, in the ``slot`` that the log gives it. Copies share one."""
 
     def readable(call: Column) -> Column:
         return F.struct(*(F.make_valid_utf8(call[name]).alias(name) for name in ("id", "name", "arguments")))
@@ -100,7 +100,7 @@ def _logged_steps(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame
         *(F.col(name).cast("bigint") for name in ("conv_id", "turn")),
         *(F.make_valid_utf8(name).alias(name) for name in ("role", "text", "tool_call_id")),
         F.transform("tool_calls", readable).alias("tool_calls"),
-    ).distinct()
+    )
     log = log.withColumn("message", F.xxhash64(F.to_json(F.struct("*"))))
     has_calls, is_result = F.coalesce(F.size("tool_calls") > 0, F.lit(False)), F.col("tool_call_id").isNotNull()
     texts = log.where(is_result | ~has_calls | (F.col("text") != "")).select(
@@ -110,7 +110,6 @@ def _logged_steps(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame
         "role",
         "text",
         F.col("tool_call_id").alias("call_id"),
-        F.array().cast("array<string>").alias("problems"),
     )
     planned = map_partitions(log.where(has_calls).drop("text"), partial(_plan_messages, tools=tools), _PLANNED)
     calls = planned.select("*", F.posexplode("calls").alias("place", "call")).select(
@@ -119,34 +118,50 @@ def _logged_steps(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame
     return texts.unionByName(calls.drop("wave"), allowMissingColumns=True).select("*", _link("call_id"))
 
 
-def _linked_steps(steps: DataFrame) -> DataFrame:
-    """Add each step's ``final_slot``, its tool's name to each result, and the problems that only the links show."""
-    identified = steps.where(F.col("link").isNotNull())
+def _first_uses(tool_steps: DataFrame) -> DataFrame:
+    """For each ``link``: the slots of its first call and its first result, and the ``tool`` that was called."""
+    identified = tool_steps.where(F.col("link").isNotNull())
     calls, results = (identified.where(F.col("kind") == kind).groupBy("link") for kind in ("call", "result"))
     first_calls = calls.agg(F.min("slot").alias("call_slot"), F.min_by("name", "slot").alias("tool"))
-    first_results = results.agg(F.min("slot").alias("result_slot"))
-    links = materialize(first_calls.join(first_results.hint("shuffle_hash"), "link", "full"), "links")
+    return first_calls.join(results.agg(F.min("slot").alias("result_slot")).hint("shuffle_hash"), "link", "full")
 
-    needs = steps.withColumn("need", F.explode("needs")).select("conv_id", "slot", _link("need"))
-    is_met = (F.col("call_slot") < F.col("slot")) & F.col("result_slot").isNotNull()
-    unmet = SaltedGroups(needs, ["link"], ["slot"]).look_up(links).where(~is_met.eqNullSafe(True))
-    unmet = unmet.select("conv_id", "slot", F.lit(True).alias("is_unmet")).distinct()
-    linked = SaltedGroups(steps.where("kind != 'text'"), ["link"], ["slot"]).look_up(links)
-    linked = join_null_safe(linked, unmet, ["conv_id", "slot"], "left")
 
-    link_problem = F.expr("""CASE
+def _linked_steps(steps: DataFrame) -> DataFrame:
+    """Move each result to a ``final_slot`` behind its call, and add a row for each ``link_problem`` of a call.
+
+    Only identifiers and results go through the joins, and no other text or arguments.
+    """
+    kind, calls = F.col("kind"), steps.where(F.col("kind") == "call")
+    needs = calls.withColumn("need", F.explode("needs")).withColumns({"kind": F.lit("need"), "link": _link("need")})
+    uses = steps.where(kind != "text").union(needs.drop("need")).select("conv_id", "slot", "kind", "link", "text")
+    linked = SaltedGroups(uses, ["link"], ["slot"]).look_up(_first_uses(steps))
+    problem = F.expr("""CASE
+        WHEN kind = 'need' THEN IF(call_slot < slot AND result_slot IS NOT NULL, NULL, 'unmet_dependency')
         WHEN link IS NULL THEN 'missing_id'
         WHEN kind = 'call' AND slot != call_slot THEN 'repeated_id'
         WHEN result_slot IS NULL THEN 'missing_result'
         WHEN call_slot IS NULL THEN 'orphan_result'
         WHEN kind = 'result' AND slot != result_slot THEN 'repeated_result'
     END""")
-    found = F.array_compact(F.array(link_problem, F.when(F.col("is_unmet"), "unmet_dependency")))
-    after_call = F.when(F.col("kind") == "result", F.col("call_slot").withField("is_result", F.lit(True)))
-    name = F.when(F.col("kind") == "call", F.col("name")).otherwise(F.col("tool"))
-    linked = linked.withColumns({"name": name, "problems": F.concat("problems", found)})
-    texts = steps.where("kind = 'text'").withColumn("final_slot", F.col("slot"))
-    return texts.union(linked.select(*steps.columns, F.coalesce(after_call, "slot")))
+    of_results = {"kind": kind, "call_id": F.col("link.call_id"), "name": F.col("tool"), "text": F.col("text")}
+    after_call = F.when(kind == "result", F.col("call_slot").withField("is_result", F.lit(True)))
+    found = linked.where((kind == "result") | problem.isNotNull()).select(
+        "conv_id",
+        "slot",
+        F.coalesce(after_call, "slot").alias("final_slot"),
+        problem.alias("link_problem"),
+        *(F.when(kind == "result", value).alias(name) for name, value in of_results.items()),
+    )
+    unmoved = steps.where(kind != "result").withColumn("final_slot", F.col("slot"))
+    return unmoved.unionByName(materialize(found, "linked-steps"), allowMissingColumns=True)
+
+
+def _one_row_per_step(rows: DataFrame) -> DataFrame:
+    """Merge the copies of a step and the rows with its link problems."""
+    parts = (F.first(name, ignorenulls=True).alias(name) for name in ("kind", "call_id", "json", "problems"))
+    merged = rows.groupBy("conv_id", "final_slot", "slot").agg(*parts, F.collect_set("link_problem").alias("more"))
+    names = F.concat(F.coalesce("problems", F.array()), F.sort_array("more"))
+    return merged.withColumn("problems", F.transform(names, lambda name: F.struct("call_id", name.alias("problem"))))
 
 
 def _json_object(**members: Column) -> Column:
@@ -164,7 +179,7 @@ def _step_json() -> Column:
     return (
         F.when(F.col("kind") == "call", F.concat(F.lit('{"arguments":'), "arguments", F.lit(","), after_arguments))
         .when(F.col("kind") == "result", _json_object(content=text, id=call_id, name=name, role=F.lit("tool_result")))
-        .otherwise(_json_object(content=text, role=F.col("role")))
+        .when(F.col("kind") == "text", _json_object(content=text, role=F.col("role")))
     )
 
 
@@ -184,17 +199,15 @@ def tool_transcripts(
     """
     for schema in tools.values():
         check_supported(schema)
-    with scratch_scope() as keep:
-        linked = _linked_steps(materialize(_logged_steps(messages, tools), "logged-steps"))
-        problems = F.transform("problems", lambda problem: F.struct("call_id", problem.alias("problem")))
-        step = F.struct("kind", _step_json().alias("json"), problems.alias("problems")).alias("step")
-        steps = keep(linked.select("conv_id", "final_slot", "slot", step), "steps")
-    ordered = Series.ordered(split_by_size(steps, ["conv_id"], max_task_steps), "final_slot", "slot").rows()
-    in_order = F.sort_array(F.collect_list(F.struct(POSITION, "step.json", "step.problems")))
+    linked = _linked_steps(materialize(_logged_steps(messages, tools), "logged-steps"))
+    release_shuffles(messages.sparkSession)
+    steps = split_by_size(linked.withColumn("json", _step_json()), ["conv_id"], max_task_steps).map(_one_row_per_step)
+    ordered = Series.ordered(steps, "final_slot", "slot").rows()
+    in_order = F.sort_array(F.collect_list(F.struct(POSITION, "json", "problems")))
     return ordered.groupBy("conv_id", F.expr(f"int(({POSITION} - 1) div {part_steps})").alias("part")).agg(
         F.count("*").alias("n_steps"),
-        F.count_if(F.col("step.kind") == "call").alias("n_calls"),
-        F.bool_and(F.size("step.problems") == 0).alias("is_valid"),
+        F.count_if(F.col("kind") == "call").alias("n_calls"),
+        F.bool_and(F.size("problems") == 0).alias("is_valid"),
         F.flatten(in_order["problems"]).alias("problems"),
         F.concat(F.lit("["), F.array_join(in_order["json"], ","), F.lit("]")).alias("transcript"),
     )
