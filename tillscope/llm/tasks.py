@@ -22,6 +22,9 @@ from tillscope.sources.scratch import application_folder
 # The text that is worked on at once. Working arrays take some thirty times as much.
 BATCH_BYTES = 2**21
 
+# What Spark sends a Python worker at once, unless the session says otherwise. Both sides hold it outside the heap.
+_TRANSFER_SETTING, _TRANSFER_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 Columns = Mapping[str, Any]
 
 _contexts_with_library = WeakSet()
@@ -43,6 +46,18 @@ def _ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    _ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_SIZE)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, so that a worker does not keep the peaks of all the operators that it has run."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
@@ -68,9 +83,14 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """Stream each partition through ``work``, which yields columns by name."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     types = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict(out, types) for out in work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.RecordBatch.from_pydict(columns, types) for columns in work(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -82,14 +102,20 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: StructType | str
 ) -> DataFrame:
     """Replace each group by the rows that ``work`` makes of it. The caller has to bound the size of a group."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     types = _arrow_schema(schema)
-    return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_pydict(work(group), types), schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        result = pa.Table.from_pydict(work(group), types)
+        _release_memory()
+        return result
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def text_function(work: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """Make a column function of ``work``, whose first argument is an array of non-null texts."""
-    _ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
