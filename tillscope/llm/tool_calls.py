@@ -29,7 +29,6 @@ from tillscope.llm.tool_arguments import (
     violations,
 )
 from tillscope.operators.groups import MAX_GROUP_ROWS, split_by_size
-from tillscope.operators.joins import join_null_safe
 from tillscope.operators.series import POSITION, Series
 from tillscope.sources.scratch import materialize, release_shuffles
 
