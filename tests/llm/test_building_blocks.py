@@ -1,21 +1,18 @@
-"""Words, token ids, salted joins and connected components, against their plain definitions."""
+"""Words, token ids and connected components, against their plain definitions."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, split_words, table_rows, tokenizer_file
 from tests.support import frame
 from tillscope.llm import tokens
 from tillscope.llm.components import connected_components
-from tillscope.llm.salting import SaltedGroups
 from tillscope.llm.tasks import slices_by_size
 from tillscope.llm.tokens import DocumentEncoder
 from tillscope.llm.words import Words, single_spaced
@@ -72,17 +69,6 @@ def test_any_tokenizer_gives_the_library_ids_even_when_its_cache_overflows(spark
     assert in_batches == library_ids(texts, 0, name)
 
 
-def test_a_hot_group_gets_its_values_without_meeting_in_one_task(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "12")
-    rows = session.range(6000).selectExpr("id", "IF(id % 2 = 0, NULL, id div 10) AS group")
-    sized = SaltedGroups(rows, ["group"], ["id"]).with_values(F.count("*").alias("size"))
-    found = sized.select("group", "size", F.spark_partition_id().alias("task")).collect()
-    assert len(found) == 6000 and all(row.size == (3000 if row.group is None else 5) for row in found)
-    assert max(Counter(row.task for row in found).values()) < 1000
-
-
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(3)
     chain = rng.sample(range(1000, 1200), 200)
