@@ -7,9 +7,14 @@ from hashlib import sha256
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, split_words, table_rows
+from tests.support import frame
+from tillscope.llm import repeat_sieve
 from tillscope.llm.queries import repeated_passage_cuts
+from tillscope.llm.repeat_sieve import kmer_parcels, suspect_stretches
 from tillscope.llm.substrings import remove_repeats, repeated_spans
 
+VERSIONED_TEXTS = "doc_id bigint, version bigint, text string"
+
 
 def plain_cuts(rows: list[tuple], k: int) -> list[tuple]:
     """Each row's id, its number of words, how many of them go, and the others."""
@@ -64,6 +69,31 @@ def test_a_copied_passage_is_one_span_although_other_walks_branch_off_it(spark):
     assert sorted(map(tuple, spans.collect())) == [(2, 2, 82, 1, 10), (3, 0, 20, 1, 40)]
 
 
+def test_a_repeated_task_sends_the_same_parcels_in_whatever_order_its_rows_arrive(spark):
+    rng = random.Random(2)
+    shared = prose(rng, 20)
+    rows = [(n // 2, n % 2, f"{prose(rng, n)} {shared}") for n in range(30)]
+    first, second = (
+        kmer_parcels(frame(spark, order, VERSIONED_TEXTS).coalesce(1), 13, 5).collect() for order in (rows, rows[::-1])
+    )
+    assert first == second and len(first) == 5
+
+
+def test_the_bytes_in_parcels_do_not_grow_with_the_number_of_shards(spark):
+    rng = random.Random(3)
+    texts = frame(spark, [(doc_id, 0, prose(rng, 112)) for doc_id in range(50)], VERSIONED_TEXTS)
+    for n_shards in (1, 100_000):
+        parcels = kmer_parcels(texts, 13, n_shards).collect()
+        assert sum(len(p.tags) + len(p.places) + len(p.contents or b"") for p in parcels) == 50 * (100 * 8 + 24)
+
+
+def test_shards_may_share_tasks_and_a_repeated_row_is_a_suspect_once(spark, monkeypatch):
+    monkeypatch.setattr(repeat_sieve, "MAX_SHARD_TASKS", 2)
+    rows = [(1, 0, "a b c d")] * 9 + [(1, 1, "x y b c d z"), (2, 0, ""), (3, 0, "p q r s")]
+    found = suspect_stretches(frame(spark, rows, VERSIONED_TEXTS).repartition(3), 3, shard_text_bytes=8)
+    assert sorted(map(tuple, found.collect())) == [(1, 0, [0], [4]), (1, 1, [2], [5])]
+
+
 def test_the_sample_documents(spark, larger_sample_dir):
     cuts = plain_cuts(table_rows(larger_sample_dir, "documents", "doc_id", "text"), 13)
     expected = [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in cuts]

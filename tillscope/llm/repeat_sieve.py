@@ -1,110 +1,130 @@
 """Sifting out the stretches of a corpus whose k-mers, its runs of ``k`` words, may occur more than once.
 
 Most k-mers occur once, and a Spark row for each would be several times the size of the corpus. So they travel in
-parcels: a shard gets a 32-bit tag and the coordinates of each k-mer that hashes to it, and sends back the coordinates
-of the tags that it sees twice. No repeated k-mer is missed, and a few others pass as well.
+parcels: a batch of texts sends a shard a 32-bit tag and a 32-bit place for each k-mer that hashes to it, and gets back
+the places of the tags that the shard sees twice. No repeated k-mer is missed, and a few others pass as well.
+
+Places count the words of the batch, which is the parcel's ``origin``. Its table of ``contents`` travels only once, so
+no document id is repeated for every shard.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import bytes_of, run_bounds, to_binary, to_lists
-from tillscope.llm.tasks import Columns, map_groups, map_texts
+from tillscope.llm.tasks import Columns, map_groups, map_partitions, text_batches
 from tillscope.llm.words import Words, hash_windows
 
 # One shard takes the k-mers of this much text, which are about a million.
 SHARD_TEXT_BYTES = 2**23
 
-_PARCELS = "shard int, documents binary, places binary"
-_TAGGED_PARCELS = f"{_PARCELS}, tags binary"
-_DOCUMENT_RUN = np.dtype([("doc_id", "<i8"), ("n_entries", "<u4")])
+# Each shard has a task of its own up to this number. Beyond it, a task works through several, one at a time.
+MAX_SHARD_TASKS = 50_000
+
+_PARCELS = "origin bigint, contents binary, places binary"
+_TAGGED_PARCELS = f"shard int, {_PARCELS}, tags binary"
+_STRETCHES = "doc_id bigint, version bigint, starts array<bigint>, ends array<bigint>"
+
+_NUMBER = np.dtype("<u4")
+_CONTENTS = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("first_place", "<i8")])
 
 # The tag of a k-mer that is already known to be repeated.
 _KNOWN = 0
 
 
-def _parcels(shards: np.ndarray, doc_ids: np.ndarray, **fields: np.ndarray) -> Columns:
-    """One row for each shard, with its entries' documents as runs, and each field as 32-bit numbers."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards, doc_ids = shards[order], doc_ids[order]
-    parcels, runs = run_bounds(shards), run_bounds(shards, doc_ids)
-    documents = np.rec.fromarrays([doc_ids[runs[:-1]], np.diff(runs)], dtype=_DOCUMENT_RUN)
-    packed = {name: to_binary(values.astype("<u4")[order], parcels) for name, values in fields.items()}
-    return {"shard": shards[parcels[:-1]], "documents": to_binary(documents, np.searchsorted(runs, parcels)), **packed}
+def _shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    shards = (hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
+    return shards.astype(np.min_scalar_type(n_shards))
 
 
-def _coordinates(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    runs = bytes_of(parcels["documents"])[0].view(_DOCUMENT_RUN)
-    return np.repeat(runs["doc_id"], runs["n_entries"]), bytes_of(parcels["places"])[0].view("<u4")
+def _witnesses_and_repeats(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one occurrence of each k-mer, and those of all occurrences of the repeated ones."""
+    order = np.argsort(kmers)
+    runs = run_bounds(kmers[order])
+    counts = np.diff(runs)
+    return order[runs[:-1]], order[np.repeat(counts > 1, counts)]
 
 
-def _shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
+def _parcels_of(batch: pa.RecordBatch, origin: int, k: int, n_shards: int) -> Columns:
+    """Send one witness of each k-mer to its shard, so that even a k-mer that is in every text cannot swamp it.
+
+    The k-mers that the batch itself repeats only pass through some shard on their way back.
+    """
+    words = Words.split(batch["text"])
+    _, places = words.windows(k)
+    kmers = hash_windows(words.hashes(), k)[places]
+    witnesses, known = map(np.sort, _witnesses_and_repeats(kmers))
+    detour = hash_windows(np.array([origin], np.uint64), 1)
+    shards = _shard_of(np.concatenate([kmers[witnesses], detour.repeat(len(known))]), n_shards)
+    tags = np.concatenate([kmers[witnesses].astype(_NUMBER), np.full(len(known), _KNOWN, _NUMBER)])
+    places = places[np.concatenate([witnesses, known])].astype(_NUMBER)
+
+    order = np.argsort(shards, kind="stable")
+    bounds = run_bounds(shards[order])
+    n_parcels = len(bounds) - 1
+    contents = np.rec.fromarrays([batch["doc_id"], batch["version"], words.bounds[:-1]], dtype=_CONTENTS)
+    return {
+        "shard": shards[order[bounds[:-1]]].astype(np.int32),
+        "origin": np.full(n_parcels, origin),
+        "contents": [None if number else contents.tobytes() for number in range(n_parcels)],
+        "places": to_binary(places[order], bounds),
+        "tags": to_binary(tags[order], bounds),
+    }
 
 
-def _home_shard(doc_ids: np.ndarray, n_shards: int) -> np.ndarray:
-    return _shard_of(hash_windows(doc_ids.view(np.uint64), 1), n_shards)
+def kmer_parcels(texts: DataFrame, k: int, n_shards: int) -> DataFrame:
+    """What the batches of ``texts`` send to the shards. It does not depend on the order of a partition's rows.
 
+    When a lost task is repeated, some shards keep the parcels of its first attempt and others get those of its second.
+    Both must therefore make the same batches, although rows that come from a shuffle arrive in any order.
+    """
 
-def _send_kmers(batch: pa.RecordBatch, k: int, n_shards: int) -> Columns:
-    """Send one witness of each k-mer to its shard, so that even a k-mer that is in every text cannot swamp it."""
-    words = Words.split(batch["text"])
-    owners, firsts = words.windows(k)
-    doc_ids, places = batch["doc_id"].to_numpy()[owners], firsts - words.bounds[owners]
-    kmers = hash_windows(words.hashes(), k)[firsts]
-    order = np.argsort(kmers)
-    runs = run_bounds(kmers[order])
-    witnesses, is_known = np.sort(order[runs[:-1]]), np.repeat(np.diff(runs) > 1, np.diff(runs))
-    known = np.sort(order[is_known])
-    sent = np.concatenate([witnesses, known])
-    shards = np.concatenate([_shard_of(kmers[witnesses], n_shards), _home_shard(doc_ids[known], n_shards)])
-    tags = np.concatenate([kmers[witnesses], np.full(len(known), _KNOWN, np.uint64)])
-    return _parcels(shards, doc_ids[sent], places=places[sent], tags=tags)
-
-
-def _send_back_repeats(parcels: pa.Table, n_shards: int) -> Columns:
-    tags = bytes_of(parcels["tags"])[0].view("<u4")
-    order = np.argsort(tags)
-    counts = np.diff(run_bounds(tags[order]))
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for origin, batch in enumerate(text_batches(batches), TaskContext.get().partitionId() << 32):
+            yield _parcels_of(batch, origin, k, n_shards)
+
+    in_order = texts.select("doc_id", "version", "text").sortWithinPartitions("doc_id", "version")
+    return map_partitions(in_order, send, _TAGGED_PARCELS)
+
+
+def _send_back_repeats(parcels: pa.Table) -> Columns:
+    tags, (places, bounds) = bytes_of(parcels["tags"])[0].view(_NUMBER), bytes_of(parcels["places"])
     is_repeated = tags == _KNOWN
-    is_repeated[order[np.repeat(counts > 1, counts)]] = True
-    doc_ids, places = (values[is_repeated] for values in _coordinates(parcels))
-    return _parcels(_home_shard(doc_ids, n_shards), doc_ids, places=places)
+    is_repeated[_witnesses_and_repeats(tags)[1]] = True
+    kept = np.flatnonzero(is_repeated)
+    repeats = to_binary(places.view(_NUMBER)[kept], np.searchsorted(kept, bounds // _NUMBER.itemsize))
+    return {"origin": parcels["origin"], "contents": parcels["contents"], "places": repeats}
 
 
 def _merge_into_stretches(parcels: pa.Table, k: int) -> Columns:
-    doc_ids, places = _coordinates(parcels)
-    order = np.lexsort((places, doc_ids))
-    order = order[run_bounds(doc_ids[order], places[order])[:-1]]
-    doc_ids, places = doc_ids[order], places[order].astype(np.int64)
-    runs = run_bounds(doc_ids, places - np.arange(len(places)))
-    firsts, lasts = runs[:-1], runs[1:] - 1
-    documents = run_bounds(doc_ids[firsts])
-    return {
-        "doc_id": doc_ids[firsts[documents[:-1]]],
-        "starts": to_lists(places[firsts], documents),
-        "ends": to_lists(places[lasts] + k, documents),
+    """The runs of places that came back to one batch. None spans two texts, as no k-mer starts at a text's end."""
+    contents = np.frombuffer(parcels["contents"].drop_null()[0].as_py(), _CONTENTS)
+    places = np.flatnonzero(np.bincount(bytes_of(parcels["places"])[0].view(_NUMBER)))
+    runs = run_bounds(places - np.arange(len(places)))
+    starts, ends = places[runs[:-1]], places[runs[1:] - 1] + k
+    owners = contents[np.searchsorted(contents["first_place"], starts, side="right") - 1]
+    texts = run_bounds(owners["first_place"])
+    return {name: owners[name][texts[:-1]] for name in ("doc_id", "version")} | {
+        "starts": to_lists(starts - owners["first_place"], texts),
+        "ends": to_lists(ends - owners["first_place"], texts),
     }
 
 
-def _by_shard(parcels: DataFrame, n_shards: int, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Give each shard a task of its own. Dealing them by hash would give some tasks several, and others none."""
-    return map_groups(parcels.repartitionById(n_shards, "shard"), ["shard"], work, schema)
-
-
 def suspect_stretches(texts: DataFrame, k: int, shard_text_bytes: int = SHARD_TEXT_BYTES) -> DataFrame:
-    """For each ``doc_id`` with any: the ``starts`` and ``ends``, in words, of its runs of k-mers that may be repeated.
+    """For each distinct text with any: the ``starts`` and ``ends``, in words, of its runs of k-mers that may repeat.
 
-    ``texts`` has a bigint ``doc_id`` and a ``text``, both without nulls.
+    ``texts`` has a ``text`` and, as bigints, the ``doc_id`` and ``version`` that identify it, all without nulls.
     """
     n_shards = max(ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_text_bytes), 1)
-    kmers = map_texts(texts.select("doc_id", "text"), partial(_send_kmers, k=k, n_shards=n_shards), _TAGGED_PARCELS)
-    repeats = _by_shard(kmers, n_shards, partial(_send_back_repeats, n_shards=n_shards), _PARCELS)
-    stretches = "doc_id bigint, starts array<bigint>, ends array<bigint>"
-    return _by_shard(repeats, n_shards, partial(_merge_into_stretches, k=k), stretches)
+    # Dealing the shards by hash would give some tasks several, and others none.
+    sent = kmer_parcels(texts, k, n_shards).repartitionById(min(n_shards, MAX_SHARD_TASKS), "shard")
+    returned = map_groups(sent, ["shard"], _send_back_repeats, _PARCELS)
+    returned = returned.where((F.length("places") > 0) | F.col("contents").isNotNull())
+    return map_groups(returned, ["origin"], partial(_merge_into_stretches, k=k), _STRETCHES).distinct()

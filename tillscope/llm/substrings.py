@@ -39,9 +39,6 @@ def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _read_stretches(batch: pa.RecordBatch, k: int) -> Columns:
     words = Words.split(batch["text"])
     (starts, rows), (ends, _) = _listed(batch["starts"]), _listed(batch["ends"])
-    # Texts that share an id also share their stretches, which may then reach past a text's end.
-    ends = np.minimum(ends, np.diff(words.bounds)[rows])
-    starts, ends, rows = (values[ends - starts >= k] for values in (starts, ends, rows))
     texts = list(words.phrases(words.bounds[rows] + starts, words.bounds[rows] + ends))
     return {name: batch[name].take(rows) for name in ("doc_id", "version")} | {"start": starts, "text": texts}
 
@@ -124,7 +121,7 @@ def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS, shard_text_bytes: int
         release_shuffles(spark)
 
         schema = "doc_id long, version long, start long, text string"
-        stretches = map_texts(texts.join(suspects, "doc_id"), partial(_read_stretches, k=k), schema)
+        stretches = map_texts(texts.join(suspects, ["doc_id", "version"]), partial(_read_stretches, k=k), schema)
         stretches = materialize(stretches.withColumn("digest", F.unhex(F.sha2("text", 256))), "stretches")
         first = F.min(F.struct("doc_id", "start"))
         walks = stretches.groupBy("digest", "text").agg(
