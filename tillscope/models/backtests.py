@@ -9,7 +9,7 @@ from tillscope.functions.arithmetic import percent_change
 from tillscope.functions.calendar import day_number, iso_weekday, year_and_month
 from tillscope.models.demand import ORIGIN, DemandModel
 from tillscope.models.forecasts import HORIZON_DAYS, holdout_start, sales_spec, with_model_inputs
-from tillscope.operators.joins import join_null_safe
+from tillscope.operators.salting import SaltedGroups
 from tillscope.plans.inputs import SERIES_KEYS, grouped_records, sales_records
 from tillscope.sources.scratch import materialize, output_folder
 
@@ -51,7 +51,8 @@ def _with_mean_forecasts(tested: DataFrame, history: DataFrame) -> DataFrame:
     }
     columns = {"baseline": F.avg("sales")} | recent | weekly
     means = history.groupBy(keys).agg(*(column.alias(name) for name, column in columns.items()))
-    return join_null_safe(tested, means, keys).withColumns({name: F.element_at(name, iso_weekday()) for name in weekly})
+    with_means = SaltedGroups(tested, keys, tested.columns).look_up(means, "inner")
+    return with_means.withColumns({name: F.element_at(name, iso_weekday()) for name in weekly})
 
 
 def backtest_forecasts(rows: DataFrame, path: str, n_cutoffs: int = N_CUTOFFS) -> DataFrame:
@@ -67,7 +68,6 @@ def backtest_forecasts(rows: DataFrame, path: str, n_cutoffs: int = N_CUTOFFS) -
     tested = _with_mean_forecasts(folds.where(days_ahead.between(0, HORIZON_DAYS - 1)), folds.where(days_ahead < 0))
     half_lives = {f"demand_model_{days}": days for days in CANDIDATES["demand_model"]}
     spec = replace(sales_spec(), series=(ORIGIN, *SERIES_KEYS), pool=(ORIGIN, "family"), half_lives=half_lives)
-    # Two joins by series in a row would share one shuffle, in which Spark could not split a hot series.
     return DemandModel.train(folds, spec, path).predict(materialize(tested, "tested-records"))
 
 

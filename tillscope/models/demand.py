@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.joins import join_null_safe
 from tillscope.operators.regression import ridge_by_group
+from tillscope.operators.salting import SaltedGroups
 from tillscope.sources.parquet import store
 
 # The column with the first day to be forecast. Only days before it are learned from.
@@ -101,11 +102,12 @@ class DemandModel:
         """Add the forecast columns, which are finite and not negative.
 
         An unseen series takes the mean level of its pool. If that is unseen too, it gets an average series' demand.
+        ``rows`` is read twice, so that those of a hot series can be spread over many tasks.
         """
         spec = self.spec
         mean_levels = F.array(*(F.avg(F.col("levels")[i]) for i in range(len(spec.half_lives))))
         pool_levels = self.levels.groupBy(*spec.pool).agg(mean_levels.alias("_pool_levels"))
-        joined = join_null_safe(rows, self.levels, spec.series, "left")
+        joined = SaltedGroups(rows, spec.series, rows.columns).look_up(self.levels)
         joined = join_null_safe(joined, join_null_safe(self.effects, pool_levels, spec.pool), spec.pool, "left")
         average = self.levels.select(F.avg("mean_log_demand")).scalar()
         joined = joined.withColumns({"levels": F.coalesce("levels", "_pool_levels"), "_effect": spec.effect()})
