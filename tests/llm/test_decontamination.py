@@ -39,6 +39,12 @@ def benchmark(spark, items: list[tuple]):
     return with_clashing_columns(frame(spark, items, "item_id bigint, text string"))
 
 
+def best_matches(spark, items: list[str], texts: list[str]) -> list[tuple | None]:
+    """For each text: the place of its item, the coverage and whether it is verbatim, or None if it is clean."""
+    found = flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, list(enumerate(items))))
+    return [(row.item_id, row.coverage, row.verbatim) if row.contaminated else None for row in sorted(found.collect())]
+
+
 def test_numbers_names_and_units_become_typed_slots():
     plain, slotted = readings(pa.array(["Then Mary Ann ran 1,200.5km, for $3", ".5 Bob", "Ann"]))
     assert slotted.kinds.tolist() == [LITERAL, NAME, LITERAL, NUMBER, UNIT, LITERAL, UNIT, NUMBER, NUMBER, NAME, NAME]
@@ -57,6 +63,30 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, monkey
     assert [row.coverage == 1 for row in found[:7]] == [True, True, True, True, False, True, True]
 
 
+def test_items_that_are_mostly_slots_match_as_templates(spark):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who was faster?"
+    numbers, other_numbers = (", ".join(map(str, range(first, first + 14))) for first in (1, 50))
+    items = [
+        "Tom drives 120 miles in 2 hours. What is his average speed?",
+        race.format("Tom", 5, 30, "Ann", 8, 50),
+        "Convert 5 km, 300 m and 20 cm to 2 miles",
+        f"What is the median of {numbers}?",
+        "2, 3, 5, 7, 11, 13",
+        "Tom ran 5 km in 30 minutes, Ann swam 2 km in 50 minutes, Joe rode 9 km in 20 minutes. Who won the race?",
+    ]
+    expected = {
+        "Bob drives 90 miles in 3 hours. What is his average speed?": (0, 1, False),
+        race.format("Raj", 7, 41, "Mia", 9, 62): (1, 1, False),
+        "Convert 7 kg, 250 g and 9 mg to 4 pounds": (2, 1, False),
+        "2, 3, 5, 7, 11, 13": (4, 1, True),
+        "Raj ran 6 km in 31 minutes, Mia swam 3 km in 55 minutes, Leo rode 8 km": (5, 18 / 25, False),
+        race.format("Raj", 7, 41, "Raj", 9, 62): None,
+        "Bob naps 90 minutes in 3 hours. What is his average speed?": None,
+        f"a table of {other_numbers}": None,
+    }
+    assert best_matches(spark, items, [f"we read: {text} and so on" for text in expected]) == list(expected.values())
+
+
 def test_odd_rows_are_each_judged_by_their_own_whole_text(spark):
     rng = random.Random(9)
     nameless, halves = prose(rng, 20), [(4, SHORT[:16]), (5, SHORT[17:])]

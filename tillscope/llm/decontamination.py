@@ -1,15 +1,20 @@
 """Finding benchmark items in a corpus, even where their numbers, names and units have been changed.
 
-Items and documents are read as ``templates``, and their windows of tokens are hash-joined. The windows that an item
-and a document share at the same distance form an alignment. It counts if it is long enough and fills the item's slots
-consistently: a name or unit always gets the same replacement, and different names get different ones. Numbers are
-free, because equal numbers in a question are often equal by chance.
+Items and documents are read as ``templates``, and their windows of tokens are hash-joined. Windows that are mostly
+slots are too common for that join, so it takes only the distinctive ones as seeds. Each hit is then extended over the
+whole item: all windows that the item and the document share at the same distance form an alignment. It counts if it is
+long enough and fills the item's slots consistently: a name or unit always gets the same replacement, and different
+names get different ones. Numbers are free, because equal numbers in a question are often equal by chance.
+
+Slots alone prove nothing, since any list of numbers fits any other. So an item without a literal token matches only
+verbatim, and an alignment with just a part of an item has to hold half a window of literal tokens.
 
 A Bloom filter of the items' windows keeps nearly all other windows of the corpus out of the join.
 """
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +43,7 @@ _PROBE_SHIFTS = (0, 32)
 
 _WINDOWS = (
     "key struct<doc_id: bigint, version: bigint>, has_slots boolean, n_tokens int, place int, length int, "
-    "window bigint, n_literals int, names array<bigint>, units array<bigint>"
+    "window bigint, literals array<int>, names array<bigint>, units array<bigint>"
 )
 
 
@@ -71,35 +76,63 @@ def _template_windows(template: Template, length: int, bloom_filter: Broadcast |
     firsts, rows = firsts[is_within_text], rows[is_within_text]
     tokens = firsts[:, None] + np.arange(length)
     kinds, values = template.kinds[tokens], template.values[tokens].view(np.int64)
+    places = tokens - template.bounds[rows, None]
     return rows, {
         "n_tokens": np.diff(template.bounds)[rows],
         "place": firsts - template.bounds[rows],
         "length": np.full(len(rows), length),
         "window": hashes[firsts],
-        "n_literals": (kinds == LITERAL).sum(axis=1),
+        "literals": to_lists(places[kinds == LITERAL].astype(np.int32), bounds_of((kinds == LITERAL).sum(axis=1))),
         "names": to_lists(values[kinds == NAME], bounds_of((kinds == NAME).sum(axis=1))),
         "units": to_lists(values[kinds == UNIT], bounds_of((kinds == UNIT).sum(axis=1))),
     }
 
 
-def _windows(batch: pa.RecordBatch, lengths: Sequence[int], bloom_filter: Broadcast | None = None) -> Columns:
-    """The windows of the given lengths in both readings of each text."""
-    parts = []
-    for has_slots, template in zip((False, True), readings(batch["text"]), strict=True):
-        for length in lengths:
-            rows, columns = _template_windows(template, length, bloom_filter)
-            origins = {"key": batch["key"].take(rows), "has_slots": np.full(len(rows), has_slots)}
-            parts.append(pa.table(origins | columns))
+def _windows(
+    batch: pa.RecordBatch, shapes: Sequence[tuple[bool, int]], bloom_filter: Broadcast | None = None
+) -> Columns:
+    """The windows of each text. A shape says whether they come from the reading with slots, and how long they are."""
+    parts, templates = [], readings(batch["text"])
+    for has_slots, length in shapes:
+        rows, columns = _template_windows(templates[has_slots], length, bloom_filter)
+        origins = {"key": batch["key"].take(rows), "has_slots": np.full(len(rows), has_slots)}
+        parts.append(pa.table(origins | columns))
     windows = pa.concat_tables(parts)
     return {name: windows[name].combine_chunks() for name in windows.column_names}
 
 
-def _item_windows(benchmark: DataFrame, window_tokens: int) -> DataFrame:
-    """The windows of each distinct item that are at least half literal. A short item is one window."""
+def _item_windows(benchmark: DataFrame, window_tokens: int, min_tokens: int) -> DataFrame:
+    """All windows of each distinct item, and whether each ``is_seed``. A short item is one window.
+
+    The seeds are the windows that are at least half literal. A stretch of ``min_tokens``, or a whole shorter item, may
+    have too many slots to hold one. It is then a seed itself.
+    """
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("doc_id"))
-    lengths = range(min(MIN_ITEM_TOKENS, window_tokens), window_tokens + 1)
-    windows = map_texts(items.select(row_key(), "text"), partial(_windows, lengths=lengths), _WINDOWS)
-    return windows.where(f"length = least(n_tokens, {window_tokens}) AND 2 * n_literals >= length")
+    longest = max(window_tokens, min_tokens)
+    shapes = list(product((False, True), range(min(MIN_ITEM_TOKENS, window_tokens), longest + 1)))
+    windows = map_texts(items.select(row_key(), "text"), partial(_windows, shapes=shapes), _WINDOWS)
+    length, n_literals = F.col("length"), F.size("literals")
+    is_window, is_stretch = (length == F.least("n_tokens", F.lit(limit)) for limit in (window_tokens, longest))
+    needed = windows.where(is_window | (is_stretch & (2 * (length - n_literals) > window_tokens)))
+    return needed.withColumn("is_seed", (2 * n_literals >= length) | (is_stretch & (n_literals > 0)))
+
+
+def _join_items(rows: DataFrame, items: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows of documents with rows of items. Many documents with the same ``keys`` go to many tasks."""
+    groups = SaltedGroups(rows, keys, ["key"])
+    return groups.join(groups.summarise().join(items.hint("shuffle_hash"), keys).hint("shuffle_hash"))
+
+
+def _aligned_windows(hits: DataFrame, index: DataFrame) -> DataFrame:
+    """Each window of a document with the equal window of an ``item``, at every ``distance`` where they share a seed."""
+    keys = ["window", "has_slots", "length"]
+    items = index.select(*keys, F.col("key").alias("item_key"), F.struct("*").alias("item"))
+    seeded = _join_items(hits, items.where("item.is_seed"), keys)
+    distance = (F.col("place") - F.col("item.place")).alias("distance")
+    starts = materialize(seeded.select("key", "item_key", "has_slots", distance).distinct(), "seeds")
+    expected = _join_items(starts, items, ["item_key", "has_slots"])
+    placed = expected.withColumn("place", F.col("item.place") + F.col("distance"))
+    return placed.join(hits.hint("shuffle_hash"), ["key", "place", *keys])
 
 
 def _union_of(arrays: Column) -> Column:
@@ -124,25 +157,25 @@ def benchmark_matches(
     ``coverage``, and whether it is ``verbatim``, that is, found without the help of placeholders.
     """
     with scratch_scope() as keep:
-        index = materialize(_item_windows(benchmark, window_tokens), "item-windows")
-        n_windows, lengths = index.agg(F.count("*"), F.collect_set("length")).first()
+        index = materialize(_item_windows(benchmark, window_tokens, min_tokens), "item-windows")
+        n_windows, shapes = index.agg(F.count("*"), F.collect_set(F.struct("has_slots", "length"))).first()
         bloom_filter = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, n_windows))
-        sift = partial(_windows, lengths=lengths or [window_tokens], bloom_filter=bloom_filter)
-        candidates = materialize(map_texts(docs.select(row_key(), whole_text().alias("text")), sift, _WINDOWS), "hits")
+        sift = partial(_windows, shapes=shapes or [(False, window_tokens)], bloom_filter=bloom_filter)
+        hits = materialize(map_texts(docs.select(row_key(), whole_text().alias("text")), sift, _WINDOWS), "hits")
 
-        keys = ["window", "has_slots", "length"]
-        by_window = SaltedGroups(candidates, keys, ["key"])
-        items = index.select(*keys, F.struct("*").alias("item"))
-        shared = by_window.join(by_window.summarise().join(items.hint("shuffle_hash"), keys).hint("shuffle_hash"))
+        shared = _aligned_windows(hits, index)
         covered = F.sequence("item.place", F.col("item.place") + F.col("length") - 1)
-        item_key, distance = F.col("item.key").alias("item_key"), F.col("place") - F.col("item.place")
-        alignments = shared.groupBy("key", item_key, "has_slots", "item.n_tokens", distance).agg(
-            F.size(_union_of(covered)).alias("matched_tokens"), _replacements("names"), _replacements("units")
+        alignments = shared.groupBy("key", "item_key", "has_slots", "item.n_tokens", "distance").agg(
+            F.size(_union_of(covered)).alias("matched_tokens"),
+            F.size(_union_of(F.col("item.literals"))).alias("n_literals"),
+            _replacements("names"),
+            _replacements("units"),
         )
 
         is_long = F.col("matched_tokens") >= F.least("n_tokens", F.lit(min_tokens))
+        is_distinctive = (2 * F.col("n_literals") >= window_tokens) | (F.col("matched_tokens") == F.col("n_tokens"))
         is_consistent = _all_differ("names.old") & _all_differ("names.new") & _all_differ("units.old")
-        matches = alignments.where(is_long & is_consistent).select(
+        matches = alignments.where(is_long & is_distinctive & is_consistent).select(
             "key",
             F.col("item_key.doc_id").alias("item_id"),
             "matched_tokens",
