@@ -87,6 +87,22 @@ def test_items_that_are_mostly_slots_match_as_templates(spark):
     assert best_matches(spark, items, [f"we read: {text} and so on" for text in expected]) == list(expected.values())
 
 
+def test_a_replacement_of_several_tokens_fills_one_slot(spark):
+    bakery = "the old baker on the corner sold exactly {} loaves to {} before the shop of {} closed for good"
+    ferry = "when the ferry left at {} with {} on board, how late was it?"
+    items = [bakery.format(3, "Tom", "Ann"), ferry.format("3:30", "Dr. Lee")]
+    numbers, names = ["1/2", "3:30", "2 1/2", "1 / 2", "½", "1½"], ["Mr. Smith", "Dr. J. K. Rao", "O'Brien"]
+    expected = {
+        **{bakery.format(number, "Tom", "Ann"): (0, 1, False) for number in numbers},
+        **{bakery.format(3, name, "Mrs. Smith"): (0, 1, False) for name in names},
+        ferry.format(4, "Mia"): (1, 1, False),
+        ferry.format("4 : 15", "Mr.\nSmith"): (1, 1, False),
+        bakery.format(3, "Mr. Smith", "Mr. Smith"): None,
+        ferry.format(4, "Mia. Leo"): None,
+    }
+    assert best_matches(spark, items, list(expected)) == list(expected.values())
+
+
 def test_odd_rows_are_each_judged_by_their_own_whole_text(spark):
     rng = random.Random(9)
     nameless, halves = prose(rng, 20), [(4, SHORT[:16]), (5, SHORT[17:])]

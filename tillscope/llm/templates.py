@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillscope.llm.arrays import bytes_of
+from tillscope.llm.arrays import bounds_of, bytes_of, ranges, to_binary
 from tillscope.llm.words import Words, hash_strings, is_alphanumeric, is_between
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
@@ -16,6 +16,10 @@ NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
     "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"
 ).split()
+FRACTION_SIGNS = "¼½¾⅐⅑⅒⅓⅔⅕⅖⅗⅘⅙⅚⅛⅜⅝⅞"
+
+# Abbreviated titles, whose full stop belongs to a name and ends no sentence.
+TITLES = "mr mrs ms mx dr prof rev fr capt col gen lt sgt gov sen rep pres hon mme mlle".split()
 
 # Units of length, mass, volume, time, money and ratio. Each name also counts with a plural s.
 UNIT_NAMES = (
@@ -52,7 +56,7 @@ class Template:
 
 
 def _tokens(texts: pa.Array) -> Words:
-    """Runs of letters, numbers with their separators, and unit signs. Other punctuation is dropped."""
+    """Runs of letters, numbers with their separators, and unit and fraction signs. Other punctuation is dropped."""
     data, text_bounds = bytes_of(texts)
     inside, is_digit = is_alphanumeric(data), is_between(data, "0", "9")
     between_digits = np.flatnonzero(is_digit[:-2] & is_digit[2:]) + 1
@@ -60,7 +64,7 @@ def _tokens(texts: pa.Array) -> Words:
     separators = separators[~np.isin(separators, text_bounds) & ~np.isin(separators + 1, text_bounds)]
     inside[separators] = is_digit[separators] = True
     breaks = [np.flatnonzero(is_digit[1:] != is_digit[:-1]) + 1]
-    for sign in (np.frombuffer(sign.encode(), np.uint8) for sign in UNIT_SIGNS):
+    for sign in (np.frombuffer(sign.encode(), np.uint8) for sign in UNIT_SIGNS + FRACTION_SIGNS):
         spans = np.flatnonzero(data == sign[0])[:, None] + np.arange(len(sign))
         spans = spans[(data[spans] == sign).all(axis=1)]
         inside[spans] = True
@@ -73,7 +77,7 @@ def _kinds(vocabulary: pa.Array, lowered: pa.Array) -> np.ndarray:
         return pc.is_in(lowered, pa.array([word for words in lists for word in words], lowered.type))
 
     tests = [
-        pc.or_(pc.utf8_is_decimal(pc.utf8_slice_codeunits(lowered, 0, 1)), listed(NUMBER_WORDS)),
+        pc.or_(pc.utf8_is_decimal(pc.utf8_slice_codeunits(lowered, 0, 1)), listed(NUMBER_WORDS, list(FRACTION_SIGNS))),
         listed(UNIT_NAMES, [f"{name}s" for name in UNIT_NAMES], UNIT_ABBREVIATIONS, list(UNIT_SIGNS)),
         pc.and_not(pc.utf8_is_title(vocabulary), listed(SENTENCE_OPENERS)),
     ]
@@ -81,20 +85,39 @@ def _kinds(vocabulary: pa.Array, lowered: pa.Array) -> np.ndarray:
     return np.select(passed, [NUMBER, UNIT, NAME], LITERAL).astype(np.uint8)
 
 
+def _continued(words: Words, kinds: np.ndarray, is_title: np.ndarray) -> np.ndarray:
+    """The places of the words whose slot goes on in the next word."""
+    places = np.flatnonzero((kinds[:-1] == kinds[1:]) & (kinds[1:] != LITERAL))
+    places = places[~np.isin(places + 1, words.bounds)]
+    ends = words.ends[places]
+    widths = words.starts[places + 1] - ends
+    gaps = to_binary(words.data[ranges(ends, widths)], bounds_of(widths)).cast(pa.large_string())
+    marks = pc.ascii_trim_whitespace(gaps)
+
+    def among(texts: pa.Array, *choices: str) -> np.ndarray:
+        return pc.is_in(texts, pa.array(choices, texts.type)).to_numpy(zero_copy_only=False)
+
+    is_abbreviated = is_title[places] | (ends - words.starts[places] == 1)
+    in_number = (kinds[places] == NUMBER) & ((widths == 0) | among(marks, "/", "\N{FRACTION SLASH}", ":"))
+    in_name = (kinds[places] == NAME) & (among(gaps, "'", "’") | (is_abbreviated & among(marks, ".")))
+    return places[among(gaps, " ", "-") | in_number | in_name]
+
+
 def readings(texts: pa.Array) -> tuple[Template, Template]:
     """Each text as a template without any slots, and as one with a slot for each number, name and unit.
 
     A name is a capitalised word. Words of one kind with only a space or hyphen between them, such as "twenty-five"
-    or "Mary Ann", fill one slot, whose value is that of the last.
+    or "Mary Ann", fill one slot. So do fractions, times, and names with a title, initial or apostrophe, such as "1/2",
+    "3:30" or "Mr. O'Brien". A slot's value is that of its last word and any title, so Mr. and Mrs. Smith differ.
     """
     words = _tokens(texts)
     codes, vocabulary = words.coded()
     lowered = pc.utf8_lower(vocabulary)
     values, kinds = hash_strings(lowered)[codes], _kinds(vocabulary, lowered)[codes]
+    is_title = pc.is_in(lowered, pa.array(TITLES, lowered.type)).to_numpy(zero_copy_only=False)[codes]
 
-    merged = np.flatnonzero((kinds[:-1] == kinds[1:]) & (kinds[1:] != LITERAL))
-    merged = merged[(words.starts[merged + 1] == words.ends[merged] + 1) & ~np.isin(merged + 1, words.bounds)]
-    merged = merged[np.isin(words.data[words.ends[merged]], list(b" -"))]
-    bounds = words.bounds - merged.searchsorted(words.bounds)
-    slotted = Template(np.delete(values, merged), np.delete(kinds, merged), bounds)
+    merged = _continued(words, kinds, is_title)
+    slot_values, titles = np.delete(values, merged), merged[is_title[merged]]
+    np.add.at(slot_values, titles - merged.searchsorted(titles), values[titles])
+    slotted = Template(slot_values, np.delete(kinds, merged), words.bounds - merged.searchsorted(words.bounds))
     return Template(values, np.full_like(kinds, LITERAL), words.bounds), slotted
