@@ -103,6 +103,22 @@ def test_a_replacement_of_several_tokens_fills_one_slot(spark):
     assert best_matches(spark, items, list(expected)) == list(expected.values())
 
 
+def test_very_short_items_match_as_whole_lines_or_texts_and_are_counted(spark, caplog):
+    items = ["What is 2 + 2?", "Photosynthesis", SHORT, "What is 2 + 2?", ""]
+    expected = {
+        "What is 2 + 2?": (0, 1, True),
+        "a quiz\r\n  WHAT is 2+2\r\nthe end": (0, 1, True),
+        "What is\n2 + 2?": (0, 1, True),
+        "topics\n\nphotosynthesis\n": (1, 1, True),
+        "What is 3 + 5?": None,
+        "So what is 2 + 2?": None,
+        "a note\nPhotosynthesis needs light": None,
+        "\n": None,
+    }
+    assert best_matches(spark, items, list(expected)) == list(expected.values())
+    assert "2 short benchmark items" in caplog.text
+
+
 def test_odd_rows_are_each_judged_by_their_own_whole_text(spark):
     rng = random.Random(9)
     nameless, halves = prose(rng, 20), [(4, SHORT[:16]), (5, SHORT[17:])]

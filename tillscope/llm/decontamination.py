@@ -12,6 +12,7 @@ verbatim, and an alignment with just a part of an item has to hold half a window
 A Bloom filter of the items' windows keeps nearly all other windows of the corpus out of the join.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
@@ -29,12 +30,14 @@ from tillscope.llm.words import hash_windows, row_key, whole_text
 from tillscope.operators.salting import SaltedGroups
 from tillscope.sources.scratch import materialize, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 WINDOW_TOKENS = 8
 
 # An alignment has to cover this many of an item's tokens, or all of a shorter item's.
 MIN_MATCHED_TOKENS = 13
 
-# Shorter items, such as "What is 2 + 2?", are too common to prove anything, and are not searched for.
+# Shorter items, such as "What is 2 + 2?", are common within sentences. They match only verbatim, as whole lines.
 MIN_ITEM_TOKENS = 5
 
 # The filter takes 32 MB at most. A larger benchmark only lets more windows through to the join.
@@ -68,9 +71,13 @@ def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
     return bloom_filter
 
 
-def _template_windows(template: Template, length: int, bloom_filter: Broadcast | None) -> tuple[np.ndarray, Columns]:
+def _template_windows(
+    template: Template, length: int, whole_lines: bool, bloom_filter: Broadcast | None
+) -> tuple[np.ndarray, Columns]:
     hashes = hash_windows(template.symbols, length).view(np.int64)
     firsts = np.arange(len(hashes)) if bloom_filter is None else _passing(hashes, bloom_filter.value)
+    if whole_lines:
+        firsts = firsts[np.isin(firsts, template.line_bounds) & np.isin(firsts + length, template.line_bounds)]
     rows = np.searchsorted(template.bounds, firsts, side="right") - 1
     is_within_text = firsts + length <= template.bounds[rows + 1]
     firsts, rows = firsts[is_within_text], rows[is_within_text]
@@ -89,19 +96,22 @@ def _template_windows(template: Template, length: int, bloom_filter: Broadcast |
 
 
 def _windows(
-    batch: pa.RecordBatch, shapes: Sequence[tuple[bool, int]], bloom_filter: Broadcast | None = None
+    batch: pa.RecordBatch, shapes: Sequence[tuple[bool, int]], shortest: int, bloom_filter: Broadcast | None = None
 ) -> Columns:
-    """The windows of each text. A shape says whether they come from the reading with slots, and how long they are."""
+    """The windows of each text. A shape says whether they come from the reading with slots, and how long they are.
+
+    Windows of under ``shortest`` tokens have to consist of whole lines.
+    """
     parts, templates = [], readings(batch["text"])
     for has_slots, length in shapes:
-        rows, columns = _template_windows(templates[has_slots], length, bloom_filter)
+        rows, columns = _template_windows(templates[has_slots], length, length < shortest, bloom_filter)
         origins = {"key": batch["key"].take(rows), "has_slots": np.full(len(rows), has_slots)}
         parts.append(pa.table(origins | columns))
     windows = pa.concat_tables(parts)
     return {name: windows[name].combine_chunks() for name in windows.column_names}
 
 
-def _item_windows(benchmark: DataFrame, window_tokens: int, min_tokens: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, shortest: int, window_tokens: int, min_tokens: int) -> DataFrame:
     """All windows of each distinct item, and whether each ``is_seed``. A short item is one window.
 
     The seeds are the windows that are at least half literal. A stretch of ``min_tokens``, or a whole shorter item, may
@@ -109,8 +119,8 @@ def _item_windows(benchmark: DataFrame, window_tokens: int, min_tokens: int) ->
     """
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("doc_id"))
     longest = max(window_tokens, min_tokens)
-    shapes = list(product((False, True), range(min(MIN_ITEM_TOKENS, window_tokens), longest + 1)))
-    windows = map_texts(items.select(row_key(), "text"), partial(_windows, shapes=shapes), _WINDOWS)
+    shapes = [*product([False], range(1, longest + 1)), *product([True], range(shortest, longest + 1))]
+    windows = map_texts(items.select(row_key(), "text"), partial(_windows, shapes=shapes, shortest=shortest), _WINDOWS)
     length, n_literals = F.col("length"), F.size("literals")
     is_window, is_stretch = (length == F.least("n_tokens", F.lit(limit)) for limit in (window_tokens, longest))
     needed = windows.where(is_window | (is_stretch & (2 * (length - n_literals) > window_tokens)))
@@ -155,12 +165,20 @@ def benchmark_matches(
 
     Returns the document's ``row_key`` as ``key``, ``item_id``, ``matched_tokens``, their share of the item as
     ``coverage``, and whether it is ``verbatim``, that is, found without the help of placeholders.
+
+    Items of under ``MIN_ITEM_TOKENS`` match only verbatim, as whole lines or a whole text. Their number is logged.
     """
+    shortest = min(MIN_ITEM_TOKENS, window_tokens)
     with scratch_scope() as keep:
-        index = materialize(_item_windows(benchmark, window_tokens, min_tokens), "item-windows")
-        n_windows, shapes = index.agg(F.count("*"), F.collect_set(F.struct("has_slots", "length"))).first()
+        index = materialize(_item_windows(benchmark, shortest, window_tokens, min_tokens), "item-windows")
+        n_windows, n_short_items, shapes = index.agg(
+            F.count("*"), F.count_if(F.col("length") < shortest), F.collect_set(F.struct("has_slots", "length"))
+        ).first()
+        level = logging.WARNING if n_short_items else logging.INFO
+        logger.log(level, "%d short benchmark items are searched for only as whole lines or texts", n_short_items)
         bloom_filter = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, n_windows))
-        sift = partial(_windows, shapes=shapes or [(False, window_tokens)], bloom_filter=bloom_filter)
+        shapes = shapes or [(False, window_tokens)]
+        sift = partial(_windows, shapes=shapes, shortest=shortest, bloom_filter=bloom_filter)
         hits = materialize(map_texts(docs.select(row_key(), whole_text().alias("text")), sift, _WINDOWS), "hits")
 
         shared = _aligned_windows(hits, index)

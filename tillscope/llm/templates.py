@@ -43,11 +43,13 @@ class Template:
     """The tokens of a batch of texts, of which text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``.
 
     ``values`` are hashes of the tokens in lower case. ``kinds`` tells the literal tokens from the slots.
+    ``line_bounds`` are the places at which a line or a text begins or ends.
     """
 
     values: np.ndarray
     kinds: np.ndarray
     bounds: np.ndarray
+    line_bounds: np.ndarray
 
     @property
     def symbols(self) -> np.ndarray:
@@ -119,5 +121,7 @@ def readings(texts: pa.Array) -> tuple[Template, Template]:
     merged = _continued(words, kinds, is_title)
     slot_values, titles = np.delete(values, merged), merged[is_title[merged]]
     np.add.at(slot_values, titles - merged.searchsorted(titles), values[titles])
-    slotted = Template(slot_values, np.delete(kinds, merged), words.bounds - merged.searchsorted(words.bounds))
-    return Template(values, np.full_like(kinds, LITERAL), words.bounds), slotted
+    line_ends = np.flatnonzero(is_between(words.data, "\n", "\r"))
+    bounds = words.bounds, np.union1d(words.bounds, words.starts.searchsorted(line_ends))
+    slotted = Template(slot_values, np.delete(kinds, merged), *(each - merged.searchsorted(each) for each in bounds))
+    return Template(values, np.full_like(kinds, LITERAL), *bounds), slotted
