@@ -187,6 +187,16 @@ def test_an_interrupted_replacement_changes_all_months_or_none(monthly, failing_
     assert_rows(monthly.read(), list(zip([JAN, FEB, MAR], expected)))
 
 
+def test_only_large_writes_release_their_shuffles_at_once(monthly, tmp_path, monkeypatch):
+    releases = []
+    monkeypatch.setattr("tillscope.sources.monthly.release_shuffles", releases.append)
+    monthly.rewrite([(2015, 1)], lambda rows: rows)
+    assert not releases
+    monkeypatch.setattr("tillscope.sources.monthly.LARGE_WRITE_BYTES", 100)
+    MonthlyTable.create(monthly.read(), str(tmp_path / "copy")).rewrite([(2015, 1)], lambda rows: rows)
+    assert len(releases) == 2
+
+
 def test_a_half_created_table_is_created_again_and_a_whole_one_is_kept(spark, tmp_path):
     path, rows = str(tmp_path / "t"), frame(spark, [(JAN, 1), (FEB, 2)], "date date, n int")
     with interrupt_write(1), pytest.raises(Interruption):
