@@ -12,7 +12,9 @@ from tests.datasets import day
 from tests.support import assert_matches_definition, frame, plan_of, write_data_folder
 from tillscope.catalog import reports
 from tillscope.operators import slices
+from tillscope.operators.profiling import column_profile
 from tillscope.operators.slices import Slices
+from tillscope.plans.cleaning import clean
 from tillscope.sources.tables import DAILY_SALES, SALES_FEED, STORE_TRANSACTIONS
 
 RECORDS = [(n, day("2015-01-01") + timedelta(n // 20), n % 10, "AB"[n // 10 % 2], n % 7.0, n % 3) for n in range(1200)]
@@ -72,3 +74,16 @@ def test_slices_stay_small_with_a_hot_store_day_and_keep_null_keys(session, monk
 def test_wide_rows_are_stored_and_refreshed_where_they_are_joined(session, data_dir, writes):
     assert_matches_definition(reports()["refresh_wide_table"](session, data_dir), "refresh_wide_table", data_dir)
     assert shuffles_before(writes, "tables/current_wide_sales") == [1, 1, 0]
+
+
+def test_clean_sales_stay_together_by_date(session):
+    records = clean(DAILY_SALES, frame(session, RECORDS * 2, DAILY_SALES.schema))
+    found = records.select("date", F.spark_partition_id().alias("task")).collect()
+    tasks = [row.task for row in sorted(found)]
+    assert len(found) == len(RECORDS) and tasks == sorted(tasks) and len(set(tasks)) > 1
+
+
+def test_a_profile_counts_copies_only_within_slices(session):
+    profile = column_profile(frame(session, RECORDS + RECORDS[:5], DAILY_SALES.schema), "date")
+    assert record_shuffles(plan_of(profile)) == 1 and "hashpartitioning" not in plan_of(profile)
+    assert {(row.n_rows, row.n_duplicated) for row in profile.collect()} == {(1205, 10)}
