@@ -10,7 +10,8 @@ from tillscope.functions.calendar import day_number, iso_weekday, year_and_month
 from tillscope.models.demand import ORIGIN, DemandModel
 from tillscope.models.forecasts import HORIZON_DAYS, holdout_start, sales_spec, with_model_inputs
 from tillscope.operators.salting import SaltedGroups
-from tillscope.plans.inputs import SERIES_KEYS, grouped_records, sales_records
+from tillscope.plans.facts import mean_sales
+from tillscope.plans.inputs import SERIES_KEYS, grouped_records, records_by_store
 from tillscope.sources.scratch import materialize, output_folder
 
 N_CUTOFFS = 3
@@ -37,19 +38,26 @@ def monthly_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _with_old_days_summed(known: DataFrame, first_cutoff: Column) -> DataFrame:
+    """Dated ``sales`` that stand for ``n_sales`` records. Those older than any mean looks back are one row a series."""
+    is_old = F.datediff(first_cutoff, "date") > max(*CANDIDATES["recent_mean"], *CANDIDATES["weekday_mean"])
+    recent = known.where(~is_old).select(*SERIES_KEYS, "date", "sales", F.lit(1).alias("n_sales"))
+    return recent.union(known.where(is_old).groupBy(*SERIES_KEYS).agg(F.max("date"), F.sum("sales"), F.count("*")))
+
+
 def _with_mean_forecasts(tested: DataFrame, history: DataFrame) -> DataFrame:
     """Add the series' overall mean as ``baseline`` and the contestants that are means. Unseen series are left out."""
     keys, age = [ORIGIN, *SERIES_KEYS], F.datediff(ORIGIN, "date")
 
     def mean(condition: Column) -> Column:
-        return F.coalesce(F.avg(F.when(condition, F.col("sales"))), F.avg("sales"))
+        return F.coalesce(mean_sales(condition), mean_sales())
 
     recent = {f"recent_mean_{days}": mean(age <= days) for days in CANDIDATES["recent_mean"]}
     weekly = {
         f"weekday_mean_{days}": F.array(*(mean((age <= days) & (iso_weekday() == day)) for day in range(1, 8)))
         for days in CANDIDATES["weekday_mean"]
     }
-    columns = {"baseline": F.avg("sales")} | recent | weekly
+    columns = {"baseline": mean_sales()} | recent | weekly
     means = history.groupBy(keys).agg(*(column.alias(name) for name, column in columns.items()))
     with_means = SaltedGroups(tested, keys, tested.columns).look_up(means, "inner")
     return with_means.withColumns({name: F.element_at(name, iso_weekday()) for name in weekly})
@@ -61,14 +69,17 @@ def backtest_forecasts(rows: DataFrame, path: str, n_cutoffs: int = N_CUTOFFS) -
     The cut-offs lie four weeks apart and end with the data. They are one more grouping key, so all are fitted in
     the same passes over ``rows``. The fitted models are stored under ``path``.
     """
-    latest = holdout_start(rows)
-    cutoffs = F.array(*(F.date_sub(latest, HORIZON_DAYS * back) for back in range(n_cutoffs)))
-    folds = rows.dropna(subset="sales").withColumn(ORIGIN, F.explode(cutoffs))
-    days_ahead = F.datediff("date", ORIGIN)
-    tested = _with_mean_forecasts(folds.where(days_ahead.between(0, HORIZON_DAYS - 1)), folds.where(days_ahead < 0))
+    latest, known = holdout_start(rows), rows.dropna(subset="sales")
+    cutoffs = [F.date_sub(latest, HORIZON_DAYS * back) for back in reversed(range(n_cutoffs))]
+    origins, days_ahead = F.array(*cutoffs), F.datediff("date", ORIGIN)
+    tested = known.where(F.col("date") >= cutoffs[0]).withColumn(ORIGIN, F.explode(origins))
+    history = _with_old_days_summed(known, cutoffs[0]).withColumn(ORIGIN, F.explode(origins))
+    tested = _with_mean_forecasts(tested.where(days_ahead.between(0, HORIZON_DAYS - 1)), history.where(days_ahead < 0))
     half_lives = {f"demand_model_{days}": days for days in CANDIDATES["demand_model"]}
     spec = replace(sales_spec(), series=(ORIGIN, *SERIES_KEYS), pool=(ORIGIN, "family"), half_lives=half_lives)
-    return DemandModel.train(folds, spec, path).predict(materialize(tested, "tested-records"))
+    next_cutoff = F.coalesce(*(F.when(F.col("date") < cutoff, cutoff) for cutoff in cutoffs))
+    model = DemandModel.train(known.withColumn(ORIGIN, next_cutoff), spec, path, origins)
+    return model.predict(materialize(tested, "tested-records"))
 
 
 def family_winners(forecasts: DataFrame) -> DataFrame:
@@ -102,5 +113,5 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_model_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model and setting that forecast each family best over the last three periods of four weeks."""
     path = f"{output_folder(spark, out_dir)}/backtest_models"
-    rows = with_model_inputs(spark, data_dir, sales_records(spark, data_dir))
+    rows = with_model_inputs(spark, data_dir, records_by_store(spark, data_dir))
     return family_winners(backtest_forecasts(rows, path))

@@ -7,7 +7,7 @@ gets a full weekly and yearly pattern. The level is a series' own, and recent da
 takes two grouped sums, and the model is itself a pair of tables, so nothing limits the number of series.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from tillscope.operators.joins import join_null_safe
 from tillscope.operators.regression import ridge_by_group
 from tillscope.operators.salting import SaltedGroups
 from tillscope.sources.parquet import store
+from tillscope.sources.scratch import materialize, scratch_scope
 
 # The column with the first day to be forecast. Only days before it are learned from.
 ORIGIN = "origin"
@@ -27,6 +28,8 @@ RIDGE_PENALTY = 5.0
 # Keeps exponentials within the range of a double.
 _MAX_EXPONENT = 600.0
 
+_FIRST_ORIGIN = "_first_origin"
+
 
 @dataclass(frozen=True)
 class DemandSpec:
@@ -48,28 +51,70 @@ class DemandSpec:
         return sum(feature * F.col("coefficients")[i] for i, feature in enumerate(self.features.values()))
 
 
-def _fit_effects(history: DataFrame, spec: DemandSpec) -> DataFrame:
+def _weights(age: Column, spec: DemandSpec) -> list[Column]:
+    """What a row of that age in days counts: first towards a plain mean, then towards the level of each half-life."""
+    return [F.lit(1.0), *(F.pow(0.5, F.least(age / days, F.lit(_MAX_EXPONENT))) for days in spec.half_lives.values())]
+
+
+def _sum_name(term: str, weighting: int = 0) -> str:
+    return f"_sum_{weighting}_{term}"
+
+
+def _mean(term: str, weighting: int = 0) -> Column:
+    return F.try_divide(_sum_name(term, weighting), _sum_name("weight", weighting))
+
+
+def _at_later_origins(rows: DataFrame, origins: Column) -> DataFrame:
+    """Each row once for its own origin and once for every later one."""
+    copies = rows.withColumnRenamed(ORIGIN, _FIRST_ORIGIN).withColumn(ORIGIN, F.explode(origins))
+    return copies.where(F.col(ORIGIN) >= F.col(_FIRST_ORIGIN))
+
+
+def _series_sums(history: DataFrame, spec: DemandSpec, origins: Column | None) -> DataFrame:
+    """Per series, the sums of 1, ``y`` and each feature, under each of the ``_weights``.
+
+    A later origin takes over the sums of earlier ones, aged by the days between them, in place of their rows.
+    """
+    terms = {"weight": F.lit(1.0), "y": F.col("y"), **spec.features}
+
+    def add_up(rows: DataFrame, since: str, summand: Callable[[str, int], str]) -> DataFrame:
+        weights = {f"_weight_{n}": weight for n, weight in enumerate(_weights(F.datediff(ORIGIN, since), spec))}
+        sums = [
+            F.sum(F.col(weight) * F.col(summand(term, n))).alias(_sum_name(term, n))
+            for n, weight in enumerate(weights)
+            for term in terms
+        ]
+        return rows.withColumns(weights).groupBy(*spec.series).agg(*sums)
+
+    with_terms = history.withColumns({f"_term_{term}": value for term, value in terms.items()})
+    own = add_up(with_terms, "date", lambda term, _: f"_term_{term}")
+    return own if origins is None else add_up(_at_later_origins(own, origins), _FIRST_ORIGIN, _sum_name)
+
+
+def _fit_effects(history: DataFrame, sums: DataFrame, spec: DemandSpec, origins: Column | None) -> DataFrame:
     """Coefficients from the variation within series only.
 
     Giving each series' mean row a negative weight removes the differences between series from the normal equations,
     exactly as subtracting the mean from every row would, but without a join.
     """
-    y, mean_features = F.avg("y").alias("y"), [F.avg(value).alias(name) for name, value in spec.features.items()]
     alike = history.groupBy(*spec.pool, "date", *spec.inputs)
-    cells = alike.agg(F.count("*").alias("weight"), y).withColumns(dict(spec.features))
-    means = history.groupBy(*spec.series).agg((-F.count("*")).alias("weight"), y, *mean_features)
+    cells = alike.agg(F.count("*").alias("weight"), F.avg("y").alias("y")).withColumns(dict(spec.features))
+    cells = cells if origins is None else _at_later_origins(cells, origins)
+    mean_row = [_mean(term).alias(term) for term in ("y", *spec.features)]
+    means = sums.select(*spec.pool, (-F.col(_sum_name("weight"))).alias("weight"), *mean_row)
     rows = cells.unionByName(means, allowMissingColumns=True)
     return ridge_by_group(rows, spec.pool, list(spec.features), RIDGE_PENALTY)
 
 
-def _fit_levels(history: DataFrame, effects: DataFrame, spec: DemandSpec) -> DataFrame:
-    def level(half_life: float) -> Column:
-        weight = F.pow(0.5, F.least(F.datediff(ORIGIN, "date") / half_life, F.lit(_MAX_EXPONENT)))
-        return F.sum(weight * F.col("_residual")) / F.sum(weight)
+def _fit_levels(sums: DataFrame, effects: DataFrame, spec: DemandSpec) -> DataFrame:
+    """The weighted mean residuals. As the model is linear, each is the residual of the weighted mean row."""
 
-    residuals = join_null_safe(history, effects, spec.pool).withColumn("_residual", F.col("y") - spec.effect())
-    levels = F.array(*map(level, spec.half_lives.values()))
-    return residuals.groupBy(*spec.series).agg(levels.alias("levels"), F.avg("y").alias("mean_log_demand"))
+    def level(weighting: int) -> Column:
+        effect = sum(_mean(name, weighting) * F.col("coefficients")[i] for i, name in enumerate(spec.features))
+        return _mean("y", weighting) - effect
+
+    levels = F.array(*(level(n + 1) for n in range(len(spec.half_lives)))).alias("levels")
+    return join_null_safe(sums, effects, spec.pool).select(*spec.series, levels, _mean("y").alias("mean_log_demand"))
 
 
 @dataclass(frozen=True)
@@ -81,16 +126,21 @@ class DemandModel:
     levels: DataFrame
 
     @classmethod
-    def train(cls, rows: DataFrame, spec: DemandSpec, path: str) -> "DemandModel":
+    def train(cls, rows: DataFrame, spec: DemandSpec, path: str, origins: Column | None = None) -> "DemandModel":
         """Fit to the rows dated before their origin, store the model under ``path`` and load it from there.
 
         Unknown quantities are skipped, and so are negative ones, which are returns and not demand.
+
+        With an array of ``origins``, a model is fitted for each. The origin is then a key of series and pools, and a
+        row comes once, with the first origin after its date. It counts for the later ones too.
         """
         target = F.col(spec.target)
         history = rows.where((F.col("date") < F.col(ORIGIN)) & (target >= 0)).withColumn("y", F.log1p(target))
-        named = _fit_effects(history, spec).withColumn("features", F.lit(list(spec.features)))
-        effects = store(named, f"{path}/effects")
-        store(_fit_levels(history, effects, spec), f"{path}/levels")
+        with scratch_scope():
+            sums = materialize(_series_sums(history, spec, origins), "series-sums")
+            named = _fit_effects(history, sums, spec, origins).withColumn("features", F.lit(list(spec.features)))
+            effects = store(named, f"{path}/effects")
+            store(_fit_levels(sums, effects, spec), f"{path}/levels")
         return cls.load(rows.sparkSession, spec, path)
 
     @classmethod

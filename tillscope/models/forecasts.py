@@ -10,6 +10,7 @@ from tillscope.functions.flags import NATIONAL, has_promotion
 from tillscope.incremental.versions import newest_versions
 from tillscope.models.demand import ORIGIN, DemandModel, DemandSpec
 from tillscope.operators.joins import join_as_of, join_null_safe
+from tillscope.operators.slices import Slices
 from tillscope.plans.holidays import with_store_holidays
 from tillscope.plans.inputs import RECORD_COLUMNS, SERIES_KEYS, clean_table, sales_records
 from tillscope.plans.promotion_plan import PLAN_KEYS, current_plan
@@ -80,7 +81,9 @@ def holdout_start(rows: DataFrame) -> Column:
     return F.lit(first_day).cast("date")
 
 
-def with_model_inputs(spark: SparkSession, data_dir: str, records: DataFrame, as_of: str | None = None) -> DataFrame:
+def with_model_inputs(
+    spark: SparkSession, data_dir: str, records: DataFrame | Slices, as_of: str | None = None
+) -> DataFrame:
     """Past or planned sales records with their holidays and the latest oil price, computed once for many passes.
 
     With ``as_of``, a day as yyyy-MM-dd, no later price is used.

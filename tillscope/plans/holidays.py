@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.flags import LOCAL, NATIONAL, REGIONAL, is_observed
 from tillscope.operators.joins import join_day_offsets
 from tillscope.operators.ranking import sort_rows
+from tillscope.operators.slices import Slices
 from tillscope.plans.consolidation import by_store_day, join_stores
 from tillscope.plans.facts import HOLIDAY_FLAG, compare_means, mean_sales, one_fact_per_row, roll_up
 from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, daily_facts, sales_records
@@ -76,7 +77,7 @@ def city_holiday_effects(scoped_facts: DataFrame) -> DataFrame:
     return compare_means(facts, ["city"], scope.isNotNull(), "avg_holiday", "avg_normal")
 
 
-def with_store_holidays(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+def with_store_holidays(spark: SparkSession, data_dir: str, rows: DataFrame | Slices) -> DataFrame:
     """To rows with a store and a date, add that store's columns and the events that it observes then."""
     stores, events = clean_table(spark, data_dir, STORES), clean_table(spark, data_dir, HOLIDAY_EVENTS)
     return by_store_day(rows, lambda store_days: with_applicable_events(join_stores(store_days, stores), events))

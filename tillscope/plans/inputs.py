@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.groups import Groups, split_by_size
+from tillscope.operators.slices import Slices
 from tillscope.plans.cleaning import clean
 from tillscope.plans.consolidation import LOOKUP_TABLES, consolidate, join_oil, join_stores, join_transactions
 from tillscope.plans.facts import one_fact_per_row, roll_up, roll_up_with_receipts, weighted_by_events
@@ -46,6 +47,11 @@ def grouped_records(spark: SparkSession, data_dir: str, by: Sequence[str], *colu
     return split_by_size(raw, by).map(DataFrame.distinct)
 
 
+def records_by_store(spark: SparkSession, data_dir: str) -> Slices:
+    """The distinct sales records in slices of few stores each, for lookups and for sums by series."""
+    return Slices.by_key(read_table(spark, data_dir, DAILY_SALES), "store_nbr").map(DataFrame.distinct)
+
+
 def _record_facts(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     return one_fact_per_row(sales_records(spark, data_dir, "date", "sales", *columns))
 
