@@ -87,3 +87,8 @@ def test_a_profile_counts_copies_only_within_slices(session):
     profile = column_profile(frame(session, RECORDS + RECORDS[:5], DAILY_SALES.schema), "date")
     assert record_shuffles(plan_of(profile)) == 1 and "hashpartitioning" not in plan_of(profile)
     assert {(row.n_rows, row.n_duplicated) for row in profile.collect()} == {(1205, 10)}
+
+
+def test_the_sales_table_is_stored_with_one_shuffle(session, data_dir, writes):
+    assert_matches_definition(reports()["upsert_sales_feed"](session, data_dir), "upsert_sales_feed", data_dir)
+    assert shuffles_before(writes, "current_sales$") == [1, 0]
