@@ -92,3 +92,9 @@ def test_a_profile_counts_copies_only_within_slices(session):
 def test_the_sales_table_is_stored_with_one_shuffle(session, data_dir, writes):
     assert_matches_definition(reports()["upsert_sales_feed"](session, data_dir), "upsert_sales_feed", data_dir)
     assert shuffles_before(writes, "current_sales$") == [1, 0]
+
+
+def test_monthly_totals_shuffle_the_history_once(session, data_dir, writes):
+    name = "refresh_monthly_totals"
+    assert_matches_definition(reports()[name](session, data_dir), name, data_dir)
+    assert shuffles_before(writes, "monthly_family_totals$") == [1, 0, 0, 0]
