@@ -87,6 +87,30 @@ def test_a_large_csv_file_with_a_stray_quote_is_scanned_once_by_several_tasks(sp
     assert len(rows.inputFiles()) > 1 and rows.count() == 5001 and rows.where("n = 2").first().text == '12" PIZZA'
 
 
+def test_a_large_csv_file_without_a_schema_is_stored_with_its_types_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "SMALL_SOURCE_BYTES", 0)
+    (tmp_path / "t.csv").write_text("n,day,x,text\n" + "1,2015-01-31,2.5,a\n" * 1500)
+    rows = read_csv(spark, str(tmp_path / "t.csv"), target=str(tmp_path / "typed"))
+    assert spark.read.parquet(str(tmp_path / "typed")).dtypes == rows.dtypes
+    assert_rows(rows, [(1, JAN, 2.5, "a")] * 1500)
+
+
+@pytest.mark.parametrize(
+    ("last_line", "kinds", "usual", "last"),
+    [
+        ("2,true,", ["bigint", "boolean", "string"], 7, (2, True, None)),
+        ("2.5,3,", ["double", "bigint", "string"], 7.0, (2.5, 3, None)),
+        ("x,,", ["string", "string", "string"], "07", ("x", None, None)),
+    ],
+)
+def test_the_last_line_counts_towards_inferred_types(spark, tmp_path, monkeypatch, last_line, kinds, usual, last):
+    monkeypatch.setattr(csv_files, "SMALL_SOURCE_BYTES", 0)
+    (tmp_path / "t.csv").write_text("a,b,c\n" + "07,,\n" * 1500 + last_line)
+    rows = read_csv(spark, str(tmp_path / "t.csv"))
+    assert [kind for _, kind in rows.dtypes] == kinds
+    assert_rows(rows, [(usual, None, None)] * 1500 + [last])
+
+
 def test_records_that_span_lines_chunks_and_tasks_survive_exactly(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "SMALL_SOURCE_BYTES", 0)
     monkeypatch.setattr(csv_records, "CHUNK_LINES", 3)
