@@ -98,3 +98,9 @@ def test_monthly_totals_shuffle_the_history_once(session, data_dir, writes):
     name = "refresh_monthly_totals"
     assert_matches_definition(reports()[name](session, data_dir), name, data_dir)
     assert shuffles_before(writes, "monthly_family_totals$") == [1, 0, 0, 0]
+
+
+@pytest.mark.parametrize("name", ["extract_wide_years", "archive_sales"])
+def test_one_shuffle_drops_copies_joins_and_files_by_month(session, data_dir, writes, name):
+    assert_matches_definition(reports()[name](session, data_dir), name, data_dir)
+    assert shuffles_before(writes, "tables/") == [1]

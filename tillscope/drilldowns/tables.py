@@ -7,7 +7,7 @@ from tillscope.functions.arithmetic import total
 from tillscope.operators.profiling import null_counts, repeated_rows, table_shape
 from tillscope.operators.reshape import stack
 from tillscope.plans.cleaning import clean, fill_gaps
-from tillscope.plans.inputs import sales_records, wide_sales
+from tillscope.plans.inputs import records_by_date, sales_records, wide_sales
 from tillscope.plans.tickets import store_day_ticket
 from tillscope.quality.profiles import for_each_source
 from tillscope.sources.json_files import read_json, write_json
@@ -73,7 +73,7 @@ def wide_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the distinct sales records as Parquet in monthly folders, and return the stored table."""
     path = f"{output_folder(spark, out_dir)}/sales_by_month"
-    return MonthlyTable.create(sales_records(spark, data_dir), path).read()
+    return MonthlyTable.create(records_by_date(spark, data_dir).rows(), path, gathered=True).read()
 
 
 def export_store_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

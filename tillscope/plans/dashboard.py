@@ -9,7 +9,7 @@ from tillscope.functions.calendar import YEAR_MONTH, year_and_month
 from tillscope.functions.flags import has_promotion, is_national_holiday
 from tillscope.plans.consolidation import EVENT_TYPE, join_stores
 from tillscope.plans.facts import HOLIDAY_FLAG, mean_sales, roll_up, total_sales
-from tillscope.plans.inputs import SERIES_KEYS, clean_table, sales_facts, wide_sales
+from tillscope.plans.inputs import SERIES_KEYS, clean_table, sales_facts, wide_sales_by_date
 from tillscope.plans.oil import SLUMP_YEARS
 from tillscope.sources.monthly import MonthlyTable
 from tillscope.sources.parquet import store
@@ -71,5 +71,6 @@ def extract_wide_years(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, years: tuple[int, int] = SLUMP_YEARS
 ) -> DataFrame:
     """Store the wide table in monthly folders and extract some years, flagged for holidays and promotions."""
-    wide = MonthlyTable.create(wide_sales(spark, data_dir), f"{output_folder(spark, out_dir)}/wide_by_month")
+    path = f"{output_folder(spark, out_dir)}/wide_by_month"
+    wide = MonthlyTable.create(wide_sales_by_date(spark, data_dir), path, gathered=True)
     return flagged_years(wide, *years)
