@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.datasets import day
 from tests.support import assert_matches_definition, frame, plan_of, write_data_folder
 from tillscope.catalog import reports
-from tillscope.operators import slices
+from tillscope.operators import groups, slices
 from tillscope.operators.profiling import column_profile
 from tillscope.operators.slices import Slices
 from tillscope.plans.cleaning import clean
@@ -104,3 +104,21 @@ def test_monthly_totals_shuffle_the_history_once(session, data_dir, writes):
 def test_one_shuffle_drops_copies_joins_and_files_by_month(session, data_dir, writes, name):
     assert_matches_definition(reports()[name](session, data_dir), name, data_dir)
     assert shuffles_before(writes, "tables/") == [1]
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> int:
+    """Make tasks so small that the data folder's sales need this many."""
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 100)
+    return 13
+
+
+def record_tasks(plan: str) -> list[int]:
+    """The number of partitions of each shuffle of the records."""
+    return [int(n) for n in re.findall(r"Exchange\nInput .*\bid#.*\nArguments: hashpartitioning\(.*, (\d+)\)", plan)]
+
+
+def test_a_backtest_gets_more_tasks_as_the_sales_grow(session, data_dir, small_tasks):
+    errors = reports()["forecast_backtest"](session, data_dir)
+    assert record_tasks(plan_of(errors)) == [small_tasks]
+    assert_matches_definition(errors, "forecast_backtest", data_dir)

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.arithmetic import total
 from tillscope.operators.joins import join_null_safe
 from tillscope.sources.scratch import materialize
 
@@ -43,6 +45,18 @@ class Groups:
         return reduce(DataFrame.unionByName, [part for part in (self.small, self.large) if part is not None])
 
 
+def _partitioned(rows: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition by group, into more tasks as the rows grow.
+
+    Spark sizes tasks by compressed bytes, and never makes more than the session's number. That suits only few rows.
+    """
+    spark, needed = rows.sparkSession, ceil(n_rows / ROWS_PER_TASK)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*by)
+    return rows.repartition(max(needed, usual), *by)
+
+
 def split_by_size(rows: DataFrame, by: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> Groups:
     """Count the groups' rows, which reads only the key columns, and separate the large groups from the others.
 
@@ -50,14 +64,15 @@ def split_by_size(rows: DataFrame, by: Sequence[str], max_rows: int = MAX_GROUP_
     """
     if not by:
         return Groups((), max_rows, small=None, large=rows)
-    large_keys = rows.groupBy(*by).count().where(F.col("count") > max_rows).select(*by)
-    if large_keys.isEmpty():
-        return Groups(tuple(by), max_rows, small=rows.repartition(*by), large=None)
-    large_keys = materialize(large_keys, "large-groups")
+    sizes, is_large = rows.groupBy(*by).count(), F.col("count") > max_rows
+    n_large_groups, n_small_rows = sizes.agg(F.count_if(is_large), total(F.when(~is_large, F.col("count")))).first()
+    if not n_large_groups:
+        return Groups(tuple(by), max_rows, small=_partitioned(rows, by, n_small_rows), large=None)
+    large_keys = materialize(sizes.where(is_large).select(*by), "large-groups")
     return Groups(
         tuple(by),
         max_rows,
-        small=join_null_safe(rows, large_keys, by, "anti").repartition(*by),
+        small=_partitioned(join_null_safe(rows, large_keys, by, "anti"), by, n_small_rows),
         large=join_null_safe(rows, large_keys, by, "semi"),
     )
 
