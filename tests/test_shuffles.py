@@ -122,3 +122,10 @@ def test_a_backtest_gets_more_tasks_as_the_sales_grow(session, data_dir, small_t
     errors = reports()["forecast_backtest"](session, data_dir)
     assert record_tasks(plan_of(errors)) == [small_tasks]
     assert_matches_definition(errors, "forecast_backtest", data_dir)
+
+
+def test_each_file_of_the_wide_table_holds_consecutive_days(session, data_dir):
+    wide = reports()["consolidate_sales"](session, data_dir)
+    assert_matches_definition(wide, "consolidate_sales", data_dir)
+    files = [name for _, name in sorted(wide.select("date", F.input_file_name()).collect())]
+    assert files == sorted(files) and len(set(files)) > 1
