@@ -129,3 +129,10 @@ def test_each_file_of_the_wide_table_holds_consecutive_days(session, data_dir):
     assert_matches_definition(wide, "consolidate_sales", data_dir)
     files = [name for _, name in sorted(wide.select("date", F.input_file_name()).collect())]
     assert files == sorted(files) and len(set(files)) > 1
+
+
+@pytest.mark.parametrize("name", ["sales_per_receipt"])
+def test_one_shuffle_drops_copies_and_finds_the_receipts(session, data_dir, small_tasks, name):
+    rows = reports()[name](session, data_dir)
+    assert record_tasks(plan_of(rows)) == [small_tasks]
+    assert_matches_definition(rows, name, data_dir)

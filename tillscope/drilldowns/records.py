@@ -8,6 +8,7 @@ from tillscope.functions.flags import has_promotion, is_national_holiday
 from tillscope.operators.joins import join_day_offsets, offset_days
 from tillscope.plans.consolidation import (
     EVENT_TYPE,
+    STORE_DAY,
     by_store_day,
     join_holidays,
     join_oil,
@@ -16,7 +17,7 @@ from tillscope.plans.consolidation import (
 )
 from tillscope.plans.facts import HOLIDAY_FLAG, one_fact_per_row, roll_up, weighted_by_events
 from tillscope.plans.holidays import DAYS_AROUND, holiday_dates
-from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, sales_records, wide_sales
+from tillscope.plans.inputs import RECORD_COLUMNS, clean_table, grouped_records, sales_records, wide_sales
 from tillscope.plans.oil import SLUMP_YEARS
 from tillscope.sources.parquet import read_table
 from tillscope.sources.tables import DAILY_SALES, HOLIDAY_EVENTS, OIL_PRICES, STORE_TRANSACTIONS, STORES
@@ -42,7 +43,8 @@ def sales_with_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_with_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with the number of receipts of its store and day."""
-    return join_transactions(sales_records(spark, data_dir), clean_table(spark, data_dir, STORE_TRANSACTIONS))
+    receipts = clean_table(spark, data_dir, STORE_TRANSACTIONS)
+    return grouped_records(spark, data_dir, STORE_DAY).map(lambda rows: join_transactions(rows, receipts)).union()
 
 
 def sales_with_oil(spark: SparkSession, data_dir: str) -> DataFrame:
