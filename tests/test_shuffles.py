@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +15,7 @@ from tillscope.catalog import reports
 from tillscope.operators import groups, slices
 from tillscope.operators.profiling import column_profile
 from tillscope.operators.slices import Slices
+from tillscope.plans import inputs
 from tillscope.plans.cleaning import clean
 from tillscope.sources.tables import DAILY_SALES, SALES_FEED, STORE_TRANSACTIONS
 
@@ -131,8 +133,14 @@ def test_each_file_of_the_wide_table_holds_consecutive_days(session, data_dir):
     assert files == sorted(files) and len(set(files)) > 1
 
 
-@pytest.mark.parametrize("name", ["sales_per_receipt"])
+@pytest.mark.parametrize("name", ["sales_per_receipt", "sales_with_transactions"])
 def test_one_shuffle_drops_copies_and_finds_the_receipts(session, data_dir, small_tasks, name):
     rows = reports()[name](session, data_dir)
     assert record_tasks(plan_of(rows)) == [small_tasks]
     assert_matches_definition(rows, name, data_dir)
+
+
+def test_a_store_day_too_large_for_one_task_finds_its_receipts_too(session, data_dir, monkeypatch):
+    monkeypatch.setattr(inputs, "split_by_size", partial(groups.split_by_size, max_rows=2))
+    name = "sales_with_transactions"
+    assert_matches_definition(reports()[name](session, data_dir), name, data_dir)
