@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.datasets import day
 from tests.support import assert_matches_definition, frame, plan_of, write_data_folder
 from tillscope.catalog import reports
+from tillscope.models.forecasts import train_planning_model
 from tillscope.operators import groups, slices
 from tillscope.operators.profiling import column_profile
 from tillscope.operators.slices import Slices
@@ -144,3 +145,9 @@ def test_a_store_day_too_large_for_one_task_finds_its_receipts_too(session, data
     monkeypatch.setattr(inputs, "split_by_size", partial(groups.split_by_size, max_rows=2))
     name = "sales_with_transactions"
     assert_matches_definition(reports()[name](session, data_dir), name, data_dir)
+
+
+def test_training_shuffles_the_history_once(session, data_dir, writes, tmp_path):
+    train_planning_model(session, data_dir, str(tmp_path))
+    assert sum(record_shuffles(plan) for _, plan in writes) == 1
+    assert session.read.parquet(str(tmp_path / "levels")).count() == 20

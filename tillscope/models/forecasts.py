@@ -12,7 +12,7 @@ from tillscope.models.demand import ORIGIN, DemandModel, DemandSpec
 from tillscope.operators.joins import join_as_of, join_null_safe
 from tillscope.operators.slices import Slices
 from tillscope.plans.holidays import with_store_holidays
-from tillscope.plans.inputs import RECORD_COLUMNS, SERIES_KEYS, clean_table, sales_records
+from tillscope.plans.inputs import RECORD_COLUMNS, SERIES_KEYS, clean_table, records_by_store
 from tillscope.plans.promotion_plan import PLAN_KEYS, current_plan
 from tillscope.sources.files import read_note, write_note
 from tillscope.sources.parquet import read_table
@@ -102,7 +102,7 @@ def forecast_sales(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Store a sales model trained on all but the last four weeks, and set its forecast beside those weeks' records."""
     path = f"{output_folder(spark, out_dir)}/sales_model"
     with scratch_scope() as keep:
-        rows = with_model_inputs(spark, data_dir, sales_records(spark, data_dir))
+        rows = with_model_inputs(spark, data_dir, records_by_store(spark, data_dir))
         return keep(_forecast_holdout(rows, sales_spec(), path).select(*RECORD_COLUMNS, "forecast"), "forecasts")
 
 
@@ -123,7 +123,7 @@ def train_planning_model(spark: SparkSession, data_dir: str, path: str) -> None:
     """Store a sales model of the whole history under ``path``, with the last day that it has seen."""
     (last_day,) = read_table(spark, data_dir, DAILY_SALES).agg(F.max("date").cast("string")).first()
     with scratch_scope():
-        history = with_model_inputs(spark, data_dir, sales_records(spark, data_dir), last_day)
+        history = with_model_inputs(spark, data_dir, records_by_store(spark, data_dir), last_day)
         DemandModel.train(history.withColumn(ORIGIN, _days_after(last_day, 1)), sales_spec(), path)
     write_note(spark, f"{path}/last_day", last_day)
 
