@@ -151,3 +151,9 @@ def test_training_shuffles_the_history_once(session, data_dir, writes, tmp_path)
     train_planning_model(session, data_dir, str(tmp_path))
     assert sum(record_shuffles(plan) for _, plan in writes) == 1
     assert session.read.parquet(str(tmp_path / "levels")).count() == 20
+
+
+def test_promotion_spells_get_more_tasks_as_the_sales_grow(session, data_dir, small_tasks):
+    spells = reports()["promotion_spells"](session, data_dir)
+    assert record_tasks(plan_of(spells)) == [small_tasks]
+    assert_matches_definition(spells, "promotion_spells", data_dir)
