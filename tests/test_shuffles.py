@@ -157,3 +157,9 @@ def test_promotion_spells_get_more_tasks_as_the_sales_grow(session, data_dir, sm
     spells = reports()["promotion_spells"](session, data_dir)
     assert record_tasks(plan_of(spells)) == [small_tasks]
     assert_matches_definition(spells, "promotion_spells", data_dir)
+
+
+def test_baskets_get_more_tasks_as_the_sales_grow(session, data_dir, small_tasks, writes):
+    name = "family_pair_correlation"
+    assert_matches_definition(reports()[name](session, data_dir), name, data_dir)
+    assert [record_tasks(plan) for _, plan in writes] == [[small_tasks]]
