@@ -163,3 +163,7 @@ def test_baskets_get_more_tasks_as_the_sales_grow(session, data_dir, small_tasks
     name = "family_pair_correlation"
     assert_matches_definition(reports()[name](session, data_dir), name, data_dir)
     assert [record_tasks(plan) for _, plan in writes] == [[small_tasks]]
+
+
+def test_store_days_are_added_up_in_more_tasks_as_the_sales_grow(session, data_dir, small_tasks):
+    assert record_tasks(plan_of(reports()["strongest_oil_lag_by_city"](session, data_dir))) == [small_tasks]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.operators.groups import Groups, split_by_size
 from tillscope.operators.slices import Slices
 from tillscope.plans.cleaning import clean
-from tillscope.plans.consolidation import LOOKUP_TABLES, consolidate, join_oil, join_stores, join_transactions
+from tillscope.plans.consolidation import LOOKUP_TABLES, STORE_DAY, consolidate, join_oil, join_stores, join_transactions
 from tillscope.plans.facts import one_fact_per_row, roll_up, roll_up_with_receipts, weighted_by_events
 from tillscope.sources.parquet import read_table
 from tillscope.sources.tables import DAILY_SALES, HOLIDAY_EVENTS, OIL_PRICES, STORE_TRANSACTIONS, STORES, Table
@@ -68,7 +68,12 @@ def sales_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def daily_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The same, added up by date and the given columns first. That is faster if many records share those."""
-    days = roll_up(_record_facts(spark, data_dir, columns), "date", *columns)
+    if "store_nbr" in columns:
+        # Records that are scattered over the tasks share too few store-days to be added up before a second shuffle.
+        records = grouped_records(spark, data_dir, STORE_DAY, "sales", *columns)
+        days = records.map(lambda rows: roll_up(one_fact_per_row(rows), "date", *columns)).union()
+    else:
+        days = roll_up(_record_facts(spark, data_dir, columns), "date", *columns)
     # One row per date fits into one partition, where all later steps run without a shuffle.
     return weighted_by_events(days if columns else days.coalesce(1), clean_table(spark, data_dir, HOLIDAY_EVENTS))
 
