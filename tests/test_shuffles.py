@@ -1,9 +1,11 @@
 """How often the sales records are shuffled, and how many of them one task has to hold."""
 
 import re
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +20,7 @@ from tillscope.operators.profiling import column_profile
 from tillscope.operators.slices import Slices
 from tillscope.plans import inputs
 from tillscope.plans.cleaning import clean
+from tillscope.sources.scratch import release_shuffles
 from tillscope.sources.tables import DAILY_SALES, SALES_FEED, STORE_TRANSACTIONS
 
 RECORDS = [(n, day("2015-01-01") + timedelta(n // 20), n % 10, "AB"[n // 10 % 2], n % 7.0, n % 3) for n in range(1200)]
@@ -167,3 +170,20 @@ def test_baskets_get_more_tasks_as_the_sales_grow(session, data_dir, small_tasks
 
 def test_store_days_are_added_up_in_more_tasks_as_the_sales_grow(session, data_dir, small_tasks):
     assert record_tasks(plan_of(reports()["strongest_oil_lag_by_city"](session, data_dir))) == [small_tasks]
+
+
+def test_the_shuffle_of_a_result_that_was_just_dropped_is_released(spark):
+    folders = [Path(folder.getPath()) for folder in spark._jsc.env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in folder.rglob("shuffle_*.data")}
+
+    earlier, rows = shuffle_files(), spark.range(100).repartition(2)
+    rows.collect()
+    own = shuffle_files() - earlier
+    del rows
+    release_shuffles(spark)
+    deadline = time.monotonic() + 20
+    while own & shuffle_files() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert own and not own & shuffle_files()

@@ -1,6 +1,8 @@
 """Intermediate results that survive the loss of an executor."""
 
+import gc
 import tempfile
+import time
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -13,6 +15,9 @@ from tillscope.sources.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The longest wait for the JVM to learn which DataFrames Python has dropped.
+_RELEASE_WAIT_SECONDS = 3.0
+
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -49,7 +54,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished jobs now, and not at its next garbage collection."""
+    """Have Spark delete the shuffle files of finished jobs now, and not at its next garbage collection.
+
+    A shuffle lasts as long as the JVM holds its plan. Spark holds that of the latest query, so an empty one is run.
+    Py4J holds a dropped DataFrame until a thread that wakes once a second has reported it, so that is waited for.
+    """
+    spark.range(0).collect()
+    gc.collect()
+    unreported = getattr(spark.sparkContext._gateway._gateway_client, "finalizer_deque", None)
+    deadline = time.monotonic() + _RELEASE_WAIT_SECONDS
+    while unreported and time.monotonic() < deadline:
+        time.sleep(0.02)
     spark._jvm.System.gc()
 
 
