@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tests.datasets import day
-from tests.support import assert_matches_definition, frame, plan_of, write_data_folder
+from tests.support import assert_matches_definition, assert_rows, frame, plan_of, write_data_folder
 from tillscope.catalog import reports
+from tillscope.incremental.merge import Changes, IdRanges
+from tillscope.incremental.versions import as_first_versions, newer_than_stored
 from tillscope.models.forecasts import train_planning_model
 from tillscope.operators import groups, slices
 from tillscope.operators.profiling import column_profile
 from tillscope.operators.slices import Slices
 from tillscope.plans import inputs
 from tillscope.plans.cleaning import clean
+from tillscope.sources.monthly import MonthlyTable, distinct_days
 from tillscope.sources.scratch import release_shuffles
 from tillscope.sources.tables import DAILY_SALES, SALES_FEED, STORE_TRANSACTIONS
 
@@ -106,6 +109,28 @@ def test_monthly_totals_shuffle_the_history_once(session, data_dir, writes):
     assert shuffles_before(writes, "monthly_family_totals$") == [1, 0, 0, 0]
 
 
+def test_one_shuffle_merges_changes_and_files_them_by_month(session, writes, tmp_path):
+    table = MonthlyTable.create(frame(session, RECORDS, DAILY_SALES.schema), str(tmp_path))
+    blanked, moved = (*RECORDS[0][:3], None, None, None), (1, day("2015-02-03"), 1, "B", 9.0, 0)
+    added = (5000, day("2015-04-01"), 1, "A", 2.0, 0)
+    changed = [(*blanked, RECORDS[0][1]), (*moved, RECORDS[1][1]), (*added, None)]
+    rows = frame(session, changed, f"{DAILY_SALES.schema.toDDL()}, old_date date")
+    Changes(table, IdRanges(table), rows, distinct_days(rows, "date", "old_date")).apply()
+    assert_rows(table.read(), [blanked, moved, added, *RECORDS[2:]])
+    assert shuffles_before(writes, "_staging/rows$") == [1]
+    assert all(name.endswith(".zstd.parquet") for name in table.read().inputFiles())
+
+
+def test_stored_versions_meet_their_deliveries_as_flat_rows(session):
+    stored = as_first_versions(frame(session, RECORDS, DAILY_SALES.schema))
+    records = [RECORDS[0], (*RECORDS[1][:5], None), (5000, None, None, None, None, None)]
+    newest = frame(session, [(1, datetime(2015, 4, 1), *record) for record in records], SALES_FEED.schema)
+    winners = newer_than_stored(stored, newest)
+    expected = [(0, RECORDS[0][1], False), (1, RECORDS[1][1], True), (5000, None, True)]
+    assert_rows(winners.select("id", "old_date", "alters"), expected)
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(winners)) == [str(len(SALES_FEED.columns))] * 2
+
+
 @pytest.mark.parametrize("name", ["extract_wide_years", "archive_sales"])
 def test_one_shuffle_drops_copies_joins_and_files_by_month(session, data_dir, writes, name):
     assert_matches_definition(reports()[name](session, data_dir), name, data_dir)
