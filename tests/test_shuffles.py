@@ -193,6 +193,13 @@ def test_baskets_get_more_tasks_as_the_sales_grow(session, data_dir, small_tasks
     assert [record_tasks(plan) for _, plan in writes] == [[small_tasks]]
 
 
+def test_baskets_of_very_large_stores_get_more_tasks_too(session, data_dir, small_tasks, writes, monkeypatch):
+    monkeypatch.setattr(inputs, "split_by_size", partial(groups.split_by_size, max_rows=50))
+    name = "family_pair_correlation"
+    assert_matches_definition(reports()[name](session, data_dir), name, data_dir)
+    assert [record_tasks(plan) for path, plan in writes if "block-moments" in path] == [[small_tasks]]
+
+
 def test_store_days_are_added_up_in_more_tasks_as_the_sales_grow(session, data_dir, small_tasks):
     assert record_tasks(plan_of(reports()["strongest_oil_lag_by_city"](session, data_dir))) == [small_tasks]
 

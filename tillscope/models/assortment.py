@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.operators.clustering import k_means_segments
 from tillscope.operators.correlation import pairwise_correlation
 from tillscope.operators.neighbours import nearest_neighbours
+from tillscope.plans.consolidation import STORE_DAY
 from tillscope.plans.inputs import SERIES_KEYS, grouped_records, sales_records
 from tillscope.sources.scratch import materialize
 
@@ -61,5 +62,5 @@ def segment_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def family_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the sales of any two families move together, over the store-days on which both sold."""
-    baskets = grouped_records(spark, data_dir, ["store_nbr"], "date", "family", "sales").map(store_day_baskets).union()
+    baskets = grouped_records(spark, data_dir, STORE_DAY, "family", "sales").map(store_day_baskets).union()
     return pairwise_correlation(baskets, "basket").toDF("family_a", "family_b", "n_store_days", "correlation")
